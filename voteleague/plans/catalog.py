@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from voteleague.plans import rankings
+from voteleague.plans import outcomes, rankings, voting
 from voteleague.sources.league import League
 
 
@@ -32,4 +32,23 @@ REPORTS: dict[str, Report] = {r.name: r for r in [
     Report("artist_unpopularity", rankings.artist_unpopularity, rankings.ARTIST_UNPOPULARITY_SQL),
     Report("unvoted_songs", rankings.unvoted_songs, rankings.UNVOTED_SONGS_SQL),
     Report("competitor_names", rankings.competitor_names, rankings.COMPETITOR_NAMES_SQL),
+    Report("round_scores", outcomes.round_scores, outcomes.ROUND_SCORES_SQL),
+    Report("round_winners", outcomes.round_winners, outcomes.ROUND_WINNERS_SQL),
+    Report("round_losers", outcomes.round_losers, outcomes.ROUND_LOSERS_SQL),
+    Report("round_standings", outcomes.round_standings, outcomes.ROUND_STANDINGS_SQL),
+    Report("winner_upvotes", outcomes.winner_upvotes, outcomes.WINNER_UPVOTES_SQL),
+    Report("winner_downvotes", outcomes.winner_downvotes, outcomes.WINNER_DOWNVOTES_SQL),
+    Report("loser_upvotes", outcomes.loser_upvotes, outcomes.LOSER_UPVOTES_SQL),
+    Report("comment_only_votes", outcomes.comment_only_votes, outcomes.COMMENT_ONLY_VOTES_SQL),
+    Report("cumulative_standings", outcomes.cumulative_standings, outcomes.CUMULATIVE_STANDINGS_SQL),
+    Report("point_breakdown", voting.point_breakdown, voting.POINT_BREAKDOWN_SQL),
+    Report("point_matrix", voting.point_matrix, voting.POINT_MATRIX_SQL),
+    Report("point_matrix_scaled", voting.point_matrix_scaled, voting.POINT_MATRIX_SCALED_SQL),
+    Report("voter_submitter_matrix", voting.voter_submitter_matrix,
+           voting.VOTER_SUBMITTER_MATRIX_SQL),
+    Report("votes_given", voting.votes_given, voting.VOTES_GIVEN_SQL),
+    Report("vote_reciprocity", voting.vote_reciprocity, voting.VOTE_RECIPROCITY_SQL),
+    Report("voter_round_budgets", voting.voter_round_budgets, voting.VOTER_ROUND_BUDGETS_SQL),
+    Report("voter_participation", voting.voter_participation, voting.VOTER_PARTICIPATION_SQL),
+    Report("self_votes", voting.self_votes, voting.SELF_VOTES_SQL),
 ]}
