@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from voteleague.session import checkpoint_root
+
 
 def number_rows(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column],
                 name: str = "rank") -> DataFrame:
@@ -43,10 +45,16 @@ def number_rows_spread(df: DataFrame, partition_by: Sequence[str],
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) for c in partition_by]
+    # The partition bounds come from a sample whose outcome depends on the
+    # order rows arrive in, so the numbered rows are written once to the
+    # shared checkpoint folder; the counts and the final numbers then read
+    # the same rows, and a lost executor recomputes nothing from scratch.
+    checkpoint_root(spark)
     ranged = (df.repartitionByRange(n, *keys, *order_by)
               .sortWithinPartitions(*keys, *order_by)
               .withColumn("_part", F.spark_partition_id())
-              .withColumn("_seq", F.monotonically_increasing_id()))
+              .withColumn("_seq", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
     starts = (ranged.groupBy("_part", *partition_by)
               .agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n")))
     before = (Window.partitionBy(*partition_by).orderBy("_part")

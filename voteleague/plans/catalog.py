@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from voteleague.plans import outcomes, rankings, voting
+from voteleague.plans import outcomes, positions, rankings, voting
 from voteleague.sources.league import League
 
 
@@ -51,4 +51,10 @@ REPORTS: dict[str, Report] = {r.name: r for r in [
     Report("voter_round_budgets", voting.voter_round_budgets, voting.VOTER_ROUND_BUDGETS_SQL),
     Report("voter_participation", voting.voter_participation, voting.VOTER_PARTICIPATION_SQL),
     Report("self_votes", voting.self_votes, voting.SELF_VOTES_SQL),
+    Report("position_votes", positions.position_votes, positions.POSITION_VOTES_SQL),
+    Report("position_trend", positions.position_trend, positions.POSITION_TREND_SQL),
+    Report("position_trend_band", positions.position_trend_band),
+    Report("cross_season_position_votes", positions.cross_season_position_votes,
+           positions.CROSS_SEASON_POSITION_VOTES_SQL),
+    Report("cross_season_trend", positions.cross_season_trend, positions.CROSS_SEASON_TREND_SQL),
 ]}

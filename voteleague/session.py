@@ -38,7 +38,7 @@ def build_session(master: str | None = None, app: str = "voteleague",
     return builder.getOrCreate()
 
 
-def _checkpoint_root(spark: SparkSession) -> str:
+def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     When the session has none, a local session gets a fresh folder of its own;
@@ -61,5 +61,5 @@ def _checkpoint_root(spark: SparkSession) -> str:
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder under the shared checkpoint folder for one run."""
-    root = _checkpoint_root(spark)
+    root = checkpoint_root(spark)
     return f"{root.rstrip('/')}/voteleague/{purpose}-{uuid.uuid4().hex}"
