@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from voteleague.plans import outcomes, positions, rankings, voting
+from voteleague.plans import enrichment, genres, outcomes, positions, rankings, voting
 from voteleague.sources.league import League
 
 
@@ -57,4 +57,16 @@ REPORTS: dict[str, Report] = {r.name: r for r in [
     Report("cross_season_position_votes", positions.cross_season_position_votes,
            positions.CROSS_SEASON_POSITION_VOTES_SQL),
     Report("cross_season_trend", positions.cross_season_trend, positions.CROSS_SEASON_TREND_SQL),
+    Report("enrich_submissions", enrichment.enrich_submissions,
+           enrichment.ENRICH_SUBMISSIONS_SQL),
+    Report("enrich_votes_with_tags", enrichment.enrich_votes_with_tags,
+           enrichment.ENRICH_VOTES_WITH_TAGS_SQL),
+    Report("enrichment_coverage", enrichment.enrichment_coverage,
+           enrichment.ENRICHMENT_COVERAGE_SQL),
+    Report("submitted_genres", genres.submitted_genres, genres.SUBMITTED_GENRES_SQL),
+    Report("voted_genres", genres.voted_genres, genres.VOTED_GENRES_SQL),
+    Report("genre_popularity", genres.genre_popularity, genres.GENRE_POPULARITY_SQL),
+    Report("genre_unpopularity", genres.genre_unpopularity, genres.GENRE_UNPOPULARITY_SQL),
+    Report("submitter_genre_sets", genres.submitter_genre_sets, genres.SUBMITTER_GENRE_SETS_SQL),
+    Report("genre_affinity", genres.genre_affinity, genres.GENRE_AFFINITY_SQL),
 ]}
