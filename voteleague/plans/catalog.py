@@ -11,7 +11,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from voteleague.plans import enrichment, genres, outcomes, positions, rankings, voting
+from voteleague.plans import (
+    enrichment,
+    genres,
+    outcomes,
+    overview,
+    positions,
+    rankings,
+    roster,
+    voting,
+)
 from voteleague.sources.league import League
 
 
@@ -69,4 +78,25 @@ REPORTS: dict[str, Report] = {r.name: r for r in [
     Report("genre_unpopularity", genres.genre_unpopularity, genres.GENRE_UNPOPULARITY_SQL),
     Report("submitter_genre_sets", genres.submitter_genre_sets, genres.SUBMITTER_GENRE_SETS_SQL),
     Report("genre_affinity", genres.genre_affinity, genres.GENRE_AFFINITY_SQL),
+    Report("competitor_name_variants", lambda lg: roster.competitor_name_variants(lg.competitors),
+           roster.COMPETITOR_NAME_VARIANTS_SQL, per_season=False),
+    Report("namesake_names", lambda lg: roster.namesake_names(lg.competitors),
+           roster.NAMESAKE_NAMES_SQL),
+    Report("competitor_season_summary", roster.competitor_season_summary,
+           roster.COMPETITOR_SEASON_SUMMARY_SQL),
+    Report("cross_season_competitor_history", roster.cross_season_competitor_history,
+           roster.CROSS_SEASON_COMPETITOR_HISTORY_SQL),
+    Report("competitor_directory", lambda lg: roster.competitor_directory(lg.competitors),
+           roster.COMPETITOR_DIRECTORY_SQL, per_season=False),
+    Report("league_overview", overview.league_overview, overview.LEAGUE_OVERVIEW_SQL),
+    Report("daily_vote_activity", overview.daily_vote_activity, overview.DAILY_VOTE_ACTIVITY_SQL),
+    Report("theme_performance", overview.theme_performance, overview.THEME_PERFORMANCE_SQL,
+           per_season=False),
+    Report("global_track_popularity", overview.global_track_popularity,
+           overview.GLOBAL_TRACK_POPULARITY_SQL, per_season=False),
+    Report("resubmitted_tracks", overview.resubmitted_tracks, overview.RESUBMITTED_TRACKS_SQL),
+    Report("track_length_by_round", overview.track_length_by_round,
+           overview.TRACK_LENGTH_BY_ROUND_SQL),
+    Report("approx_distinct_tracks", overview.approx_distinct_tracks),
+    Report("approx_points_quantiles", overview.approx_points_quantiles),
 ]}
