@@ -19,6 +19,7 @@ from voteleague.plans import (
     positions,
     rankings,
     roster,
+    text,
     voting,
 )
 from voteleague.sources.league import League
@@ -99,4 +100,9 @@ REPORTS: dict[str, Report] = {r.name: r for r in [
            overview.TRACK_LENGTH_BY_ROUND_SQL),
     Report("approx_distinct_tracks", overview.approx_distinct_tracks),
     Report("approx_points_quantiles", overview.approx_points_quantiles),
+    Report("vote_comment_words", text.vote_comment_words, text.VOTE_COMMENT_WORDS_SQL),
+    Report("submission_comment_words", text.submission_comment_words,
+           text.SUBMISSION_COMMENT_WORDS_SQL),
+    Report("comment_term_weights", text.comment_term_weights, text.COMMENT_TERM_WEIGHTS_SQL),
+    Report("comment_collocations", text.comment_collocations),
 ]}
