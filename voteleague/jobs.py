@@ -30,6 +30,15 @@ from voteleague.sources.schemas import ENRICHED_SUBMISSIONS, EXPORT_TABLES
 from voteleague.sources.snapshot import publish_snapshot, snapshot_row_counts
 from voteleague.sources.store import ingest_exports as store_exports
 from voteleague.sources.store import write_table
+from voteleague.streaming.enrich import start_submission_enrichment
+from voteleague.streaming.ingest import read_ingested_votes, start_vote_ingest
+from voteleague.streaming.live import (
+    live_leaderboard,
+    live_round_scores,
+    start_daily_vote_counts,
+    start_vote_totals,
+)
+from voteleague.operators.votes import BY_ROUND, BY_TRACK
 
 
 def _league(spark: SparkSession, root: str) -> League:
@@ -317,3 +326,48 @@ def store_table(df: DataFrame, spark: SparkSession, purpose: str) -> DataFrame:
     path = work_dir(spark, purpose)
     write_table(df, path)
     return spark.read.parquet(path)
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_vote_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the votes into a new store, file by file, then resume once; read the store."""
+    base = work_dir(spark, "vote-ingest")
+    for _ in range(2):
+        _run(start_vote_ingest(spark, root, f"{base}/votes", f"{base}/checkpoint",
+                               max_files_per_trigger=1))
+    return read_ingested_votes(spark, f"{base}/votes")
+
+
+def stream_round_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the votes into live per-round totals and read the round scores from them."""
+    base = work_dir(spark, "live-scores")
+    _run(start_vote_totals(spark, root, BY_ROUND, f"{base}/totals", f"{base}/checkpoint"))
+    return live_round_scores(spark, f"{base}/totals", _league(spark, root))
+
+
+def stream_live_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the votes into live per-track totals and read the leaderboard from them."""
+    base = work_dir(spark, "live-leaderboard")
+    _run(start_vote_totals(spark, root, BY_TRACK, f"{base}/totals", f"{base}/checkpoint"))
+    return live_leaderboard(spark, f"{base}/totals", _league(spark, root))
+
+
+def stream_daily_vote_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the votes into per-day counts behind a watermark; read what was written."""
+    base = work_dir(spark, "daily-counts")
+    _run(start_daily_vote_counts(spark, root, f"{base}/days", f"{base}/checkpoint"))
+    return spark.read.parquet(f"{base}/days")
+
+
+def stream_enrich_submissions(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the submissions through the lookups into a new enriched table; read it."""
+    base = work_dir(spark, "enrich-stream")
+    _run(start_submission_enrichment(spark, root, _league(spark, root), f"{base}/submissions",
+                                     f"{base}/checkpoint"))
+    return spark.read.schema(ENRICHED_SUBMISSIONS).parquet(f"{base}/submissions").select(
+        *ENRICHED_SUBMISSIONS.fieldNames())
