@@ -19,6 +19,7 @@ from voteleague.plans import (
     positions,
     rankings,
     roster,
+    similarity,
     text,
     voting,
 )
@@ -249,6 +250,14 @@ def comment_collocations(spark: SparkSession, root: str) -> DataFrame:
     return text.comment_collocations(_league(spark, root))
 
 
+def genre_similarity(spark: SparkSession, root: str) -> DataFrame:
+    return similarity.genre_similarity(_league(spark, root))
+
+
+def taste_similarity(spark: SparkSession, root: str) -> DataFrame:
+    return similarity.taste_similarity(_league(spark, root))
+
+
 def competitor_season_summary(spark: SparkSession, root: str) -> DataFrame:
     return roster.competitor_season_summary(_league(spark, root))
 

@@ -19,6 +19,7 @@ from voteleague.plans import (
     positions,
     rankings,
     roster,
+    similarity,
     text,
     voting,
 )
@@ -105,4 +106,6 @@ REPORTS: dict[str, Report] = {r.name: r for r in [
            text.SUBMISSION_COMMENT_WORDS_SQL),
     Report("comment_term_weights", text.comment_term_weights, text.COMMENT_TERM_WEIGHTS_SQL),
     Report("comment_collocations", text.comment_collocations),
+    Report("genre_similarity", similarity.genre_similarity, similarity.GENRE_SIMILARITY_SQL),
+    Report("taste_similarity", similarity.taste_similarity, similarity.TASTE_SIMILARITY_SQL),
 ]}
