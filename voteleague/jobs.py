@@ -30,7 +30,7 @@ from voteleague.sources.league import League, read_table
 from voteleague.sources.schemas import ENRICHED_SUBMISSIONS, EXPORT_TABLES
 from voteleague.sources.snapshot import publish_snapshot, snapshot_row_counts
 from voteleague.sources.store import ingest_exports as store_exports
-from voteleague.sources.store import write_table
+from voteleague.sources.store import by_season, write_table
 from voteleague.streaming.enrich import start_submission_enrichment
 from voteleague.streaming.ingest import read_ingested_votes, start_vote_ingest
 from voteleague.streaming.live import (
@@ -293,7 +293,7 @@ def enrich_submissions(spark: SparkSession, root: str) -> DataFrame:
     """Enrich every submission from the lookups, store the result and read it back."""
     path = f"{work_dir(spark, 'enriched')}/submissions.parquet"
     enriched = enrichment.enrich_submissions(_league(spark, root))
-    enriched.write.partitionBy("season").parquet(path)
+    by_season(enriched).write.partitionBy("season").parquet(path)
     return spark.read.schema(ENRICHED_SUBMISSIONS).parquet(path).select(
         *ENRICHED_SUBMISSIONS.fieldNames())
 
@@ -304,7 +304,7 @@ def dedupe_export_rows(spark: SparkSession, root: str) -> DataFrame:
     out = work_dir(spark, "deduped")
     tables = {"submissions": lg.submissions, "votes": lg.votes}
     for name, df in tables.items():
-        quality.dedupe_rows(df).write.partitionBy("season").parquet(f"{out}/{name}.parquet")
+        by_season(quality.dedupe_rows(df)).write.partitionBy("season").parquet(f"{out}/{name}.parquet")
     return quality.dedupe_report(tables)
 
 
@@ -314,7 +314,7 @@ def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
     out = work_dir(spark, "quarantine")
     for name, df in flagged.items():
         quality.offending_rows(df, name).write.parquet(f"{out}/offending/{name}.parquet")
-        quality.clean_rows(df).write.partitionBy("season").parquet(f"{out}/clean/{name}.parquet")
+        by_season(quality.clean_rows(df)).write.partitionBy("season").parquet(f"{out}/clean/{name}.parquet")
     return quality.quarantine_summary(flagged)
 
 

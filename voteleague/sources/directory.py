@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voteleague.plans.roster import directory_from_seasons, season_names
-from voteleague.sources.store import write_table
+from voteleague.sources.store import by_season, write_table
 
 SEASON_NAMES = "competitor_seasons.parquet"
 
@@ -16,7 +16,7 @@ def _season_names_path(root: str) -> str:
 
 
 def _write_season_names(competitors: DataFrame, root: str) -> None:
-    (season_names(competitors).write.mode("overwrite")
+    (by_season(season_names(competitors)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("season")
      .parquet(_season_names_path(root)))
 
