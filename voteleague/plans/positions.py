@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from voteleague.functions import song_label
 from voteleague.operators.fit import fitted_with_error, line_fit
 from voteleague.operators.grid import axis_pairs
-from voteleague.operators.ranking import number_rows_spread
+from voteleague.operators.ranking import number_rows, number_rows_spread
 from voteleague.operators.votes import BY_TRACK, vote_totals
+from voteleague.session import checkpoint_root
 from voteleague.sources.league import League, season_filter
 
 BOOTSTRAP_RESAMPLES = 1000
@@ -83,12 +84,17 @@ def position_trend_band(lg: League, resamples: int = BOOTSTRAP_RESAMPLES,
     minimum-norm least-squares solution, as a pseudo-inverse fit does. The
     band is the 2.5th and 97.5th percentile of the resampled fitted values.
     """
-    pv = position_votes(lg)
+    # One row per (season, position), read by every branch below: written
+    # once to the checkpoint folder instead of being recomputed per branch.
+    checkpoint_root(lg.votes.sparkSession)
+    pv = position_votes(lg).checkpoint(eager=True)
     points = pv.where(F.col("votes").isNotNull())
     fit = line_fit(points, ["season"], "position", "votes")
     eligible = fit.where((F.col("n") >= 3) & (F.col("sxx") > 0)).select("season", "n")
-    indexed = number_rows_spread(points.join(eligible.select("season"), ["season"]),
-                                 ["season"], [F.asc("position")], name="i")
+    # A season's n points are resampled 1000 times anyway, so numbering them
+    # in one task per season adds nothing to the largest task.
+    indexed = number_rows(points.join(eligible.select("season"), ["season"]),
+                          ["season"], [F.asc("position")], name="i")
     draws = (eligible
              .withColumn("b", F.explode(F.sequence(F.lit(0), F.lit(resamples - 1))))
              .withColumn("j", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))))
