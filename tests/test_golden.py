@@ -125,3 +125,21 @@ def test_vote_comment_words(lg):
     assert got == [("Don", 1), ("Great", 1), ("caf", 1), ("great", 1), ("it", 1), ("love", 1),
                    ("t", 1)]
     assert text.submission_comment_words(lg).count() == 0
+
+
+def test_person_filters(lg):
+    assert rows(outcomes.winner_upvotes(lg, name="Bo"), "name", "times", "votes") == [("Bo", 2, 5)]
+    assert rows(outcomes.comment_only_votes(lg, name="Zed"), "name") == []
+    assert rows(genres.submitted_genres(lg, name="Di"), "submitter", "genre", "cnt") == [
+        ("Di", "folk", 1)]
+    assert rows(genres.voted_genres(lg, name="Bo", min_count=3), "voter", "genre", "cnt") == [
+        ("Bo", "rock", 4)]
+
+
+def test_single_position_season_has_no_line(spark):
+    from tests.league_rows import golden_league
+    one = golden_league(spark)
+    one = one.replace(submissions=one.submissions.where("track_uri = 't4'"),
+                      votes=one.votes.where("track_uri = 't4'"))
+    (row,) = positions.position_trend(one).collect()
+    assert row["fitted"] is None and row["fit_se"] is None

@@ -38,6 +38,7 @@ def fitted_with_error(df: DataFrame, x: str) -> DataFrame:
     """Add ``fitted`` and its standard error ``fit_se`` to rows joined with :func:`line_fit`."""
     xs = F.col(x).cast("double")
     df = df.withColumn("fitted", F.col("intercept") + F.col("slope") * xs)
+    # s2 is NULL whenever sxx is 0, so the guard keeps the division from running.
     se = F.sqrt(F.col("s2") * (F.lit(1.0) / F.col("n")
                                + (xs - F.col("avgx")) * (xs - F.col("avgx")) / F.col("sxx")))
-    return df.withColumn("fit_se", se)
+    return df.withColumn("fit_se", F.when(F.col("s2").isNotNull(), se))

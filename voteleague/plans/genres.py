@@ -28,21 +28,26 @@ def submission_genres(lg: League, *keys: str) -> DataFrame:
     return exploded.where(F.col("genre").isNotNull())
 
 
-def submitted_genres(lg: League, min_count: int = 1) -> DataFrame:
-    """How often each genre occurs across each submitter name's submissions."""
+def submitted_genres(lg: League, min_count: int = 1, name: str | None = None) -> DataFrame:
+    """How often each genre occurs across each submitter name's submissions.
+
+    ``name`` keeps one person's rows; the filter reaches the roster before the join.
+    """
     per_id = (submission_genres(lg, "season", "submitter_id")
               .groupBy("season", "submitter_id", "genre").agg(F.count(F.lit(1)).alias("n")))
-    joined = per_id.join(roster(lg.competitors, "submitter_id", "submitter"),
-                         ["season", "submitter_id"])
+    people = roster(lg.competitors, "submitter_id", "submitter")
+    if name is not None:
+        people = people.where(F.col("submitter") == F.lit(name))
+    joined = per_id.join(people, ["season", "submitter_id"])
     counts = joined.groupBy("season", "submitter", "genre").agg(F.sum("n").alias("cnt"))
     return counts.where(F.col("cnt") >= min_count).select("season", "submitter", "genre", "cnt")
 
 
-def voted_genres(lg: League, min_count: int = 2) -> DataFrame:
+def voted_genres(lg: League, min_count: int = 2, name: str | None = None) -> DataFrame:
     """How often each genre occurs on the tracks each voter name has a vote row for.
 
     Votes match submissions by track alone, whatever the points, so every
-    submission of the track counts.
+    submission of the track counts. ``name`` keeps one person's rows.
     """
     per_track = (submission_genres(lg, "season", "track_uri")
                  .groupBy("season", "track_uri", "genre").agg(F.count(F.lit(1)).alias("g")))
@@ -50,7 +55,10 @@ def voted_genres(lg: League, min_count: int = 2) -> DataFrame:
         F.count(F.lit(1)).alias("n"))
     by_id = (per_voter.join(per_track, list(BY_TRACK))
              .groupBy("season", "voter_id", "genre").agg(F.sum(F.col("n") * F.col("g")).alias("c")))
-    joined = by_id.join(roster(lg.competitors, "voter_id", "voter"), ["season", "voter_id"])
+    people = roster(lg.competitors, "voter_id", "voter")
+    if name is not None:
+        people = people.where(F.col("voter") == F.lit(name))
+    joined = by_id.join(people, ["season", "voter_id"])
     counts = joined.groupBy("season", "voter", "genre").agg(F.sum("c").alias("cnt"))
     return counts.where(F.col("cnt") >= min_count).select("season", "voter", "genre", "cnt")
 

@@ -57,7 +57,12 @@ def round_standings(lg: League) -> DataFrame:
                       share.cast("double").alias("share"))
 
 
-def _votes_on_tracks(lg: League, picks: DataFrame, keep) -> DataFrame:
+def _names(lg: League, name: str | None) -> DataFrame:
+    names = roster_names(lg.competitors)
+    return names if name is None else names.where(F.col("name") == F.lit(name))
+
+
+def _votes_on_tracks(lg: League, picks: DataFrame, keep, name: str | None = None) -> DataFrame:
     """Per roster name: how many kept votes hit a picked track, and their point sum.
 
     Votes match picks by (season, track_uri) in any round; a track picked
@@ -70,27 +75,27 @@ def _votes_on_tracks(lg: League, picks: DataFrame, keep) -> DataFrame:
             .join(roster(lg.competitors, "voter_id"), ["season", "voter_id"])
             .groupBy("season", "name")
             .agg(F.sum("rows").alias("times"), F.sum("points").alias("votes")))
-    return (roster_names(lg.competitors).join(hits, ["season", "name"], "left")
+    return (_names(lg, name).join(hits, ["season", "name"], "left")
             .select("season", "name", F.coalesce("times", F.lit(0)).cast("bigint").alias("times"),
                     "votes"))
 
 
-def winner_upvotes(lg: League) -> DataFrame:
+def winner_upvotes(lg: League, name: str | None = None) -> DataFrame:
     """How often, and with how many points, each person upvoted round winners."""
-    return _votes_on_tracks(lg, round_winners(lg), F.col("points") > 0)
+    return _votes_on_tracks(lg, round_winners(lg), F.col("points") > 0, name)
 
 
-def winner_downvotes(lg: League) -> DataFrame:
+def winner_downvotes(lg: League, name: str | None = None) -> DataFrame:
     """How often, and with how many points, each person downvoted round winners."""
-    return _votes_on_tracks(lg, round_winners(lg), F.col("points") < 0)
+    return _votes_on_tracks(lg, round_winners(lg), F.col("points") < 0, name)
 
 
-def loser_upvotes(lg: League) -> DataFrame:
+def loser_upvotes(lg: League, name: str | None = None) -> DataFrame:
     """How often, and with how many points, each person upvoted round losers."""
-    return _votes_on_tracks(lg, round_losers(lg), F.col("points") > 0)
+    return _votes_on_tracks(lg, round_losers(lg), F.col("points") > 0, name)
 
 
-def comment_only_votes(lg: League) -> DataFrame:
+def comment_only_votes(lg: League, name: str | None = None) -> DataFrame:
     """Per roster name: comments left with zero points, and the longest of them.
 
     Votes match submissions by round; the round must exist and both voter and
@@ -111,7 +116,7 @@ def comment_only_votes(lg: League) -> DataFrame:
     hits = per_voter.groupBy("season", "name").agg(
         F.sum(F.col("n") * F.col("m")).alias("times"),
         F.min_by("comment", F.struct(-F.length("comment"), F.col("comment"))).alias("longest_comment"))
-    return (roster_names(lg.competitors).join(hits, ["season", "name"], "left")
+    return (_names(lg, name).join(hits, ["season", "name"], "left")
             .select("season", "name", F.coalesce("times", F.lit(0)).cast("bigint").alias("times"),
                     "longest_comment"))
 
