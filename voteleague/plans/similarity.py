@@ -16,6 +16,7 @@ from voteleague.operators.ranking import top_rows
 from voteleague.operators.votes import BY_ROUND
 from voteleague.plans.enrichment import ENRICHED_SQL_CTE as _ENRICHED
 from voteleague.plans.genres import submission_genres
+from voteleague.session import checkpoint_root
 from voteleague.sources.league import League
 
 NEIGHBOURS = 5
@@ -27,8 +28,9 @@ def genre_similarity(lg: League, k: int = NEIGHBOURS) -> DataFrame:
     A set holds the distinct genres of all the submitter's submissions.
     Candidates share at least one genre; ties go to the smaller id.
     """
-    members = submission_genres(lg, "season", "submitter_id", "track_uri").select(
-        "season", "submitter_id", "genre").distinct()
+    # Each member's genres feed both the set sizes and the pairs: written once.
+    checkpoint_root(lg.submissions.sparkSession)
+    members = submission_genres(lg, "season", "submitter_id").distinct().checkpoint()
     sizes = members.groupBy("season", "submitter_id").agg(F.count(F.lit(1)).alias("size"))
     left = members.select("season", "genre", F.col("submitter_id").alias("a"))
     right = members.select("season", "genre", F.col("submitter_id").alias("b"))

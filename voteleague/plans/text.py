@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from voteleague.functions import word_tokens
 from voteleague.operators.ranking import top_rows
+from voteleague.session import checkpoint_root
 from voteleague.sources.league import League
 
 MIN_COMMENT_CHARS = 3
@@ -133,9 +134,12 @@ def collocation_terms(comments: DataFrame, stopwords: Iterable[str] = DEFAULT_ST
     pairs = pairs.select("season", F.col("p")["0"].alias("w1"), F.col("p")["1"].alias("w2"))
     if stops:
         pairs = pairs.where(~F.lower("w1").isin(stops) & ~F.lower("w2").isin(stops))
+    # The word and pair counts feed several branches below; they are written
+    # once to the checkpoint folder so the comments are tokenized only twice.
+    checkpoint_root(comments.sparkSession)
     pair_counts = (pairs.groupBy("season", F.concat_ws(" ", "w1", "w2").alias("word"))
-                   .agg(F.count(F.lit(1)).alias("cnt")))
-    word_counts = _clean_counts(comments, stops)
+                   .agg(F.count(F.lit(1)).alias("cnt"))).checkpoint()
+    word_counts = _clean_counts(comments, stops).checkpoint()
     folded = _folded_keys(word_counts)
     words = _merged_terms(word_counts)
     n_words = word_counts.groupBy("season").agg(F.sum("cnt").alias("N"))
