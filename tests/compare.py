@@ -45,3 +45,7 @@ def assert_same(got, want, label=""):
     assert len(got) == len(want), f"{label}: {len(got)} rows, expected {len(want)}"
     for i, (g, w) in enumerate(zip(got, want)):
         assert g == w, f"{label}: row {i} differs:\n got  {g}\n want {w}"
+
+
+def has_aware_timestamps(rows) -> bool:
+    return any(isinstance(v, dt.datetime) and v.tzinfo is not None for row in rows for v in row)

@@ -9,8 +9,10 @@ from tests.conftest import data_root
 from voteleague import League
 from voteleague.plans.catalog import REPORTS
 
+# Python evaluation, Cartesian products, and a single task holding all rows
+# (what a window without partition keys or a global aggregate into one task needs).
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
-             "BroadcastNestedLoopJoin", "PythonUDF")
+             "BroadcastNestedLoopJoin", "PythonUDF", "Exchange SinglePartition")
 
 
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tests.compare import assert_same, duck_rows, spark_rows
+from tests.compare import assert_same, duck_rows, has_aware_timestamps, spark_rows
 from tests.conftest import data_root, duck_for
 from voteleague import League
 from voteleague.plans.catalog import REPORTS
@@ -24,5 +24,7 @@ def test_report_matches_sql(spark, ducks, name, folder):
     report = REPORTS[name]
     lg = League.read(spark, os.path.join(data_root(), folder))
     got = spark_rows(report.build(lg))
+    raw = ducks[folder].execute(report.sql).fetchall()
+    assert not has_aware_timestamps(raw), f"{name} returns zoned timestamps"
     want = duck_rows(ducks[folder], report.sql)
     assert_same(got, want, f"{name}@{folder}")

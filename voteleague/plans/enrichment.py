@@ -49,6 +49,34 @@ def tags_by_uri(submissions: DataFrame, tags: DataFrame, kept: int = TAGS_KEPT)
     return chosen.select("season", "track_uri", top.alias("track_tags"))
 
 
+def with_artist_genres(submissions: DataFrame, tracks: DataFrame, artists: DataFrame) -> DataFrame:
+    """Add the genre list of each submission's first artist (see :func:`track_facts`)."""
+    facts = track_facts(tracks, artists).select("track_uri", "artist_genres")
+    return submissions.join(facts, ["track_uri"], "left").select(*submissions.columns,
+                                                                 "artist_genres")
+
+
+def with_track_length(submissions: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Add ``track_length_seconds``: the track's length rounded half up to whole seconds."""
+    lengths = tracks.select("track_uri", rounded_seconds("duration_ms").alias("track_length_seconds"))
+    return submissions.join(lengths, ["track_uri"], "left").select(*submissions.columns,
+                                                                   "track_length_seconds")
+
+
+def with_track_tags(submissions: DataFrame, tags: DataFrame) -> DataFrame:
+    """Add ``track_tags``: one list per (season, track_uri), see :func:`tags_by_uri`."""
+    return with_tags_by_uri(submissions, submissions, tags)
+
+
+def with_tags_by_uri(df: DataFrame, submissions: DataFrame, tags: DataFrame) -> DataFrame:
+    """Add to any table with (season, track_uri) the tag list its track's submissions get.
+
+    A left join to one row per key, so the row count of ``df`` is kept.
+    """
+    by_uri = tags_by_uri(submissions, tags)
+    return df.join(by_uri, ["season", "track_uri"], "left").select(*df.columns, "track_tags")
+
+
 def enrich_submissions(lg: League) -> DataFrame:
     """Every submission with ``artist_genres``, ``track_tags`` and ``track_length_seconds``."""
     subs = lg.submissions.drop(*[c for c in ENRICHED_COLUMNS if c in lg.submissions.columns])
@@ -71,9 +99,7 @@ def enrich_votes_with_tags(lg: League) -> DataFrame:
 
     The round is not matched; the vote row count is kept.
     """
-    tags = tags_by_uri(lg.submissions, lg.tags)
-    votes = lg.votes
-    return votes.join(tags, ["season", "track_uri"], "left").select(*votes.columns, "track_tags")
+    return with_tags_by_uri(lg.votes, lg.submissions, lg.tags)
 
 
 def enrichment_coverage(lg: League) -> DataFrame:
@@ -111,11 +137,19 @@ enriched AS (
   LEFT JOIN by_uri b ON b.season = s.season AND b.track_uri = s.track_uri)
 """
 
-ENRICH_SUBMISSIONS_SQL = f"WITH {ENRICHED_SQL_CTE} SELECT * FROM enriched"
+ENRICH_SUBMISSIONS_SQL = f"""
+WITH {ENRICHED_SQL_CTE}
+SELECT track_uri, title, album, artists, submitter_id, timezone('UTC', created) AS created,
+       comment, round_id, visible_to_voters, season, artist_genres, track_tags,
+       track_length_seconds
+FROM enriched
+"""
 
 ENRICH_VOTES_WITH_TAGS_SQL = f"""
 WITH {ENRICHED_SQL_CTE}
-SELECT v.*, b.track_tags FROM votes v
+SELECT v.track_uri, v.voter_id, timezone('UTC', v.created) AS created, v.points, v.comment,
+       v.round_id, v.season, b.track_tags
+FROM votes v
 LEFT JOIN by_uri b ON b.season = v.season AND b.track_uri = v.track_uri
 """
 

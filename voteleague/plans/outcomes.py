@@ -234,7 +234,7 @@ grid AS (
   JOIN submitters m ON m.season = r.season
   LEFT JOIN gifts g ON g.season = r.season AND g.round_id = r.round_id
                    AND g.submitter_id = m.submitter_id)
-SELECT season, round_id, created, submitter_id, round_points,
+SELECT season, round_id, timezone('UTC', created) AS created, submitter_id, round_points,
        CAST(sum(round_points) OVER (PARTITION BY season, submitter_id ORDER BY created, round_id
             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS total
 FROM grid

@@ -145,9 +145,9 @@ SELECT s.season,
   (SELECT count(*) FROM submissions x WHERE x.season = s.season) AS submissions,
   (SELECT count(*) FROM votes v WHERE v.season = s.season) AS votes,
   (SELECT CAST(coalesce(sum(points), 0) AS BIGINT) FROM votes v WHERE v.season = s.season) AS points,
-  (SELECT min(created) FROM rounds r WHERE r.season = s.season) AS first_round,
-  (SELECT max(created) FROM rounds r WHERE r.season = s.season) AS last_round,
-  (SELECT max(created) FROM votes v WHERE v.season = s.season) AS last_vote
+  (SELECT timezone('UTC', min(created)) FROM rounds r WHERE r.season = s.season) AS first_round,
+  (SELECT timezone('UTC', max(created)) FROM rounds r WHERE r.season = s.season) AS last_round,
+  (SELECT timezone('UTC', max(created)) FROM votes v WHERE v.season = s.season) AS last_vote
 FROM seasons s
 """
 
