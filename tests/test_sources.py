@@ -8,6 +8,7 @@ import zipfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tests.conftest import data_root
 from voteleague.plans.roster import competitor_directory
@@ -189,3 +190,16 @@ def test_reading_a_season_subset(spark, table):
     some = read_table(spark, root, table, [1, 3])
     assert set(r["season"] for r in some.select("season").distinct().collect()) <= {1, 3}
     assert read_table(spark, root, table, []).count() == 0
+
+
+def test_fetch_with_a_compound_key(spark):
+    subs = spark.createDataFrame([("A", "x"), ("A", "x"), ("B", None), ("B", "y")],
+                                 "artists string, title string")
+    got = fetch_lookup(subs, ["artists", "title"], lambda k: {"tags": [k[0] + k[1]]},
+                       T.StructType([T.StructField("artists", T.StringType()),
+                                     T.StructField("title", T.StringType()),
+                                     T.StructField("tags", T.ArrayType(T.StringType()))]),
+                       attempts=1, delay=0.0)
+    assert sorted((r["artists"], r["title"], r["tags"]) for r in got.collect()) == [
+        ("A", "x", ["Ax"]), ("B", "y", ["By"])]
+    assert successful(got).columns == ["artists", "title", "tags"]

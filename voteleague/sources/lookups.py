@@ -9,7 +9,7 @@ table by key, the new row winning.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -20,7 +20,7 @@ FETCH_ATTEMPTS = 5
 FETCH_DELAY_SECONDS = 2.0
 
 
-def _with_retries(fetch: Callable[[str], dict | None], key: str, attempts: int,
+def _with_retries(fetch: Callable[[object], dict | None], key: object, attempts: int,
                   delay: float) -> tuple[dict | None, str | None]:
     error = None
     for attempt in range(attempts):
@@ -33,36 +33,42 @@ def _with_retries(fetch: Callable[[str], dict | None], key: str, attempts: int,
     return None, error
 
 
-def fetch_lookup(keys: DataFrame, key: str, fetch: Callable[[str], dict | None],
-                 schema: T.StructType, attempts: int = FETCH_ATTEMPTS,
-                 delay: float = FETCH_DELAY_SECONDS, partitions: int | None = None) -> DataFrame:
-    """One row per distinct non-NULL key: the fields ``fetch`` returned, plus ``error``.
+def fetch_lookup(keys: DataFrame, key: str | Sequence[str],
+                 fetch: Callable[[object], dict | None], schema: T.StructType,
+                 attempts: int = FETCH_ATTEMPTS, delay: float = FETCH_DELAY_SECONDS,
+                 partitions: int | None = None) -> DataFrame:
+    """One row per distinct key without NULLs: the fields ``fetch`` returned, plus ``error``.
 
-    ``fetch`` maps a key to a dict of the schema's fields, or None when the
-    service knows no such key; an exception is retried up to ``attempts``
-    times, ``delay`` seconds apart, and a key that keeps failing gets NULL
-    fields and the last error. Spark may run a task twice, so ``fetch`` must
-    be safe to repeat; write the result out before using it. ``partitions``
-    bounds how many calls run at once.
+    ``key`` names one column, or several for a compound key; ``fetch`` gets
+    the value, or a tuple of values. It returns a dict of the schema's other
+    fields, or None when the service knows no such key; an exception is
+    retried up to ``attempts`` times, ``delay`` seconds apart, and a key that
+    keeps failing gets NULL fields and the last error. Spark may run a task
+    twice, so ``fetch`` must be safe to repeat; write the result out before
+    using it. ``partitions`` bounds how many calls run at once.
     """
-    distinct = keys.select(key).where(F.col(key).isNotNull()).distinct()
+    names = [key] if isinstance(key, str) else list(key)
+    distinct = keys.select(*names).dropna().distinct()
     if partitions:
-        distinct = distinct.repartition(partitions, key)
-    fields = [f.name for f in schema.fields if f.name != key]
-    out_schema = T.StructType([T.StructField(key, T.StringType())]
-                              + [f for f in schema.fields if f.name != key]
-                              + [T.StructField("error", T.StringType())])
+        distinct = distinct.repartition(partitions, *names)
+    fields = [f for f in schema.fields if f.name not in names]
+    key_fields = [schema[n] if n in schema.fieldNames() else T.StructField(n, T.StringType())
+                  for n in names]
+    out_schema = T.StructType(key_fields + fields + [T.StructField("error", T.StringType())])
+    columns = [f.name for f in out_schema.fields]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for k in batch[key]:
-                got, error = _with_retries(fetch, k, attempts, delay)
-                row = {key: k, "error": error}
+            for values in zip(*[batch[n] for n in names]):
+                arg = values[0] if len(values) == 1 else tuple(values)
+                got, error = _with_retries(fetch, arg, attempts, delay)
+                row = dict(zip(names, values))
+                row["error"] = error
                 for f in fields:
-                    row[f] = None if got is None else got.get(f)
+                    row[f.name] = None if got is None else got.get(f.name)
                 rows.append(row)
-            yield pd.DataFrame(rows, columns=[key, *fields, "error"])
+            yield pd.DataFrame(rows, columns=columns)
 
     return distinct.mapInPandas(run, out_schema)
 
