@@ -111,3 +111,11 @@ def test_refresh_writes_every_report_and_replaces_only_loaded_seasons(spark):
     after = spark.read.parquet(f"{out}/round_winners")
     assert after.where("season <> 1").count() == before
     assert after.where("season = 1").count() > 0
+
+
+def test_refresh_counts_an_empty_report_as_zero_rows(spark):
+    lg = League.read(spark, os.path.join(data_root(), "sf0.001"))
+    empty = lg.replace(competitors=lg.competitors.where(F.col("season") < 0))
+    out = tempfile.mkdtemp(prefix="reports-")
+    (row,) = refresh_reports(spark, empty, out, ["namesake_names"]).collect()
+    assert row["rows"] == 0
