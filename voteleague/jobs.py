@@ -218,6 +218,10 @@ def global_track_popularity(spark: SparkSession, root: str) -> DataFrame:
     return overview.global_track_popularity(_league(spark, root))
 
 
+def round_turnout(spark: SparkSession, root: str) -> DataFrame:
+    return overview.round_turnout(_league(spark, root))
+
+
 def resubmitted_tracks(spark: SparkSession, root: str) -> DataFrame:
     return overview.resubmitted_tracks(_league(spark, root))
 

@@ -112,6 +112,32 @@ def track_length_by_round(lg: League) -> DataFrame:
         F.count(F.when(s > 180, F.lit(1))).alias("over_three_minutes"))
 
 
+def round_turnout(lg: League) -> DataFrame:
+    """Per round: how many submitted and voted, the points given, and songs left unvoted.
+
+    Votes count for a round by their own round_id; a submission is unvoted
+    when no vote row names its (round, track).
+    """
+    subs = lg.submissions.select("season", "round_id", "track_uri", "submitter_id")
+    per_sub = subs.groupBy("season", "round_id").agg(
+        F.count(F.lit(1)).alias("submissions"),
+        F.countDistinct("submitter_id").alias("submitters"))
+    per_vote = lg.votes.groupBy("season", "round_id").agg(
+        F.countDistinct("voter_id").alias("voters"), F.count(F.lit(1)).alias("vote_rows"),
+        F.sum("points").alias("points"))
+    voted = lg.votes.select(*BY_ROUND).distinct()
+    unvoted = (subs.join(voted, list(BY_ROUND), "left_anti")
+               .groupBy("season", "round_id").agg(F.count(F.lit(1)).alias("unvoted")))
+    rounds = lg.rounds.select("season", "round_id", F.col("name").alias("round"), "created")
+    keys = ["season", "round_id"]
+    out = (rounds.join(per_sub, keys, "left").join(per_vote, keys, "left")
+           .join(unvoted, keys, "left"))
+    zero = F.lit(0).cast("bigint")
+    return out.select("season", "round_id", "round", "created",
+                      *[F.coalesce(c, zero).alias(c) for c in
+                        ("submissions", "submitters", "voters", "vote_rows", "points", "unvoted")])
+
+
 def approx_distinct_tracks(lg: League, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated distinct tracks, submitters and voters per season, from sketches."""
     subs = lg.submissions.groupBy("season").agg(
@@ -190,6 +216,24 @@ FROM submissions s LEFT JOIN matched m ON m.track_uri = s.track_uri
 GROUP BY s.track_uri
 """
 
+ROUND_TURNOUT_SQL = """
+SELECT r.season, r.round_id, r.name AS round, timezone('UTC', r.created) AS created,
+  (SELECT count(*) FROM submissions s WHERE s.season = r.season AND s.round_id = r.round_id)
+    AS submissions,
+  (SELECT count(DISTINCT submitter_id) FROM submissions s
+    WHERE s.season = r.season AND s.round_id = r.round_id) AS submitters,
+  (SELECT count(DISTINCT voter_id) FROM votes v
+    WHERE v.season = r.season AND v.round_id = r.round_id) AS voters,
+  (SELECT count(*) FROM votes v WHERE v.season = r.season AND v.round_id = r.round_id)
+    AS vote_rows,
+  (SELECT CAST(coalesce(sum(points), 0) AS BIGINT) FROM votes v
+    WHERE v.season = r.season AND v.round_id = r.round_id) AS points,
+  (SELECT count(*) FROM submissions s WHERE s.season = r.season AND s.round_id = r.round_id
+    AND NOT EXISTS (SELECT 1 FROM votes v WHERE v.season = s.season
+                    AND v.round_id = s.round_id AND v.track_uri = s.track_uri)) AS unvoted
+FROM rounds r
+"""
+
 RESUBMITTED_TRACKS_SQL = """
 SELECT season, track_uri, count(*) AS submissions, count(DISTINCT round_id) AS rounds,
        count(DISTINCT submitter_id) AS submitters
