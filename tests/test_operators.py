@@ -1,6 +1,7 @@
 """Building blocks against brute-force versions on small generated rows."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from voteleague.operators.fit import fitted_with_error, line_fit
@@ -68,3 +69,21 @@ def test_line_fit_is_null_for_one_point_and_flat_x(spark):
     fits = {r["g"]: r for r in line_fit(df, ["g"], "x", "y").collect()}
     assert fits[1]["slope"] is None and fits[2]["slope"] is None
     assert fits[2]["intercept"] is None and fits[2]["s2"] is None
+
+
+def test_constant_column_keeps_raw_counts(spark):
+    from voteleague.operators.grid import min_max_scaled
+    df = spark.createDataFrame([(1, "a", 2), (1, "b", 2), (2, "a", 0), (2, "b", 4)],
+                               "points int, name string, cnt bigint")
+    got = sorted(tuple(r) for r in min_max_scaled(df, ["points"], "cnt", "scaled")
+                 .select("points", "name", "scaled").collect())
+    assert got == [(1, "a", 2.0), (1, "b", 2.0), (2, "a", 0.0), (2, "b", 1.0)]
+
+
+def test_perfect_fit_and_two_points(spark):
+    df = spark.createDataFrame([(1, 1.0, 3.0), (1, 2.0, 5.0), (1, 3.0, 7.0),
+                                (2, 1.0, 1.0), (2, 2.0, 4.0)], "g int, x double, y double")
+    fit = line_fit(df, ["g"], "x", "y")
+    rows = {(r["g"], r["x"]): r for r in fitted_with_error(df.join(fit, ["g"]), "x").collect()}
+    assert rows[(1, 2.0)]["fitted"] == pytest.approx(5.0) and rows[(1, 2.0)]["fit_se"] == 0.0
+    assert rows[(2, 2.0)]["fitted"] == pytest.approx(4.0) and rows[(2, 2.0)]["fit_se"] is None
