@@ -1,7 +1,5 @@
 """Reading exports, storing seasons, snapshots, lookups and the directory."""
 
-import csv
-import io
 import os
 import tempfile
 import zipfile
