@@ -27,21 +27,44 @@ def genre_similarity(lg: League, k: int = NEIGHBOURS) -> DataFrame:
 
     A set holds the distinct genres of all the submitter's submissions.
     Candidates share at least one genre; ties go to the smaller id.
+
+    Submitters with the same set are collapsed first, so pairs are formed
+    between distinct sets only. Each set then keeps its ``k + 1`` best
+    candidates (the first ``k`` members of every other set, and ``k + 1`` of
+    its own, which are at Jaccard 1); a member's neighbours are that list
+    without itself. No member ever meets more than ``k + 1`` rows.
     """
-    # Each member's genres feed both the set sizes and the pairs: written once.
+    # Each member's genres feed several branches below: written once.
     checkpoint_root(lg.submissions.sparkSession)
     members = submission_genres(lg, "season", "submitter_id").distinct().checkpoint()
-    sizes = members.groupBy("season", "submitter_id").agg(F.count(F.lit(1)).alias("size"))
-    left = members.select("season", "genre", F.col("submitter_id").alias("a"))
-    right = members.select("season", "genre", F.col("submitter_id").alias("b"))
-    pairs = (axis_pairs(left, right, on=("season", "genre"))
-             .where(F.col("a") != F.col("b"))
-             .groupBy("season", "a", "b").agg(F.count(F.lit(1)).alias("shared")))
-    size_a = sizes.select("season", F.col("submitter_id").alias("a"), F.col("size").alias("na"))
-    size_b = sizes.select("season", F.col("submitter_id").alias("b"), F.col("size").alias("nb"))
-    scored = (pairs.join(size_a, ["season", "a"]).join(size_b, ["season", "b"])
-              .withColumn("jaccard", F.col("shared") / (F.col("na") + F.col("nb") - F.col("shared"))))
-    best = top_rows(scored, ["season", "a"], [F.desc("jaccard"), F.asc("b")], k)
+    sets = members.groupBy("season", "submitter_id").agg(
+        F.array_sort(F.collect_list("genre")).alias("gset"))
+    sets = sets.withColumn("size", F.size("gset")).checkpoint()
+    distinct_sets = sets.select("season", "gset", "size").distinct()
+    by_genre = distinct_sets.select("season", "gset", F.explode("gset").alias("genre"))
+    left = by_genre.select("season", "genre", F.col("gset").alias("s"))
+    right = by_genre.select("season", "genre", F.col("gset").alias("t"))
+    shared = (axis_pairs(left, right, on=("season", "genre"))
+              .where(F.col("s") != F.col("t"))
+              .groupBy("season", "s", "t").agg(F.count(F.lit(1)).alias("shared")))
+    size_s = distinct_sets.select("season", F.col("gset").alias("s"), F.col("size").alias("ns"))
+    size_t = distinct_sets.select("season", F.col("gset").alias("t"), F.col("size").alias("nt"))
+    between = (shared.join(size_s, ["season", "s"]).join(size_t, ["season", "t"])
+               .withColumn("jaccard",
+                           F.col("shared") / (F.col("ns") + F.col("nt") - F.col("shared"))))
+    first = top_rows(sets, ["season", "gset"], [F.asc("submitter_id")], k + 1, name="_r")
+    others = (between.join(first.where(F.col("_r") <= k)
+                           .select("season", F.col("gset").alias("t"),
+                                   F.col("submitter_id").alias("b")), ["season", "t"])
+              .select("season", "s", "b", "shared", "jaccard"))
+    own = first.select("season", F.col("gset").alias("s"), F.col("submitter_id").alias("b"),
+                       F.col("size").cast("bigint").alias("shared"), F.lit(1.0).alias("jaccard"))
+    candidates = top_rows(others.unionByName(own), ["season", "s"],
+                          [F.desc("jaccard"), F.asc("b")], k + 1, name="_c")
+    paired = (sets.select("season", F.col("gset").alias("s"), F.col("submitter_id").alias("a"))
+              .join(candidates, ["season", "s"])
+              .where(F.col("a") != F.col("b")))
+    best = top_rows(paired, ["season", "a"], [F.desc("jaccard"), F.asc("b")], k)
     return best.select("season", "a", "b", "shared", F.col("jaccard").cast("double"))
 
 
