@@ -143,3 +143,10 @@ def test_single_position_season_has_no_line(spark):
                       votes=one.votes.where("track_uri = 't4'"))
     (row,) = positions.position_trend(one).collect()
     assert row["fitted"] is None and row["fit_se"] is None
+
+
+def test_point_matrix_wide(lg):
+    wide = voting.point_matrix_wide(lg, 1)
+    assert wide.columns == ["season", "name", "2", "3"]
+    assert sorted(tuple(r) for r in wide.collect()) == [(1, "Ada", 0, 1), (1, "Bo", 1, 1),
+                                                       (1, "Cy", 2, 0)]

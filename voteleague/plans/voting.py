@@ -38,6 +38,19 @@ def point_matrix(lg: League) -> DataFrame:
     return grid.select("season", "name", "points", "cnt")
 
 
+def point_matrix_wide(lg: League, season: int) -> DataFrame:
+    """One season's positive point grid with one column per point value.
+
+    The point values of a season are few (the league's point scale), so they
+    are read first and become the column list.
+    """
+    long = point_matrix(lg.replace(
+        competitors=lg.competitors.where(F.col("season") == season),
+        votes=lg.votes.where(F.col("season") == season)))
+    values = sorted(r[0] for r in long.select("points").distinct().collect())
+    return long.groupBy("season", "name").pivot("points", values).agg(F.sum("cnt")).na.fill(0)
+
+
 def point_matrix_scaled(lg: League) -> DataFrame:
     """The positive point grid, counts min-max scaled within each point value.
 
