@@ -150,3 +150,9 @@ def test_point_matrix_wide(lg):
     assert wide.columns == ["season", "name", "2", "3"]
     assert sorted(tuple(r) for r in wide.collect()) == [(1, "Ada", 0, 1), (1, "Bo", 1, 1),
                                                        (1, "Cy", 2, 0)]
+
+
+def test_sparse_matrix_lists_only_pairs_joined_by_a_vote(lg):
+    got = rows(voting.voter_submitter_matrix(lg, dense=False), "voter", "submitter", "points")
+    assert got == sorted([("Ada", "Bo", -1), ("Ada", "Cy", 3), ("Bo", "Ada", 3), ("Bo", "Cy", 2),
+                          ("Cy", "Ada", 2), ("Cy", "Bo", 1)])
