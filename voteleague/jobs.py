@@ -222,6 +222,10 @@ def round_turnout(spark: SparkSession, root: str) -> DataFrame:
     return overview.round_turnout(_league(spark, root))
 
 
+def late_submissions(spark: SparkSession, root: str) -> DataFrame:
+    return overview.late_submissions(_league(spark, root))
+
+
 def resubmitted_tracks(spark: SparkSession, root: str) -> DataFrame:
     return overview.resubmitted_tracks(_league(spark, root))
 

@@ -97,6 +97,7 @@ REPORTS: dict[str, Report] = {r.name: r for r in [
     Report("global_track_popularity", overview.global_track_popularity,
            overview.GLOBAL_TRACK_POPULARITY_SQL, per_season=False),
     Report("round_turnout", overview.round_turnout, overview.ROUND_TURNOUT_SQL),
+    Report("late_submissions", overview.late_submissions, overview.LATE_SUBMISSIONS_SQL),
     Report("resubmitted_tracks", overview.resubmitted_tracks, overview.RESUBMITTED_TRACKS_SQL),
     Report("track_length_by_round", overview.track_length_by_round,
            overview.TRACK_LENGTH_BY_ROUND_SQL),

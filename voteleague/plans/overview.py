@@ -138,6 +138,18 @@ def round_turnout(lg: League) -> DataFrame:
                         ("submissions", "submitters", "voters", "vote_rows", "points", "unvoted")])
 
 
+def late_submissions(lg: League) -> DataFrame:
+    """Submissions created after the last vote of their round, which voters could not see.
+
+    The last vote is the latest ``created`` among the votes naming the round;
+    rounds without votes flag nothing. Repeated rows are listed each time.
+    """
+    last = lg.votes.groupBy("season", "round_id").agg(F.max("created").alias("last_vote"))
+    subs = lg.submissions.select("season", "round_id", "track_uri", "submitter_id", "created")
+    late = subs.join(last, ["season", "round_id"]).where(F.col("created") > F.col("last_vote"))
+    return late.select("season", "round_id", "track_uri", "submitter_id", "created", "last_vote")
+
+
 def approx_distinct_tracks(lg: League, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated distinct tracks, submitters and voters per season, from sketches."""
     subs = lg.submissions.groupBy("season").agg(
@@ -234,6 +246,15 @@ SELECT r.season, r.round_id, r.name AS round, timezone('UTC', r.created) AS crea
 FROM rounds r
 """
 
+LATE_SUBMISSIONS_SQL = """
+SELECT s.season, s.round_id, s.track_uri, s.submitter_id, timezone('UTC', s.created) AS created,
+       timezone('UTC', l.last_vote) AS last_vote
+FROM submissions s
+JOIN (SELECT season, round_id, max(created) AS last_vote FROM votes GROUP BY ALL) l
+  ON l.season = s.season AND l.round_id = s.round_id
+WHERE s.created > l.last_vote
+"""
+
 RESUBMITTED_TRACKS_SQL = """
 SELECT season, track_uri, count(*) AS submissions, count(DISTINCT round_id) AS rounds,
        count(DISTINCT submitter_id) AS submitters
