@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voteleague.llm import mixing, quality_rules, url_rules
+from voteleague.llm import mixing, packing, quality_rules, token_files, url_rules
+from voteleague.llm.tokens import tokenizer_json
+from voteleague.session import checkpoint_root, work_dir
 
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
              ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -32,3 +34,18 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix of all sources takes."""
     return mixing.source_mix(_table(spark, folder, "documents")).select(
         "doc_id", "size", "source_size", "target", F.col("taken"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in training sequences of 2048 tokens."""
+    return packing.pack_documents(_table(spark, folder, "documents"),
+                                  tokenizer_json("word_bpe_49k.json"), end_id=0, capacity=2048)
+
+
+def document_token_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as a token file and list the documents found in it."""
+    checkpoint_root(spark)
+    path = work_dir(spark, "token-file")
+    token_files.write_tokens(_table(spark, folder, "documents"), path,
+                             tokenizer_json("byte_bpe_50k.json"), end_id=2)
+    return token_files.read_documents(spark, path)

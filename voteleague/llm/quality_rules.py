@@ -161,7 +161,8 @@ class VoteModel:
 # Belief before any data, worth PSEUDO documents per class: chances of a bad
 # vote, an abstention and a good vote on bad and on good documents.
 PSEUDO = 10
-BELIEF = np.array([[0.3, 0.3, 0.4], [0.01, 0.14, 0.85]])
+# A bad document often breaks only one rule and looks fine to the others.
+BELIEF = np.array([[0.24, 0.01, 0.75], [0.01, 0.14, 0.85]])
 
 
 def fit_votes(patterns: np.ndarray, weights: np.ndarray, steps: int = 100) -> VoteModel:
