@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voteleague.llm import mixing, packing, quality_rules, token_files, url_rules
+from voteleague.llm import (mixing, near_duplicates, packing, quality_rules, repeated_passages,
+                            token_files, url_rules)
 from voteleague.llm.tokens import tokenizer_json
 from voteleague.session import checkpoint_root, work_dir
 
@@ -49,3 +50,13 @@ def document_token_file(spark: SparkSession, folder: str) -> DataFrame:
     token_files.write_tokens(_table(spark, folder, "documents"), path,
                              tokenizer_json("byte_bpe_50k.json"), end_id=2)
     return token_files.read_documents(spark, path)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near duplicates by four-word shingles."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"), words=4)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that recur."""
+    return repeated_passages.removal_digests(_table(spark, folder, "documents"), length=400)
