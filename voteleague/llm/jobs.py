@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voteleague.llm import (mixing, near_duplicates, packing, quality_rules, repeated_passages,
-                            token_files, url_rules)
+from voteleague.llm import (language_id, mixing, near_duplicates, packing, quality_model,
+                            quality_rules, repeated_passages, token_files, url_rules, vector_search)
 from voteleague.llm.tokens import tokenizer_json
 from voteleague.session import checkpoint_root, work_dir
 
@@ -60,3 +60,20 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that recur."""
     return repeated_passages.removal_digests(_table(spark, folder, "documents"), length=400)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document, learnt from two thirds of them."""
+    return language_id.identify_languages(_table(spark, folder, "documents"), folds=3, held_fold=1)
+
+
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A learnt quality score for every document."""
+    return quality_model.score_quality(_table(spark, folder, "documents"),
+                                       _table(spark, folder, "labels"), folds=5, held_fold=0)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest inner products for every fiftieth embedding."""
+    vectors = vector_search.whole_vectors(_table(spark, folder, "embeddings"), scale=256)
+    return vector_search.top_inner_products(vectors, every=50, k=5)
