@@ -23,11 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voteleague.llm.frames import free_name, stored
-from voteleague.llm.textbytes import BYTE_VALUES, PrefixHash, text_chunks
+from voteleague.llm.textbytes import BYTE_VALUES, PrefixHash, mix, text_chunks
 
 CHECK_VALUES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
 # An anchor with more different surroundings than this is not compared in one task.
 SORTED_TOGETHER = 200
+# Its windows are compared in groups of so many neighbours, ever fewer.
+GROUP_SIZES = (64, 16, 4, 1)
 _POSITION = np.uint64(2**31 - 1)
 
 
@@ -265,33 +267,11 @@ def repeated_spans(docs: DataFrame, length: int, id_column: str = "doc_id",
                 columns = [pa.array(list(c)) for c in zip(*rows, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not len(batch):
-                continue
-            data, offsets = _binary_parts(batch.column("bytes"))
-            number = np.diff(offsets) - length + 1
-            row = np.repeat(np.arange(len(batch)), number)
-            turn = np.arange(len(row)) - np.repeat(np.cumsum(number) - number, number)
-            at = offsets[row] + turn
-            hashes = [PrefixHash(v[data]).of(at, at + length).view(np.int64)
-                      for v in (BYTE_VALUES, CHECK_VALUES)]
-            low = batch.column("start").to_numpy()[row] + turn
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c).take(pa.array(row)) for c in ("r1", "r2")), pa.array(low),
-                 pa.array(low + length), *map(pa.array, hashes)], [*SPANS, "h1", "h2"])
-
     named = _named(docs, id_column, text)
     runs = stored(named.mapInArrow(stretches, "r1 bigint, r2 bigint, start bigint, number bigint, "
                                               "anchor bigint, key bigint, stretch bigint"), "stretches")
-    kinds = runs.groupBy("key", "stretch").agg(F.count(F.lit(1)).alias("copies"))
-    recurring = (kinds.groupBy("key").agg(F.sum("copies").alias("all"), F.count(F.lit(1)).alias("kinds"))
-                 .where("all > 1").drop("all"))
-    marks = stored(kinds.join(recurring, "key"), "recurring")
-    marked = stored(runs.join(marks, ["key", "stretch"]), "marked")
-    whole = marked.where("copies > 1").select(
-        "r1", "r2", F.col("start").alias("low"),
-        (F.col("start") + F.col("number") - 1 + length).alias("high"))
+    marked = stored(_recurring(runs), "marked")
+    whole = _covered(marked, length)
     # One of equal stretches stands for all when others are compared with it.
     place = F.struct("start", "number", "anchor", "key", "copies", "kinds")
     partial = marked.where("kinds > 1")
@@ -304,12 +284,76 @@ def repeated_spans(docs: DataFrame, length: int, id_column: str = "doc_id",
                       "copies bigint, kinds bigint, bytes binary"), "surroundings")
     few = (around.where(F.col("kinds") <= SORTED_TOGETHER).repartition("key")
            .sortWithinPartitions("key").mapInArrow(_sorted_repeats(length), SPANS_TYPE))
-    # An anchor with very many surroundings: count its windows by their hashes instead.
-    each = around.where(F.col("kinds") > SORTED_TOGETHER).mapInArrow(
-        windows, SPANS_TYPE + ", h1 bigint, h2 bigint")
-    again = each.groupBy("h1", "h2").count().where("count > 1").drop("count")
-    many = each.join(again, ["h1", "h2"], "left_semi").select(*SPANS)
-    return whole.unionByName(few).unionByName(many)
+    return whole.unionByName(few).unionByName(
+        _narrowed(around.where(F.col("kinds") > SORTED_TOGETHER), length))
+
+
+def _recurring(runs: DataFrame) -> DataFrame:
+    """Runs whose key recurs, with how often their stretch does and how many stretches the key has."""
+    kinds = runs.groupBy("key", "stretch").agg(F.count(F.lit(1)).alias("copies"))
+    keys = (kinds.groupBy("key").agg(F.sum("copies").alias("all"), F.count(F.lit(1)).alias("kinds"))
+            .where("all > 1").drop("all"))
+    return runs.join(stored(kinds.join(keys, "key"), "recurring"), ["key", "stretch"])
+
+
+def _covered(marked: DataFrame, length: int) -> DataFrame:
+    """The bytes of runs that recur as a whole."""
+    return marked.where("copies > 1").select(
+        "r1", "r2", F.col("start").alias("low"),
+        (F.col("start") + F.col("number") - 1 + length).alias("high"))
+
+
+def _narrowed(around: DataFrame, length: int) -> DataFrame:
+    """Repeats around anchors with very many different surroundings.
+
+    Such an anchor lies near the edge of a passage that many texts share. Its
+    windows are compared in groups of neighbours: a group whose common bytes
+    are unique has no repeats, one that recurs as a whole is all repeats, and
+    only groups across the edge are split further. Each step keeps a few rows
+    per text and compares them by counting hashes.
+    """
+    def split(size: int):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            names = ["r1", "r2", "start", "number", "anchor", "key", "stretch", "bytes"]
+            for batch in batches:
+                if not len(batch):
+                    continue
+                data, offsets = _binary_parts(batch.column("bytes"))
+                start, anchor = batch.column("start").to_numpy(), batch.column("anchor").to_numpy()
+                far = anchor - start  # of the first window from the anchor; the last is nearest
+                near = far - (np.diff(offsets) - length)
+                groups = far // size - near // size + 1
+                row = np.repeat(np.arange(len(batch)), groups)
+                group = (far // size)[row] - (np.arange(len(row)) - np.repeat(np.cumsum(groups) - groups, groups))
+                top = np.minimum(far[row], group * size + size - 1)
+                low = np.maximum(near[row], group * size)
+                at = offsets[row] + far[row]  # the anchor's place in data
+                first, end = at - top, at - low + length
+                common = PrefixHash(BYTE_VALUES[data]).of(
+                    at - group * size, at - (group * size + size - 1) + length)
+                whole = PrefixHash(CHECK_VALUES[data]).of(first, end)
+                # Equal windows lie equally far from the anchor, so in the same group.
+                key = mix(common + group.astype(np.uint64))
+                stretch = mix(whole + top.astype(np.uint64)) + low.astype(np.uint64)
+                pieces = [data[a:b].tobytes() for a, b in zip(first, end, strict=True)]
+                refs = [batch.column(c).take(pa.array(row)) for c in ("r1", "r2")]
+                numbers = (anchor[row] - top, top - low + 1, anchor[row], key.view(np.int64),
+                           stretch.view(np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [*refs, *map(pa.array, numbers), pa.array(pieces, pa.binary())], names)
+
+        return run
+
+    found = around.select("r1", "r2", F.col("start").alias("low"), F.col("start").alias("high")).limit(0)
+    for size in (s for s in GROUP_SIZES if s <= length):
+        if around.isEmpty():
+            break
+        groups = stored(around.mapInArrow(split(size), "r1 bigint, r2 bigint, start bigint, number bigint, "
+                                          "anchor bigint, key bigint, stretch bigint, bytes binary"), "groups")
+        marked = stored(_recurring(groups), "marked-groups")
+        found = found.unionByName(_covered(marked, length))
+        around = marked.where("kinds > 1").dropDuplicates(["key", "stretch"])
+    return found
 
 
 def _merged(spans: list[dict]) -> list[tuple[int, int]]:
