@@ -200,16 +200,23 @@ def other_links(compared: DataFrame, percent: int) -> DataFrame:
     ranked = (edits.join(common, ["family", "edit"]).groupBy("kind")
               .agg(F.sort_array(F.collect_list(F.struct("count", "edit"))).alias("common")))
     single = F.col("e") - F.size("common")
-    ranked = stored(rows.select("kind", "family", "linked", "e", own.alias("own"), any_.alias("any"))
+    ranked = stored(rows.select("kind", "family", "linked", "n", "e", own.alias("own"), any_.alias("any"))
                     .join(ranked, "kind"), "rare-edits")
 
     def heads(needed: str, name: str) -> DataFrame:
+        """The rarest edits of each member, with the edits from there on in ``rest``."""
         length = F.greatest(F.lit(0), F.col("e") - F.col(needed) + 1 - single).cast("int")
-        return ranked.select("family", F.col("kind").alias(name), "linked",
-                             F.explode(F.slice("common", F.lit(1), length)["edit"]).alias("edit"))
-
-    pairs = (heads("own", "a").where("not linked").drop("linked")
-             .join(heads("any", "b").drop("linked"), ["family", "edit"]).where("a <> b")
+        return (ranked.select("family", F.col("kind").alias(name), "linked", F.col("n").alias(f"n_{name}"),
+                              F.col("e").alias(f"e_{name}"), single.alias("single"),
+                              F.posexplode(F.slice("common", F.lit(1), length)["edit"]).alias("at", "edit"))
+                .withColumn(f"rest_{name}", F.col(f"e_{name}") - F.col("single") - F.col("at"))
+                .drop("single", "at"))
+
+    # If this is the first edit two members share, only what follows can still match.
+    enough = (2 * F.least("rest_a", "rest_b")
+              >= F.col("e_a") + F.col("e_b") - slack * (F.col("n_a") + F.col("n_b")) - 1e-6)
+    left, right = heads("own", "a").where("not linked").drop("linked"), heads("any", "b").drop("linked")
+    pairs = (left.join(right, ["family", "edit"]).where((F.col("a") != F.col("b")) & enough)
              .select("a", "b").distinct())
     one, two = (rows.select(F.col("kind").alias(k), F.col("n").alias(f"n_{k}"),
                             F.col("edits").alias(f"edits_{k}")) for k in "ab")
