@@ -163,6 +163,9 @@ class VoteModel:
 PSEUDO = 10
 # A bad document often breaks only one rule and looks fine to the others.
 BELIEF = np.array([[0.24, 0.01, 0.75], [0.01, 0.14, 0.85]])
+# What tells the two classes apart even where only one rule ever fires: a rule
+# votes bad on few good documents, and no corpus is better than this.
+MOST_FALSE_ALARMS, BEST_PRIOR = 0.002, 0.98
 
 
 def fit_votes(patterns: np.ndarray, weights: np.ndarray, steps: int = 100) -> VoteModel:
@@ -176,11 +179,12 @@ def fit_votes(patterns: np.ndarray, weights: np.ndarray, steps: int = 100) -> Vo
     good = np.where((patterns == -1).any(axis=1), 0.001, 0.999)
     for _ in range(steps):
         shares = np.stack([(1 - good) * weights, good * weights])
-        prior = float((shares[1].sum() + 0.8 * PSEUDO) / (weights.sum() + PSEUDO))
+        prior = min(BEST_PRIOR, float((shares[1].sum() + 0.8 * PSEUDO) / (weights.sum() + PSEUDO)))
         chances = np.empty((2, n_rules, 3))
         for vote in range(3):
             chances[:, :, vote] = shares @ (patterns == vote - 1) + PSEUDO * BELIEF[:, vote, None]
         chances /= chances.sum(axis=2, keepdims=True)
+        chances[1, :, 0] = np.minimum(chances[1, :, 0], MOST_FALSE_ALARMS)
         logs = np.log([1 - prior, prior])[:, None] + sum(
             np.log(chances[:, r, patterns[:, r] + 1]) for r in range(n_rules))
         good = 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -500, 500)))

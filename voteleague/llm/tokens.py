@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -25,7 +26,7 @@ KEEPING = re.compile(f" ?(?:{SOLID})|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 DROPPING = re.compile(SOLID)
 
 REMEMBERED_CHARS = 40
-REMEMBERED_CHUNKS = 400_000
+REMEMBERED_CHUNKS = 1_000_000
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -41,8 +42,8 @@ class _Ids(dict):
         self.tokenizer = tokenizer
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids,
-                       dtype="<u4").tobytes()
+        found = self.tokenizer.encode_batch_fast([chunk], add_special_tokens=False)[0]
+        ids = np.array(found.ids, dtype="<u4").tobytes()
         if len(chunk) <= REMEMBERED_CHARS:
             if len(self) >= REMEMBERED_CHUNKS:
                 self.clear()
@@ -50,6 +51,7 @@ class _Ids(dict):
         return ids
 
 
+@lru_cache(maxsize=2)  # a worker's later tasks start with what it has learnt
 def encoder(definition: str, keeps_white: bool) -> Callable[[str | None], bytes]:
     """A function from a text (null: empty) to its ids as little-endian 32-bit bytes.
 
