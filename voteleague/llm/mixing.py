@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voteleague.llm.frames import free_name, stored
+from voteleague.llm.frames import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Key ranges per source. Only running sums of ranges are ordered globally, so
@@ -66,6 +66,14 @@ def source_targets(sizes: DataFrame, weights: Sequence[int] = (5, 2, 1), total_s
         F.col("weight") * open_share).alias("target"))
 
 
+def waiting_time(key: Column, weight: Column, seed: int = 0) -> Column:
+    """An exponential draw divided by the row's weight; the same for the same key and seed."""
+    # 52 random bits, moved off zero, make a uniform draw from (0, 1).
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key.cast("string")), 12)
+    heft = F.greatest(F.coalesce(weight, F.lit(0.0)), F.lit(1e-6))
+    return -F.log((bits + 0.5) / float(2**52)) / heft
+
+
 def mix_sources(docs: DataFrame, size: str = "size", weight: str = "weight",
                 source: str = "source", key: str = "doc_id", seed: int = 0,
                 weights: Sequence[int] = (5, 2, 1), total_share: float = 1.5,
@@ -82,11 +90,7 @@ def mix_sources(docs: DataFrame, size: str = "size", weight: str = "weight",
     ordered by size. An empty table gives an empty result.
     """
     amount = F.coalesce(F.col(size), F.lit(0)).cast("long")
-    # 52 random bits, moved off zero, make a uniform draw from (0, 1).
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key).cast("string")), 12)
-    draw = (bits + 0.5) / float(2**52)
-    heft = F.greatest(F.coalesce(F.col(weight), F.lit(0.0)), F.lit(1e-6))
-    waiting = -F.log(draw) / heft
+    waiting = waiting_time(F.col(key), F.col(weight), seed)
     # 1 - exp(-key) grows with the key and spreads keys evenly over the ranges.
     rows = docs.select("*", amount.alias("_n"), waiting.alias("_wait"),
                        F.floor((1 - F.exp(-waiting)) * RANGES).cast("int").alias("_range"))
@@ -127,19 +131,25 @@ def source_mix(docs: DataFrame, **options) -> DataFrame:
     return mix_sources(stored(measured, "mix-sizes"), **options)
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, seed: int = 0, **options) -> DataFrame:
     """The rows of ``docs`` that the mix uses, repeated as often as it uses them.
 
-    All columns stay as they are.
+    All columns stay as they are. A row's draw depends on its id and text, so
+    the mix comes down to one longest waiting time per source, and the texts
+    are neither copied nor shuffled.
     """
-    number = free_name(docs, "row")
-    # Rows may share an id, so each gets a number of its own, kept by storing.
-    numbered = stored(docs.withColumn(number, F.monotonically_increasing_id()), "mix-rows")
-    text, size = F.col("text"), word_count(F.col("text"))
-    sizes = stored(numbered.select(F.col(number).alias("row"), "source", size.alias("size"),
-                                   prose_weight(text, size).alias("weight")), "mix-sizes")
-    used = (mix_sources(sizes, key="row", **options).where("epochs > 0")
-            .select(F.col("row").alias(number), F.col("epochs").cast("int").alias("_epochs")))
-    return (numbered.join(used, number)
-            .select(*docs.columns, F.explode(F.array_repeat(F.lit(0), F.col("_epochs"))).alias("_i"))
+    size = word_count(F.col("text"))
+    key, weight = F.xxhash64("doc_id", "text"), prose_weight(F.col("text"), size)
+    rows = stored(docs.select(key.alias("key"), "source", size.alias("size"), weight.alias("weight")),
+                  "mix-sizes")
+    mixed = mix_sources(rows, key="key", seed=seed, **options)
+    whole = F.floor(F.col("target") / F.col("source_size"))
+    last = F.when(F.col("epochs") > whole, waiting_time(F.col("key"), F.col("weight"), seed))
+    # Stored, so that Spark knows how small it is when it plans the join.
+    limits = stored(mixed.where("source_size > 0").groupBy(F.col("source").alias("_source")).agg(
+        F.max(whole).cast("int").alias("_whole"), F.max(last).alias("_last")), "mix-limits")
+    drawn = (waiting_time(key, weight, seed) <= F.col("_last") * (1 + 1e-12)).cast("int")
+    epochs = F.when(size > 0, F.col("_whole") + F.coalesce(drawn, F.lit(0))).otherwise(0)
+    return (docs.join(limits, F.col("source").eqNullSafe(F.col("_source")))
+            .select(*docs.columns, F.explode(F.array_repeat(F.lit(0), epochs)).alias("_turn"))
             .select(*docs.columns))
