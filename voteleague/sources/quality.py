@@ -103,8 +103,10 @@ def clean_rows(flagged: DataFrame) -> DataFrame:
 def offending_rows(flagged: DataFrame, table: str) -> DataFrame:
     """Rows with at least one reason, or repeated, as (table_name, reasons, copies, row json)."""
     data = [c for c in flagged.columns if c not in ("reasons", "_copies")]
+    reasons = F.when(F.col("_copies") > 1, F.array_append("reasons", F.lit("repeated_row"))
+                     ).otherwise(F.col("reasons")).alias("reasons")
     return (flagged.where((F.size("reasons") > 0) | (F.col("_copies") > 1))
-            .select(F.lit(table).alias("table_name"), "reasons",
+            .select(F.lit(table).alias("table_name"), reasons,
                     F.col("_copies").alias("copies"), F.to_json(F.struct(*data)).alias("row")))
 
 
