@@ -101,6 +101,35 @@ def test_ingest_quarantines_and_replaces_only_loaded_seasons(spark):
     assert sorted(r["season"] for r in votes.collect()) == [4, 4, 5]
 
 
+@pytest.mark.parametrize("lost", ["no votes", "only bad votes"])
+def test_a_reloaded_season_keeps_nothing_old(spark, lost):
+    tables = {name: read_table(spark, os.path.join(data_root(), "sf0.001"), name)
+              for name in ("rounds", "votes")}
+    store, quarantine = tempfile.mkdtemp(prefix="store-"), tempfile.mkdtemp(prefix="q-")
+    ingest_exports(tables, store, quarantine)
+    stored = read_table(spark, store, "votes")
+    others = stored.where("season <> 1").count()
+    assert stored.where("season = 1").count() > 0
+    batch = {name: df.where("season = 1") for name, df in tables.items()}
+    batch["votes"] = (batch["votes"].where(F.lit(False)) if lost == "no votes"
+                      else batch["votes"].withColumn("voter_id", F.lit("")))
+    ingest_exports(batch, store, quarantine)
+    ingest_exports(batch, store, quarantine)
+    stored = read_table(spark, store, "votes")
+    assert stored.where("season = 1").count() == 0 and stored.count() == others
+    assert read_table(spark, store, "rounds").where("season = 1").count() > 0
+
+
+def test_someone_missing_from_a_reloaded_roster_leaves_the_directory(spark):
+    columns = "competitor_id string, name string, season int"
+    first = spark.createDataFrame([("a", "Ann", 1), ("b", "Bo", 1), ("b", "Bo", 2), ("c", "Cy", 1)], columns)
+    root = tempfile.mkdtemp(prefix="dir-")
+    write_directory(spark, first, root, f"{root}/v0")
+    merged = merge_directory(spark, spark.createDataFrame([("a", "Ann", 1)], columns), root,
+                             f"{root}/v0", f"{root}/v1")
+    assert sorted(map(tuple, merged.collect())) == [("a", "Ann", 1, 1, 1), ("b", "Bo", 2, 2, 1)]
+
+
 def test_write_seasons_is_idempotent(spark):
     votes = read_table(spark, os.path.join(data_root(), "sf0.001"), "votes")
     store = tempfile.mkdtemp(prefix="store-")

@@ -1,5 +1,6 @@
 """Streaming jobs: results after the whole stream, and after a stop and restart."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -11,10 +12,14 @@ from voteleague import League
 from voteleague.plans import outcomes, rankings
 from voteleague.operators.votes import BY_ROUND, BY_TRACK
 from voteleague.sources.league import read_table
+from voteleague.sources.schemas import ARTISTS, SUBMISSIONS, TAGS, TRACKS, VOTES
+from voteleague.sources.store import write_seasons
+from voteleague.streaming.enrich import start_submission_enrichment
 from voteleague.streaming.ingest import read_ingested_votes, start_vote_ingest
 from voteleague.streaming.live import (
     live_leaderboard,
     live_round_scores,
+    read_daily_vote_counts,
     start_daily_vote_counts,
     start_vote_totals,
 )
@@ -81,16 +86,50 @@ def test_live_totals_equal_batch_reports(spark, votes):
     assert board.exceptAll(want).count() == 0 and want.exceptAll(board).count() == 0
 
 
-def test_daily_counts_only_close_days_behind_the_watermark(spark, votes):
+def test_streaming_into_a_loaded_store(spark, votes):
+    base = tempfile.mkdtemp(prefix="one-store-")
+    store = f"{base}/league/votes.parquet"
+    loaded = votes.where("season IS NOT NULL AND points > 0")
+    write_seasons(loaded, f"{base}/league", "votes")
+    source = os.path.join(base, "src", "votes.parquet")
+    for part in (votes.where("points <= 2"), votes):
+        _drop_files(part, source, 2)
+        _run(start_vote_ingest(spark, f"{base}/src", store, f"{base}/ck", max_files_per_trigger=1))
+    got = League.read(spark, f"{base}/league").votes
+    # Loading keeps repeated rows; streaming adds each row that is not stored yet once.
+    want = loaded.unionByName(votes.distinct().exceptAll(loaded.distinct()))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_daily_counts_judge_lateness_per_season(spark):
+    def votes_at(season, *days):
+        return [("t", "v", dt.datetime(2024, 1, 1, 12) + dt.timedelta(days=d), 2, None, "r", season)
+                for d in days]
+
     base = tempfile.mkdtemp(prefix="daily-")
     source = os.path.join(base, "src", "votes.parquet")
-    _drop_files(votes, source, 3)
-    _run(start_daily_vote_counts(spark, os.path.join(base, "src"), f"{base}/out", f"{base}/ck",
-                                 max_files_per_trigger=1))
-    out = spark.read.parquet(f"{base}/out")
-    assert set(out.columns) == {"season", "day", "votes", "points"}
-    exact = {(r["season"], r["day"]): r["votes"] for r in votes.groupBy(
-        "season", F.to_date("created").alias("day")).count().withColumnRenamed(
-        "count", "votes").collect()}
-    for r in out.collect():
-        assert r["votes"] <= exact[(r["season"], r["day"])]
+    # Season 2 ran a year before season 1 and arrives after it; only the vote of
+    # season 1 that comes 30 days behind its own season is too late.
+    for rows in (votes_at(1, 400, 430), votes_at(2, 0, 1) + votes_at(1, 400, 420), votes_at(2, 1, 2)):
+        _drop_files(spark.createDataFrame(rows, VOTES), source, 1)
+        _run(start_daily_vote_counts(spark, f"{base}/src", f"{base}/out", f"{base}/ck"))
+    got = {(r.season, (r.day - dt.date(2024, 1, 1)).days): (r.votes, r.points)
+           for r in read_daily_vote_counts(spark, f"{base}/out").collect()}
+    assert got == {(1, 400): (1, 2), (1, 430): (1, 2), (1, 420): (1, 2),
+                   (2, 0): (1, 2), (2, 1): (2, 4), (2, 2): (1, 2)}
+
+
+def test_arriving_submissions_get_their_lookups(spark):
+    base = tempfile.mkdtemp(prefix="enrich-")
+    source = os.path.join(base, "src", "submissions.parquet")
+    when = dt.datetime(2024, 1, 1)
+    rows = [("t1", "x", None, "A", "c1", when, None, "r", True, 1),
+            ("t2", "y", None, "B", "c1", when, None, "r", True, 1)]
+    _drop_files(spark.createDataFrame(rows, SUBMISSIONS), source, 1)
+    lookups = League.of(tracks=spark.createDataFrame([("t1", ["a1", "a2"], 61500)], TRACKS),
+                        artists=spark.createDataFrame([("a1", "A", ["rock"])], ARTISTS),
+                        tags=spark.createDataFrame([("A", "x", ["Indie", "Pop", "Live"])], TAGS))
+    _run(start_submission_enrichment(spark, f"{base}/src", lookups, f"{base}/out", f"{base}/ck"))
+    got = {r.track_uri: (r.artist_genres, r.track_tags, r.track_length_seconds)
+           for r in spark.read.parquet(f"{base}/out").collect()}
+    assert got == {"t1": (["rock"], ["indie", "pop"], 62), "t2": (None, None, None)}

@@ -107,7 +107,7 @@ def test_refresh_writes_every_report_and_replaces_only_loaded_seasons(spark):
                refresh_reports(spark, League.read(spark, root), out, names).collect()}
     assert summary["leaderboard"] == spark.read.parquet(f"{out}/leaderboard").count()
     before = spark.read.parquet(f"{out}/round_winners").where("season <> 1").count()
-    refresh_reports(spark, League.read(spark, root, seasons=[1]), out, ["round_winners"])
+    refresh_reports(spark, League.read(spark, root), out, ["round_winners"], seasons=[1])
     after = spark.read.parquet(f"{out}/round_winners")
     assert after.where("season <> 1").count() == before
     assert after.where("season = 1").count() > 0
@@ -119,3 +119,21 @@ def test_refresh_counts_an_empty_report_as_zero_rows(spark):
     out = tempfile.mkdtemp(prefix="reports-")
     (row,) = refresh_reports(spark, empty, out, ["namesake_names"]).collect()
     assert row["rows"] == 0
+
+
+def test_refreshing_one_season_gives_what_refreshing_all_gives(spark):
+    lg = League.read(spark, os.path.join(data_root(), "sf0.001"))
+    names = ["leaderboard", "self_votes", "theme_performance", "cross_season_competitor_history"]
+    part, whole = tempfile.mkdtemp(prefix="part-"), tempfile.mkdtemp(prefix="whole-")
+    refresh_reports(spark, lg, part, names)
+    # Season 1 is loaded again with few votes left, so it has no self votes any more.
+    reloaded = lg.replace(votes=lg.votes.where("season <> 1 OR points = 5 AND track_uri < 'spotify:track:5'")
+                          .join(lg.submissions.where("season = 1").select(
+                              "season", "round_id", "track_uri", F.col("submitter_id").alias("voter_id")),
+                                ["season", "round_id", "track_uri", "voter_id"], "left_anti"))
+    refresh_reports(spark, reloaded, part, names, seasons=[1])
+    refresh_reports(spark, reloaded, whole, names)
+    for name in names:
+        got, want = (spark.read.parquet(f"{folder}/{name}") for folder in (part, whole))
+        want = want.select(*got.columns)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, name

@@ -36,6 +36,7 @@ from voteleague.streaming.ingest import read_ingested_votes, start_vote_ingest
 from voteleague.streaming.live import (
     live_leaderboard,
     live_round_scores,
+    read_daily_vote_counts,
     start_daily_vote_counts,
     start_vote_totals,
 )
@@ -299,11 +300,14 @@ def publish_sql_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 def enrich_submissions(spark: SparkSession, root: str) -> DataFrame:
     """Enrich every submission from the lookups, store the result and read it back."""
+    return _with_stored_enrichment(spark, root).submissions
+
+
+def _with_stored_enrichment(spark: SparkSession, root: str) -> League:
+    lg = _league(spark, root)
     path = f"{work_dir(spark, 'enriched')}/submissions.parquet"
-    enriched = enrichment.enrich_submissions(_league(spark, root))
-    by_season(enriched).write.partitionBy("season").parquet(path)
-    return spark.read.schema(ENRICHED_SUBMISSIONS).parquet(path).select(
-        *ENRICHED_SUBMISSIONS.fieldNames())
+    by_season(enrichment.enrich_submissions(lg)).write.partitionBy("season").parquet(path)
+    return lg.with_enriched(path)
 
 
 def dedupe_export_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -327,8 +331,11 @@ def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def season_report_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Recompute every report for the seasons under ``root`` and write each to its folder."""
-    return refresh_reports(spark, _league(spark, root), work_dir(spark, "reports"))
+    """Recompute every report for the seasons under ``root`` and write each to its folder.
+
+    Submissions are enriched once; every genre report reads the stored columns.
+    """
+    return refresh_reports(spark, _with_stored_enrichment(spark, root), work_dir(spark, "reports"))
 
 
 def voter_submitter_matrix_wide(spark: SparkSession, root: str) -> DataFrame:
@@ -375,10 +382,10 @@ def stream_live_leaderboard(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_daily_vote_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the votes into per-day counts behind a watermark; read what was written."""
+    """Stream the votes into per-day counts with a watermark per season; read them."""
     base = work_dir(spark, "daily-counts")
     _run(start_daily_vote_counts(spark, root, f"{base}/days", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/days")
+    return read_daily_vote_counts(spark, f"{base}/days")
 
 
 def stream_enrich_submissions(spark: SparkSession, root: str) -> DataFrame:

@@ -28,6 +28,8 @@ from voteleague.sources.league import League
 
 @dataclass(frozen=True)
 class Report:
+    """A report, and whether a season's rows depend on that season alone."""
+
     name: str
     build: Callable[[League], DataFrame]
     sql: str | None = None
@@ -68,7 +70,7 @@ REPORTS: dict[str, Report] = {r.name: r for r in [
     Report("cross_season_position_votes", positions.cross_season_position_votes,
            positions.CROSS_SEASON_POSITION_VOTES_SQL),
     Report("cross_season_trend", positions.cross_season_trend, positions.CROSS_SEASON_TREND_SQL),
-    Report("enrich_submissions", enrichment.enrich_submissions,
+    Report("enrich_submissions", enrichment.enriched_submissions,
            enrichment.ENRICH_SUBMISSIONS_SQL),
     Report("enrich_votes_with_tags", enrichment.enrich_votes_with_tags,
            enrichment.ENRICH_VOTES_WITH_TAGS_SQL),
@@ -87,7 +89,7 @@ REPORTS: dict[str, Report] = {r.name: r for r in [
     Report("competitor_season_summary", roster.competitor_season_summary,
            roster.COMPETITOR_SEASON_SUMMARY_SQL),
     Report("cross_season_competitor_history", roster.cross_season_competitor_history,
-           roster.CROSS_SEASON_COMPETITOR_HISTORY_SQL),
+           roster.CROSS_SEASON_COMPETITOR_HISTORY_SQL, per_season=False),
     Report("competitor_directory", lambda lg: roster.competitor_directory(lg.competitors),
            roster.COMPETITOR_DIRECTORY_SQL, per_season=False),
     Report("league_overview", overview.league_overview, overview.LEAGUE_OVERVIEW_SQL),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voteleague.functions import genre_list, song_label
-from voteleague.operators.ranking import number_rows, top_rows
+from voteleague.operators.ranking import number_rows_spread, top_rows
 from voteleague.operators.votes import BY_ROUND, BY_TRACK, roster, vote_totals
 from voteleague.plans.enrichment import ENRICHED_SQL_CTE as _TAGS_CTE
 from voteleague.plans.enrichment import enriched_submissions
@@ -110,7 +110,7 @@ def submitter_genre_sets(lg: League) -> DataFrame:
     same = (F.col("season") == F.col("_s")) & F.col("submitter").eqNullSafe(F.col("_n"))
     sets = everyone.join(genres, same, "left").select(
         "season", "submitter", F.coalesce("genres", F.array().cast("array<string>")).alias("genres"))
-    ranked = number_rows(sets, ["season"], [F.asc_nulls_last("submitter")])
+    ranked = number_rows_spread(sets, ["season"], [F.asc_nulls_last("submitter")])
     return ranked.select("season", "rank", "submitter", "genres")
 
 

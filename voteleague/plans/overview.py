@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voteleague.functions import rounded_seconds, utc_day
@@ -11,9 +11,9 @@ from voteleague.plans.outcomes import round_scores
 from voteleague.sources.league import League
 
 LATE_AFTER_DAYS = 7
-# Relative standard deviation of the distinct-count sketches; 1.5% keeps the
-# error of the estimates well inside 5%.
-DISTINCT_RSD = 0.015
+# Size of the distinct-count sketches: 2^14 registers put 5% at about six
+# standard deviations.
+DISTINCT_LG_SIZE = 14
 # Accuracy of the quantile sketches: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10000
 
@@ -47,7 +47,7 @@ def daily_vote_activity(lg: League, late_after_days: int = LATE_AFTER_DAYS) -> D
     """
     rounds = lg.rounds.select("round_id", F.col("created").alias("_round_created"))
     joined = lg.votes.join(rounds, ["round_id"], "left")
-    late = F.col("created") > F.col("_round_created") + F.make_interval(days=F.lit(late_after_days))
+    late = F.col("created") > F.col("_round_created") + F.make_dt_interval(days=F.lit(late_after_days))
     return joined.groupBy("season", utc_day("created").alias("day")).agg(
         F.count(F.lit(1)).alias("votes"),
         F.coalesce(F.sum("points"), F.lit(0)).cast("bigint").alias("points"),
@@ -150,13 +150,14 @@ def late_submissions(lg: League) -> DataFrame:
     return late.select("season", "round_id", "track_uri", "submitter_id", "created", "last_vote")
 
 
-def approx_distinct_tracks(lg: League, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_tracks(lg: League, lg_size: int = DISTINCT_LG_SIZE) -> DataFrame:
     """Estimated distinct tracks, submitters and voters per season, from sketches."""
+    def distinct(column: str) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(lg_size)))
+
     subs = lg.submissions.groupBy("season").agg(
-        F.approx_count_distinct("track_uri", rsd).alias("tracks"),
-        F.approx_count_distinct("submitter_id", rsd).alias("submitters"))
-    votes = lg.votes.groupBy("season").agg(
-        F.approx_count_distinct("voter_id", rsd).alias("voters"))
+        distinct("track_uri").alias("tracks"), distinct("submitter_id").alias("submitters"))
+    votes = lg.votes.groupBy("season").agg(distinct("voter_id").alias("voters"))
     out = subs.join(votes, ["season"], "full")
     zero = F.lit(0).cast("bigint")
     return out.select("season", *[F.coalesce(c, zero).alias(c)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voteleague.plans.roster import directory_from_seasons, season_names
-from voteleague.sources.store import by_season, write_table
+from voteleague.session import checkpoint_root
+from voteleague.sources.store import replace_seasons, write_table
 
 SEASON_NAMES = "competitor_seasons.parquet"
 
@@ -16,9 +17,7 @@ def _season_names_path(root: str) -> str:
 
 
 def _write_season_names(competitors: DataFrame, root: str) -> None:
-    (by_season(season_names(competitors)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("season")
-     .parquet(_season_names_path(root)))
+    replace_seasons(season_names(competitors), _season_names_path(root))
 
 
 def write_directory(spark: SparkSession, competitors: DataFrame, root: str,
@@ -34,13 +33,19 @@ def merge_directory(spark: SparkSession, loaded: DataFrame, root: str, current_p
                     new_path: str) -> DataFrame:
     """Merge the roster rows of newly loaded seasons into the directory.
 
-    The loaded seasons replace their per-season names; only the ids in the
-    batch are recomputed, every other directory row is carried over as it
-    is. The merged directory is written to ``new_path``.
+    The loaded seasons replace their per-season names. Only ids on the new or
+    the replaced rosters are recomputed, so someone who left their only season
+    leaves the directory; every other row is carried over as it is. The merged
+    directory is written to ``new_path``.
     """
+    checkpoint_root(spark)
+    replaced = (spark.read.parquet(_season_names_path(root))
+                .join(loaded.select("season").distinct(), ["season"], "left_semi"))
+    # Written down before the rosters it is read from are replaced.
+    ids = (replaced.select("competitor_id").union(loaded.select("competitor_id"))
+           .distinct().checkpoint())
     _write_season_names(loaded, root)
     per_season = spark.read.parquet(_season_names_path(root))
-    ids = loaded.select("competitor_id").distinct()
     fresh = directory_from_seasons(per_season.join(ids, ["competitor_id"], "left_semi"))
     current = spark.read.parquet(current_path)
     merged = current.join(ids, ["competitor_id"], "left_anti").unionByName(fresh)

@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voteleague.sources.schemas import ALL_TABLES
+from voteleague.sources.schemas import ALL_TABLES, ENRICHED_SUBMISSIONS
 
 
 def table_path(root: str, name: str) -> str:
@@ -61,6 +61,21 @@ class League:
     def of(cls, **frames: DataFrame) -> "League":
         return cls(frames)
 
+    def with_enriched(self, path: str) -> "League":
+        """This league with the stored enriched submissions at ``path``.
+
+        Genre and tag reports then read the stored columns instead of joining
+        the lookups again.
+        """
+        spark = self.submissions.sparkSession
+        stored = spark.read.schema(ENRICHED_SUBMISSIONS).parquet(path)
+        return self.replace(submissions=stored.select(*ENRICHED_SUBMISSIONS.fieldNames()))
+
+    def of_seasons(self, seasons: Iterable[int] | Column) -> "League":
+        """This league restricted to some seasons; the lookups stay whole."""
+        return League({name: df.where(season_filter(seasons)) if "season" in df.columns else df
+                       for name, df in ((n, self.table(n)) for n in self.names())})
+
     def table(self, name: str) -> DataFrame:
         try:
             return self._frames[name]

@@ -19,6 +19,9 @@ from voteleague.operators.votes import BY_ROUND, BY_TRACK, roster
 from voteleague.sources.league import League
 from voteleague.streaming.sources import stream_table
 
+# What a micro-batch adds to a day's counts; ``latest`` is its newest vote of that day.
+DAY_COUNTS = "season int, day date, votes bigint, points bigint, latest timestamp, batch bigint"
+
 
 def _write_changed(table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -68,27 +71,51 @@ def live_leaderboard(spark: SparkSession, table: str, lg: League) -> DataFrame:
     return joined.groupBy("season", "name").agg(F.sum("points").alias("points"))
 
 
-def start_daily_vote_counts(spark: SparkSession, source_root: str, out: str, checkpoint: str,
+def _write_day_counts(table: str, late_limit: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        votes = batch.where(F.col("created").isNotNull())
+        if batch_id > 0:
+            latest = (spark.read.schema(DAY_COUNTS).parquet(table)
+                      .where(F.col("batch") < F.lit(batch_id))
+                      .groupBy("season").agg(F.max("latest").alias("_latest")))
+            same = votes["season"].eqNullSafe(latest["season"])
+            votes = votes.join(latest, same, "left").drop(latest["season"])
+            oldest = F.col("_latest") - F.expr(f"INTERVAL {late_limit}")
+            votes = votes.where(F.col("_latest").isNull() | (F.col("created") >= oldest))
+        (votes.groupBy("season", utc_day("created").alias("day"))
+         .agg(F.count(F.lit(1)).alias("votes"), F.sum("points").cast("bigint").alias("points"),
+              F.max("created").alias("latest"))
+         .write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch={batch_id}"))
+    return write
+
+
+def start_daily_vote_counts(spark: SparkSession, source_root: str, table: str, checkpoint: str,
                             late_limit: str = "14 days",
                             max_files_per_trigger: int | None = None,
                             available_now: bool = True):
-    """Per season and UTC day, vote rows and points, with an event-time watermark.
+    """Count arriving votes per season and UTC day, dropping very late ones.
 
-    Votes arriving more than ``late_limit`` behind the latest vote seen are
-    dropped; a day is written once the watermark has passed its end.
+    Each season has its own watermark: a vote is dropped when it is more than
+    ``late_limit`` older than the latest vote that earlier micro-batches brought
+    for the same season. Leagues that ran years apart can so arrive in any
+    order. Votes without a time are not counted. Every micro-batch writes its
+    own counts to ``<table>/batch=<id>``, which a rerun of it replaces.
     """
     votes = stream_table(spark, source_root, "votes", max_files_per_trigger)
-    counted = (votes.withWatermark("created", late_limit)
-               .groupBy("season", F.window("created", "1 day").alias("w"))
-               .agg(F.count(F.lit(1)).alias("votes"),
-                    F.coalesce(F.sum("points"), F.lit(0)).alias("points")))
-    rows = counted.select("season", utc_day(F.col("w.start")).alias("day"), "votes", "points")
-    writer = (rows.writeStream.outputMode("append").format("parquet")
-              .option("path", out).option("checkpointLocation", checkpoint))
+    writer = (votes.writeStream.foreachBatch(_write_day_counts(table, late_limit))
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def read_daily_vote_counts(spark: SparkSession, table: str) -> DataFrame:
+    """Vote rows and points per season and day, over all micro-batches so far."""
+    return (spark.read.schema(DAY_COUNTS).parquet(table).groupBy("season", "day")
+            .agg(F.sum("votes").alias("votes"),
+                 F.coalesce(F.sum("points"), F.lit(0)).alias("points")))
+
+
 # DuckDB statement stating the live leaderboard once the whole stream arrived.
 STREAM_LIVE_LEADERBOARD_SQL = """
 SELECT c.season, c.name, CAST(sum(v.points) AS BIGINT) AS points
