@@ -54,20 +54,16 @@ def brute_force(comments, stopwords=("song",), k=200, threshold=30.0):
     words, word_term, into = _fold(unigrams)
     pairs, pair_term, _ = _fold(bigrams)
 
-    def part(kk, nn, x):
-        return kk * math.log(max(x, 1e-10)) + (nn - kk) * math.log(max(1 - x, 1e-10))
+    def spread(*counts):
+        return sum(c * math.log(c) for c in counts if c > 0)
 
     out = {word_term[w]: c for w, c in words.items()}
     for key, c12 in pairs.items():
         w1, w2 = key.split(" ")
         k1, k2 = into[w1], into[w2]
         c1, c2 = words[k1], words[k2]
-        if n <= c1 or n <= c2:
-            score = 0.0
-        else:
-            p, p1, p2 = c2 / n, c12 / c1, (c2 - c12) / (n - c1)
-            score = -2 * (part(c12, c1, p) + part(c2 - c12, n - c1, p)
-                          - part(c12, c1, p1) - part(c2 - c12, n - c1, p2))
+        score = 2 * (spread(c12, c1 - c12, c2 - c12, n - c1 - c2 + c12) + spread(n)
+                     - spread(c1, n - c1) - spread(c2, n - c2))
         if score > threshold:
             out[word_term[k1]] -= c12
             out[word_term[k2]] -= c12

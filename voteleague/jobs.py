@@ -255,6 +255,10 @@ def comment_term_weights(spark: SparkSession, root: str) -> DataFrame:
     return text.comment_term_weights(_league(spark, root))
 
 
+def submission_term_weights(spark: SparkSession, root: str) -> DataFrame:
+    return text.submission_term_weights(_league(spark, root))
+
+
 def comment_collocations(spark: SparkSession, root: str) -> DataFrame:
     return text.comment_collocations(_league(spark, root))
 

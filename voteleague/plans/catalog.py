@@ -109,6 +109,8 @@ REPORTS: dict[str, Report] = {r.name: r for r in [
     Report("submission_comment_words", text.submission_comment_words,
            text.SUBMISSION_COMMENT_WORDS_SQL),
     Report("comment_term_weights", text.comment_term_weights, text.COMMENT_TERM_WEIGHTS_SQL),
+    Report("submission_term_weights", text.submission_term_weights,
+           text.SUBMISSION_TERM_WEIGHTS_SQL),
     Report("comment_collocations", text.comment_collocations),
     Report("genre_similarity", similarity.genre_similarity, similarity.GENRE_SIMILARITY_SQL),
     Report("taste_similarity", similarity.taste_similarity, similarity.TASTE_SIMILARITY_SQL),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voteleague.functions import word_tokens
@@ -105,11 +105,25 @@ def comment_term_weights(lg: League, stopwords: Iterable[str] = DEFAULT_STOPWORD
     return term_weights(lg.votes.select("season", "comment"), stopwords, k)
 
 
-def _llr_part(k, n, x):
-    """``k log x + (n - k) log(1 - x)``, with both logs floored at 1e-10."""
-    lo = F.lit(1e-10)
-    return (k * F.log(F.greatest(x, lo))
-            + (n - k) * F.log(F.greatest(F.lit(1.0) - x, lo)))
+def submission_term_weights(lg: League, stopwords: Iterable[str] = DEFAULT_STOPWORDS,
+                            k: int = TOP_TERMS) -> DataFrame:
+    """Weighted top-``k`` terms of the submission comments per season."""
+    return term_weights(lg.submissions.select("season", "comment"), stopwords, k)
+
+
+def _likelihood_ratio(both: Column, first: Column, second: Column, total: Column) -> Column:
+    """Twice the sum of observed * ln(observed / expected) over a pair's two-by-two table.
+
+    The table splits ``total`` words by whether they are the pair's first word
+    and whether its second one follows; an empty cell adds nothing.
+    """
+    cells = [(both, first, second),
+             (first - both, first, total - second),
+             (second - both, total - first, second),
+             (total - first - second + both, total - first, total - second)]
+    return F.lit(2.0) * sum(
+        F.when((seen > 0) & (row > 0) & (column > 0), seen * F.log(seen * total / (row * column)))
+        .otherwise(0.0) for seen, row, column in cells)
 
 
 def collocation_terms(comments: DataFrame, stopwords: Iterable[str] = DEFAULT_STOPWORDS,
@@ -157,11 +171,7 @@ def collocation_terms(comments: DataFrame, stopwords: Iterable[str] = DEFAULT_ST
              .join(first, ["season", "_w0"]).join(second, ["season", "_w1"])
              .join(n_words, ["season"]))
     c12, c1, c2, n = (F.col(c).cast("double") for c in ("c12", "c1", "c2", "N"))
-    p, p1, p2 = c2 / n, c12 / c1, (c2 - c12) / (n - c1)
-    llr = F.lit(-2.0) * (_llr_part(c12, c1, p) + _llr_part(c2 - c12, n - c1, p)
-                         - _llr_part(c12, c1, p1) - _llr_part(c2 - c12, n - c1, p2))
-    score = F.when((n > c1) & (n > c2), llr).otherwise(F.lit(0.0))
-    chosen = parts.where(score > F.lit(threshold))
+    chosen = parts.where(_likelihood_ratio(c12, c1, c2, n) > F.lit(threshold))
     taken = (chosen.select("season", F.explode(F.array("k1", "k2")).alias("key"), "c12")
              .groupBy("season", "key").agg(F.sum("c12").alias("_taken")))
     singles = (words.join(taken, ["season", "key"], "left")
@@ -218,3 +228,5 @@ ranked AS (
 SELECT season, term, cnt, cnt / max(cnt) OVER (PARTITION BY season) AS weight
 FROM ranked WHERE r <= 200
 """
+
+SUBMISSION_TERM_WEIGHTS_SQL = COMMENT_TERM_WEIGHTS_SQL.replace("FROM votes", "FROM submissions")
