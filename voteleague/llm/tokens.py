@@ -11,8 +11,8 @@ import os
 import re
 from collections.abc import Callable
 from functools import lru_cache
+from struct import pack
 
-import numpy as np
 from tokenizers import Tokenizer
 
 # Characters with the Unicode property White_Space.
@@ -25,8 +25,14 @@ SOLID = rf"[^\W\d_]+{STOPS}|[,.;:!?]+(?=[{WHITE}]|$)|[^{WHITE}]+"
 KEEPING = re.compile(f" ?(?:{SOLID})|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 DROPPING = re.compile(SOLID)
 
+# A blank between white space belongs to one token with what stands before it.
+INNER_BLANK = re.compile(f" [{WHITE}](?<=[{WHITE}] [{WHITE}])")
+PLAIN_WORD = re.compile(" [A-Za-z]+").fullmatch
+# How byte-level tokenizers write a blank.
+BYTE_BLANK = "\u0120"
+
 REMEMBERED_CHARS = 40
-REMEMBERED_CHUNKS = 1_000_000
+REMEMBERED_STRINGS = 600_000
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -35,20 +41,19 @@ def tokenizer_json(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
-class _Ids(dict):
-    """Chunk of text to its ids as little-endian 32-bit bytes."""
+class _Remembered(dict):
+    """What a function returns for short strings, worked out once each."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
+    def __init__(self, function: Callable[[str], bytes]):
+        self.function = function
 
-    def __missing__(self, chunk: str) -> bytes:
-        found = self.tokenizer.encode_batch_fast([chunk], add_special_tokens=False)[0]
-        ids = np.array(found.ids, dtype="<u4").tobytes()
-        if len(chunk) <= REMEMBERED_CHARS:
-            if len(self) >= REMEMBERED_CHUNKS:
+    def __missing__(self, string: str) -> bytes:
+        found = self.function(string)
+        if len(string) <= REMEMBERED_CHARS:
+            if len(self) >= REMEMBERED_STRINGS:
                 self.clear()
-            self[chunk] = ids
-        return ids
+            self[string] = found
+        return found
 
 
 @lru_cache(maxsize=2)  # a worker's later tasks start with what it has learnt
@@ -58,13 +63,38 @@ def encoder(definition: str, keeps_white: bool) -> Callable[[str | None], bytes]
     ``definition`` is the JSON text of a tokenizer. Strings that look like
     special tokens are ordinary text. ``keeps_white`` says whether white space
     makes tokens of its own.
+
+    Texts are cut at blanks, which is quick, and only strings between blanks
+    that are new are cut further into chunks.
     """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     chunks = (KEEPING if keeps_white else DROPPING).findall
-    ids = _Ids(tokenizer)
+    blank = " " if keeps_white else ""
+
+    merge = tokenizer.model.tokenize
+
+    def from_tokenizer(chunk: str) -> bytes:
+        if keeps_white and PLAIN_WORD(chunk):
+            # One token before merging, so the merges alone give the ids in a third of the time.
+            ids = [token.id for token in merge(BYTE_BLANK + chunk[1:])]
+        else:
+            ids = tokenizer.encode_batch_fast([chunk], add_special_tokens=False)[0].ids
+        return pack(f"<{len(ids)}I", *ids)
+
+    chunk_ids = _Remembered(from_tokenizer)
+
+    def by_chunks(text: str) -> bytes:
+        return b"".join([chunk_ids[c] for c in chunks(text)])
+
+    after_blank = _Remembered(lambda string: by_chunks(blank + string))
 
     def encode(text: str | None) -> bytes:
-        return b"".join([ids[c] for c in chunks(text)]) if text else b""
+        if not text:
+            return b""
+        if keeps_white and INNER_BLANK.search(text):
+            return by_chunks(text)
+        first, *others = text.split(" ")
+        return by_chunks(first) + b"".join([after_blank[s] for s in others])
 
     return encode
