@@ -29,6 +29,22 @@ def test_quality_rules_reject_junk_and_keep_prose(spark):
     assert quality_rules.keep_good(docs).count() == 80
 
 
+def chances_of_good(documents, kinds):
+    """Of a clean document, then of one of each kind of junk (share of documents, rules broken)."""
+    patterns = np.array([[-1 if rule in broken else 1 for rule in range(6)] for _, broken in [(0, ()), *kinds]])
+    shares = [share for share, _ in kinds]
+    weights = documents * np.array([1 - sum(shares), *shares])
+    return quality_rules.fit_votes(patterns, weights).good(patterns)
+
+
+@pytest.mark.parametrize("documents", [1_000, 100_000, 10_000_000])
+@pytest.mark.parametrize("kinds", [[(0.076, [0]), (0.05, [2])], [(0.33, [0]), (0.02, [2])],
+                                   [(0.07, [0]), (0.05, [2]), (0.03, [4])]])
+def test_separate_kinds_of_junk_leave_clean_documents_good(documents, kinds):
+    clean, *junk = chances_of_good(documents, kinds)
+    assert clean > 0.9 and max(junk) < 0.5
+
+
 def test_quality_counts(spark):
     line = "a b c d e f g h"
     row = quality_rules.quality_verdicts(documents(spark, [f"{line}\n{line}\n \n é# x"])).first()

@@ -2,8 +2,8 @@
 
 Every rule looks at one property of a text and votes good, votes bad or
 abstains. Nobody labels anything: expectation-maximisation over the counts of
-vote patterns estimates how each rule votes on good and on bad documents, and
-a document's posterior probability of being good decides.
+vote patterns estimates how often each rule's bad votes are right, given what
+the other rules say, and a document's probability of being good decides.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -145,50 +146,71 @@ def base_failed(counts: Column) -> Column:
 
 @dataclass(frozen=True)
 class VoteModel:
-    """Prior of good, and P(vote | class) as chances[class][rule][vote + 1]; class 1 is good."""
+    """How far each rule's bad votes can be trusted.
+
+    ``odds[rule]`` are the odds that the rule is right when it votes bad;
+    ``ratios[rule][other][vote + 1]`` is what another rule's vote multiplies them by.
+    """
+
+    odds: np.ndarray
+    ratios: np.ndarray
+
+    def good(self, patterns: np.ndarray) -> np.ndarray:
+        """Probability that all rules voting bad are wrong, for each row of votes."""
+        good = np.ones(len(patterns))
+        for rule, (odds, ratios) in enumerate(zip(self.odds, self.ratios, strict=True)):
+            wrong = 1 / (1 + odds * _picked(ratios, patterns))
+            good *= np.where(patterns[:, rule] == -1, wrong, 1.0)
+        return good
+
+    def good_column(self, votes: list[Column]) -> Column:
+        """The same as a Spark expression: a look-up among all possible rows of votes."""
+        table = self.good(np.array(list(product((-1, 0, 1), repeat=len(votes)))))
+        place = reduce(lambda a, b: a * 3 + b + 1, votes, F.lit(0))
+        return F.element_at(F.array(*[F.lit(float(g)) for g in table]), place + 1)
 
-    prior: float
-    chances: np.ndarray
 
-    def log_odds(self, votes: list[Column]) -> Column:
-        """Log of P(good) / P(bad) given the votes, as a Spark expression."""
-        ratio = np.log(self.chances[1]) - np.log(self.chances[0])
-        terms = [F.when(v == -1, float(r[0])).when(v == 0, float(r[1])).otherwise(float(r[2]))
-                 for v, r in zip(votes, ratio, strict=True)]
-        return reduce(lambda a, b: a + b, terms, F.lit(float(np.log(self.prior / (1 - self.prior)))))
+def _picked(ratios: np.ndarray, patterns: np.ndarray) -> np.ndarray:
+    return ratios[np.arange(patterns.shape[1]), patterns + 1].prod(axis=1)
 
 
-# Belief before any data, worth PSEUDO documents per class: chances of a bad
-# vote, an abstention and a good vote on bad and on good documents.
+# Belief before any data: how often a bad vote is right, how often a good
+# document gets a bad vote, and how often it gets an abstention or a good vote.
+RIGHT = 0.8
+FALSE_ALARMS = 0.01
+FINE = np.array([0.0, 0.14, 0.86])
+# How many documents the belief about a rule is worth.
 PSEUDO = 10
-# A bad document often breaks only one rule and looks fine to the others.
-BELIEF = np.array([[0.24, 0.01, 0.75], [0.01, 0.14, 0.85]])
-# What tells the two classes apart even where only one rule ever fires: a rule
-# votes bad on few good documents, and no corpus is better than this.
-MOST_FALSE_ALARMS, BEST_PRIOR = 0.002, 0.98
 
 
 def fit_votes(patterns: np.ndarray, weights: np.ndarray, steps: int = 100) -> VoteModel:
     """Expectation-maximisation over vote patterns and how many documents have each.
 
-    Starts from "any bad vote means a bad document"; a weaker start lets the
-    two classes drift to some other split of the corpus. The belief keeps
-    chances off zero and decides alone where there are few documents.
+    Documents that no rule votes bad on are good and show how good documents
+    look. Every rule is then judged by itself, on the documents it votes bad on:
+    some are bad, in a way of their own, and the others look good to the other
+    rules. So kinds of junk that break different rules do not disturb each other.
     """
-    n_rules = patterns.shape[1]
-    good = np.where((patterns == -1).any(axis=1), 0.001, 0.999)
-    for _ in range(steps):
-        shares = np.stack([(1 - good) * weights, good * weights])
-        prior = min(BEST_PRIOR, float((shares[1].sum() + 0.8 * PSEUDO) / (weights.sum() + PSEUDO)))
-        chances = np.empty((2, n_rules, 3))
-        for vote in range(3):
-            chances[:, :, vote] = shares @ (patterns == vote - 1) + PSEUDO * BELIEF[:, vote, None]
-        chances /= chances.sum(axis=2, keepdims=True)
-        chances[1, :, 0] = np.minimum(chances[1, :, 0], MOST_FALSE_ALARMS)
-        logs = np.log([1 - prior, prior])[:, None] + sum(
-            np.log(chances[:, r, patterns[:, r] + 1]) for r in range(n_rules))
-        good = 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -500, 500)))
-    return VoteModel(prior, chances)
+    votes = (patterns[:, :, None] == np.array([-1, 0, 1])).astype(float)
+    fine = weights * (patterns >= 0).all(axis=1)
+    usual = (np.tensordot(fine, votes, 1) + FINE) / (fine.sum() + 1) * (1 - FALSE_ALARMS)
+    usual[:, 0] = FALSE_ALARMS
+    all_odds, all_ratios = [], []
+    for rule in range(patterns.shape[1]):
+        hit = patterns[:, rule] == -1
+        total = weights[hit].sum()
+        belief = PSEUDO
+        bad = weights[hit]
+        for _ in range(steps):
+            right = (bad.sum() + belief * RIGHT) / (total + belief)
+            odds = right / (1 - right)
+            seen = (np.tensordot(bad, votes[hit], 1) + belief * usual) / (bad.sum() + belief)
+            ratios = seen / usual
+            ratios[rule] = 1
+            bad = weights[hit] * (1 - 1 / (1 + odds * _picked(ratios, patterns[hit])))
+        all_odds.append(odds)
+        all_ratios.append(ratios)
+    return VoteModel(np.array(all_odds), np.array(all_ratios))
 
 
 def learn_votes(counted: DataFrame, counts: str = "counts") -> VoteModel:
@@ -208,8 +230,7 @@ def learn_votes(counted: DataFrame, counts: str = "counts") -> VoteModel:
 
 def judge(counted: DataFrame, model: VoteModel, counts: str = "counts") -> tuple[Column, Column]:
     """(probability of good, kept) for rows with a counts column."""
-    odds = model.log_odds(list(rule_votes(F.col(counts)).values()))
-    good = 1 / (1 + F.exp(-odds))
+    good = model.good_column(list(rule_votes(F.col(counts)).values()))
     return good, ~base_failed(F.col(counts)) & (good >= 0.5)
 
 
