@@ -45,6 +45,13 @@ def test_separate_kinds_of_junk_leave_clean_documents_good(documents, kinds):
     assert clean > 0.9 and max(junk) < 0.5
 
 
+@pytest.mark.parametrize("common", [[0], [0, 2, 4]])
+def test_rare_junk_is_rejected_at_every_table_size(common):
+    rare = [chances_of_good(documents, [(0.076, common), (0.001, [4])])[2]
+            for documents in (1_000, 10_000, 100_000, 10_000_000)]
+    assert max(rare) < 0.5 and max(rare) - min(rare) < 0.01
+
+
 def test_quality_counts(spark):
     line = "a b c d e f g h"
     row = quality_rules.quality_verdicts(documents(spark, [f"{line}\n{line}\n \n é# x"])).first()

@@ -179,8 +179,6 @@ def _picked(ratios: np.ndarray, patterns: np.ndarray) -> np.ndarray:
 RIGHT = 0.8
 FALSE_ALARMS = 0.01
 FINE = np.array([0.0, 0.14, 0.86])
-# How many documents the belief about a rule is worth.
-PSEUDO = 10
 
 
 def fit_votes(patterns: np.ndarray, weights: np.ndarray, steps: int = 100) -> VoteModel:
@@ -190,6 +188,9 @@ def fit_votes(patterns: np.ndarray, weights: np.ndarray, steps: int = 100) -> Vo
     look. Every rule is then judged by itself, on the documents it votes bad on:
     some are bad, in a way of their own, and the others look good to the other
     rules. So kinds of junk that break different rules do not disturb each other.
+
+    The belief about a rule counts as much as all documents it votes bad on, so
+    neither the rule's rarity nor the size of the table decides about its votes.
     """
     votes = (patterns[:, :, None] == np.array([-1, 0, 1])).astype(float)
     fine = weights * (patterns >= 0).all(axis=1)
@@ -199,7 +200,7 @@ def fit_votes(patterns: np.ndarray, weights: np.ndarray, steps: int = 100) -> Vo
     for rule in range(patterns.shape[1]):
         hit = patterns[:, rule] == -1
         total = weights[hit].sum()
-        belief = PSEUDO
+        belief = max(1.0, total)
         bad = weights[hit]
         for _ in range(steps):
             right = (bad.sum() + belief * RIGHT) / (total + belief)
