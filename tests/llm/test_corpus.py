@@ -77,6 +77,11 @@ def test_source_targets_respect_caps_and_shares(spark):
     assert sum(target.values()) == pytest.approx(1.5 * 2510)
     assert target["a"] == 20 and target[None] == 1000
     assert target["b"] / target["c"] == pytest.approx(2 / 1) or target["b"] == 2000
+    # The first and the last source reach their caps at the same level.
+    for last in ("d", None):
+        tied = spark.createDataFrame([("a", 1000), ("b", 1), ("c", 1), (last, 1000)], frame.schema)
+        target = {r.source: r.target for r in mixing.source_targets(tied).collect()}
+        assert target == pytest.approx({"a": 1499.5, "b": 2, "c": 2, last: 1499.5})
 
 
 def test_mix_comes_near_its_targets(spark):

@@ -59,8 +59,8 @@ def source_targets(sizes: DataFrame, weights: Sequence[int] = (5, 2, 1), total_s
               .withColumn("left", F.col("total") - F.coalesce(F.sum("cap").over(before), F.lit(0.0)))
               .withColumn("share", F.col("left") / F.sum("weight").over(onward))
               .withColumn("full", F.col("share") * F.col("weight") >= F.col("cap")))
-    # The first source that is not full sets the level of all that follow.
-    open_share = F.min(F.when(~F.col("full"), F.struct(F.col("cap") / F.col("weight"), "share"))
+    # The first source that is not full, in the window's order, sets the level of all that follow.
+    open_share = F.min(F.when(~F.col("full"), F.struct(F.col("cap") / F.col("weight"), "source", "share"))
                        ).over(everywhere)["share"]
     return ranked.select("source", "source_size", F.when(F.col("full"), F.col("cap")).otherwise(
         F.col("weight") * open_share).alias("target"))
