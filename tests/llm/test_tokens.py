@@ -9,14 +9,13 @@ from tokenizers import Tokenizer
 from voteleague.llm.tokens import encoder, tokenizer_json
 
 PARTS = ["a", "Word", " ", " ", "\n", "\t", "'s", ",", ".", "é", "́", "\xa0", "\x1c", "12",
-         "<|endoftext|>", "ß", "　", "日"]
+         "<|endoftext|>", "<|startoftext|>", "ß", "　", "日"]
 
 
 @pytest.mark.parametrize("name, keeps_white", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
 def test_ids_equal_whole_text(name, keeps_white):
     definition = tokenizer_json(name)
     encode, whole = encoder(definition, keeps_white), Tokenizer.from_str(definition)
-    whole.encode_special_tokens = True
     draw = random.Random(5)
     for _ in range(5000):
         text = "".join(draw.choices(PARTS, k=draw.randint(0, 30)))

@@ -60,15 +60,17 @@ class _Remembered(dict):
 def encoder(definition: str, keeps_white: bool) -> Callable[[str | None], bytes]:
     """A function from a text (null: empty) to its ids as little-endian 32-bit bytes.
 
-    ``definition`` is the JSON text of a tokenizer. Strings that look like
-    special tokens are ordinary text. ``keeps_white`` says whether white space
-    makes tokens of its own.
+    ``definition`` is the JSON text of a tokenizer. Special tokens written out in
+    a text get their own ids, as the tokenizer does by default, and the text
+    between them is cut by itself. ``keeps_white`` says whether white space makes
+    tokens of its own.
 
     Texts are cut at blanks, which is quick, and only strings between blanks
     that are new are cut further into chunks.
     """
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
+    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    at_special = re.compile(f"({'|'.join(map(re.escape, sorted(special, key=len, reverse=True)))})")
     chunks = (KEEPING if keeps_white else DROPPING).findall
     blank = " " if keeps_white else ""
 
@@ -89,12 +91,19 @@ def encoder(definition: str, keeps_white: bool) -> Callable[[str | None], bytes]
 
     after_blank = _Remembered(lambda string: by_chunks(blank + string))
 
-    def encode(text: str | None) -> bytes:
-        if not text:
-            return b""
+    def between(text: str) -> bytes:
         if keeps_white and INNER_BLANK.search(text):
             return by_chunks(text)
         first, *others = text.split(" ")
         return by_chunks(first) + b"".join([after_blank[s] for s in others])
 
+    def encode(text: str | None) -> bytes:
+        if not text:
+            return b""
+        if any(s in text for s in special):
+            # Every second part is a special token.
+            return b"".join([chunk_ids[part] if i % 2 else between(part)
+                             for i, part in enumerate(at_special.split(text))])
+        return between(text)
+
     return encode
