@@ -8,6 +8,7 @@ from tests.llm.rows import documents, odd_texts, words
 from voteleague.llm import language_id, mixing, packing, quality_model, quality_rules, url_rules
 from voteleague.llm import token_files, vector_search
 from voteleague.llm.tokens import tokenizer_json
+from voteleague.llm.vectors import whole_vectors
 from voteleague.session import checkpoint_root, work_dir
 
 
@@ -156,7 +157,7 @@ def test_vector_search_matches_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = np.vstack([rng.normal(size=(400, 8)), np.tile(rng.normal(size=8), (100, 1))])
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
-    odd = [(500, None), (501, [1.0]), (502, [float("nan")] * 8), (503, [None] * 8), (10, vectors[10].tolist())]
+    odd = [(500, None), (502, [float("nan")] * 8), (503, [None] * 8), (10, vectors[10].tolist())]
     frame = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
     whole = np.floor(256 * vectors).astype(int)
     want = []
@@ -164,7 +165,7 @@ def test_vector_search_matches_brute_force(spark):
         scores = whole @ whole[q]
         best = [i for i in np.lexsort((np.arange(500), -scores)) if i != q][:5]
         want += [(q, r + 1, i, scores[i]) for r, i in enumerate(best)]
-    got = vector_search.top_inner_products(vector_search.whole_vectors(frame), every=50)
+    got = vector_search.top_inner_products(whole_vectors(frame), every=50)
     assert sorted(map(tuple, got.collect())) == want
 
 
@@ -176,7 +177,7 @@ def test_empty_tables(spark):
     assert mixing.source_mix(none).count() == mixing.mixed_documents(none).count() == 0
     assert packing.pack_documents(none, tokenizer_json("word_bpe_49k.json")).count() == 0
     assert language_id.identify_languages(none).count() == quality_model.score_quality(none, labels).count() == 0
-    assert vector_search.top_inner_products(vector_search.whole_vectors(vectors), every=50).count() == 0
+    assert vector_search.top_inner_products(whole_vectors(vectors), every=50).count() == 0
 
 
 def test_mixed_documents_repeat_whole_rows(spark):

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voteleague.llm import (language_id, mixing, near_duplicates, packing, quality_model,
-                            quality_rules, repeated_passages, token_files, url_rules, vector_search)
+from voteleague.llm import (benchmark_overlap, hard_negatives, language_id, mixing, near_duplicates, packing,
+                            quality_model, quality_rules, repeated_passages, token_files, url_rules, vector_search,
+                            whitening)
 from voteleague.llm.tokens import tokenizer_json
+from voteleague.llm.vectors import whole_vectors
 from voteleague.session import checkpoint_root, work_dir
 
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
@@ -75,5 +77,29 @@ def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five highest inner products for every fiftieth embedding."""
-    vectors = vector_search.whole_vectors(_table(spark, folder, "embeddings"), scale=256)
+    vectors = whole_vectors(_table(spark, folder, "embeddings"), scale=256)
     return vector_search.top_inner_products(vectors, every=50, k=5)
+
+
+def document_benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document lies in passages of ten words that benchmark items hold too."""
+    found = benchmark_overlap.benchmark_overlap(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    items = F.coalesce("items", F.array().cast("array<string>"))
+    return found.select("doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"),
+                        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's four leading components, uncorrelated and of variance one."""
+    return whitening.whiten(whole_vectors(_table(spark, folder, "embeddings"), scale=256), components=4)
+
+
+def embedding_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding, where every seventh label is moved on by one.
+
+    The moved labels mix the classes, so that labels and directions differ.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = _table(spark, folder, "embeddings").withColumn("label", label)
+    return hard_negatives.hard_negatives(whole_vectors(rows, scale=256, keep=["label"]))

@@ -91,17 +91,18 @@ def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES
         first = end
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def split_words(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = SPACE
+                ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of all words, and for each text the index of its first word.
 
-    A word is a longest run of bytes other than ASCII white space; it never
-    crosses from one text into the next. The last array has one entry more
-    than there are texts.
+    A word is a longest run of bytes other than ``breaks``, by default ASCII white
+    space; it never crosses from one text into the next. The last array has one
+    entry more than there are texts.
     """
     if not len(data):
         none = np.zeros(0, dtype=np.int64)
         return none, none, np.zeros(len(offsets), dtype=np.int64)
-    solid = ~SPACE[data]
+    solid = ~breaks[data]
     cut = np.zeros(len(data) + 1, dtype=bool)
     cut[offsets] = True
     before = np.concatenate([[False], solid[:-1]]) & ~cut[:-1]

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voteleague.llm.frames import shuffle_tasks, stored
+from voteleague.llm.vectors import inner_products
 
 PIVOTS = 32
 SHELF = 4096
@@ -27,20 +28,6 @@ INDEX_TYPE = "cells binary, far binary, ids binary, vectors binary"
 QUERY_TYPE = "ids binary, vectors binary, least binary"
 
 
-def whole_vectors(rows: DataFrame, vector: str = "embedding", scale: int = 256) -> DataFrame:
-    """(vec_id, v): every component x as floor(scale * x).
-
-    Vectors that are null, empty, or hold a null or non-finite component are
-    left out, and so are those not as long as most are.
-    """
-    good = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    found = (rows.where(F.col("vec_id").isNotNull() & (F.size(vector) > 0) & good)
-             .select(F.col("vec_id").cast("long"),
-                     F.transform(vector, lambda x: F.floor(x.cast("double") * scale)).alias("v")))
-    usual = found.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return found.where(F.size("v") == (usual.n if usual else 0))
-
-
 class Best:
     """The k best (score, id) of one query; of equal scores the smaller id is better."""
 
