@@ -182,7 +182,8 @@ def test_empty_tables(spark):
 
 def test_mixed_documents_repeat_whole_rows(spark):
     rng = np.random.default_rng(4)
-    docs = documents(spark, [words(rng, 30) for _ in range(40)])
+    docs = documents(spark, [words(rng, 30) for _ in range(40)]).selectExpr(
+        "*", "1 as _source", "2 as whole", "3 as last", "4 as size", "5 as wait", "6 as weight", "7 as col")
     mixed = mixing.mixed_documents(docs)
     assert mixed.schema == docs.schema
     assert abs(sum(len(r.text.split()) for r in mixed.collect()) - 1.5 * 40 * 30) <= 30

@@ -89,38 +89,35 @@ def mix_sources(docs: DataFrame, size: str = "size", weight: str = "weight",
     as the smallest positive one. Repeated rows draw alike, so equal keys are
     ordered by size. An empty table gives an empty result.
     """
-    amount = F.coalesce(F.col(size), F.lit(0)).cast("long")
-    waiting = waiting_time(F.col(key), F.col(weight), seed)
+    # The row's own columns stay in one struct, so that their names can't clash with those below.
+    row = {name: F.col("row")[name] for name in (size, weight, source, key)}
+    waiting = waiting_time(row[key], row[weight], seed)
     # 1 - exp(-key) grows with the key and spreads keys evenly over the ranges.
-    rows = docs.select("*", amount.alias("_n"), waiting.alias("_wait"),
-                       F.floor((1 - F.exp(-waiting)) * RANGES).cast("int").alias("_range"))
-    ranges = rows.groupBy(F.col(source).alias("_source"), "_range").agg(F.sum("_n").alias("_sum"))
-    sizes = (ranges.groupBy(F.col("_source").alias("source"))
-             .agg(F.sum("_sum").alias("source_size")))
-    goals = source_targets(sizes, weights, total_share, most_epochs)
-    so_far = Window.partitionBy("_source").orderBy("_range").rowsBetween(
-        Window.unboundedPreceding, -1)
-    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))
-                   ).otherwise(0)
-    starts = (ranges.withColumn("_before", F.coalesce(F.sum("_sum").over(so_far), F.lit(0)))
-              .join(goals, F.col("_source").eqNullSafe(F.col("source"))).drop("source")
-              .withColumn("_whole", whole.cast("long"))
-              .withColumn("_rest", F.col("target") - F.col("_whole") * F.col("source_size"))
-              .withColumnRenamed("_range", "_of"))
-    placed = rows.join(starts, F.col(source).eqNullSafe(F.col("_source"))
-                       & (F.col("_range") == F.col("_of")))
+    rows = (docs.select(F.struct("*").alias("row"))
+            .select("row", row[source].alias("source"), row[key].alias("key"), waiting.alias("wait"),
+                    F.coalesce(row[size], F.lit(0)).cast("long").alias("n"),
+                    F.floor((1 - F.exp(-waiting)) * RANGES).cast("int").alias("range")))
+    ranges = rows.groupBy("source", "range").agg(F.sum("n").alias("range_size"))
+    sizes = ranges.groupBy("source").agg(F.sum("range_size").alias("source_size"))
+    goals = source_targets(sizes, weights, total_share, most_epochs).withColumnRenamed("source", "from")
+    so_far = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    starts = (ranges.withColumn("before", F.coalesce(F.sum("range_size").over(so_far), F.lit(0)))
+              .join(goals, F.col("source").eqNullSafe(F.col("from")))
+              .select("from", F.col("range").alias("of"), "range_size", "before", "source_size", "target",
+                      whole.cast("long").alias("whole"))
+              .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size")))
+    placed = rows.join(starts, F.col("source").eqNullSafe(F.col("from")) & (F.col("range") == F.col("of")))
     # Ranges wholly inside or outside the sample need no order among their rows.
-    boundary = (F.col("_before") < F.col("_rest")) & (F.col("_before") + F.col("_sum") > F.col("_rest"))
-    order = (Window.partitionBy("_source", "_range", F.when(boundary, 0).otherwise(
-        F.pmod(F.xxhash64(key), F.lit(64)) + 1)).orderBy("_wait", "_n", key))
-    before = F.col("_before") + F.coalesce(
-        F.sum("_n").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    middle = F.when(boundary, before + F.col("_n") / 2).otherwise(F.col("_before"))
-    epochs = F.when(F.col("_n") == 0, 0).otherwise(
-        F.col("_whole") + (middle < F.col("_rest")).cast("long"))
+    boundary = (F.col("before") < F.col("rest")) & (F.col("before") + F.col("range_size") > F.col("rest"))
+    order = (Window.partitionBy("source", "range", F.when(boundary, 0).otherwise(
+        F.pmod(F.xxhash64("key"), F.lit(64)) + 1)).orderBy("wait", "n", "key"))
+    before = F.col("before") + F.coalesce(
+        F.sum("n").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    middle = F.when(boundary, before + F.col("n") / 2).otherwise(F.col("before"))
+    epochs = F.when(F.col("n") == 0, 0).otherwise(F.col("whole") + (middle < F.col("rest")).cast("long"))
     return (placed.withColumn("epochs", epochs.cast("long"))
-            .withColumn("taken", F.col("epochs") * F.col("_n"))
-            .drop("_n", "_wait", "_range", "_source", "_sum", "_before", "_whole", "_rest", "_of"))
+            .select("row.*", "source_size", "target", "epochs", (F.col("epochs") * F.col("n")).alias("taken")))
 
 
 def source_mix(docs: DataFrame, **options) -> DataFrame:
@@ -134,9 +131,13 @@ def source_mix(docs: DataFrame, **options) -> DataFrame:
 def mixed_documents(docs: DataFrame, seed: int = 0, **options) -> DataFrame:
     """The rows of ``docs`` that the mix uses, repeated as often as it uses them.
 
-    All columns stay as they are. A row's draw depends on its id and text, so
-    the mix comes down to one longest waiting time per source, and the texts
-    are neither copied nor shuffled.
+    All columns stay as they are, whatever their names. A row's draw depends on
+    its id and text, so the mix comes down to one longest waiting time per
+    source, and the texts are neither copied nor shuffled.
+
+    Rows with a null or empty text are never used. Repeated rows draw alike: all
+    of them are used equally often. Null sources form a source of their own. An
+    empty table gives an empty result.
     """
     size = word_count(F.col("text"))
     key, weight = F.xxhash64("doc_id", "text"), prose_weight(F.col("text"), size)
@@ -146,10 +147,10 @@ def mixed_documents(docs: DataFrame, seed: int = 0, **options) -> DataFrame:
     whole = F.floor(F.col("target") / F.col("source_size"))
     last = F.when(F.col("epochs") > whole, waiting_time(F.col("key"), F.col("weight"), seed))
     # Stored, so that Spark knows how small it is when it plans the join.
-    limits = stored(mixed.where("source_size > 0").groupBy(F.col("source").alias("_source")).agg(
-        F.max(whole).cast("int").alias("_whole"), F.max(last).alias("_last")), "mix-limits")
-    drawn = (waiting_time(key, weight, seed) <= F.col("_last") * (1 + 1e-12)).cast("int")
-    epochs = F.when(size > 0, F.col("_whole") + F.coalesce(drawn, F.lit(0))).otherwise(0)
-    return (docs.join(limits, F.col("source").eqNullSafe(F.col("_source")))
-            .select(*docs.columns, F.explode(F.array_repeat(F.lit(0), epochs)).alias("_turn"))
-            .select(*docs.columns))
+    limits = stored(mixed.where("source_size > 0").groupBy("source").agg(
+        F.max(whole).cast("int").alias("whole"), F.max(last).alias("last")), "mix-limits")
+    drawn = docs.select(F.struct("*").alias("row"), size.alias("size"), waiting_time(key, weight, seed).alias("wait"))
+    again = (F.col("wait") <= F.col("last") * (1 + 1e-12)).cast("int")
+    epochs = F.when(F.col("size") > 0, F.col("whole") + F.coalesce(again, F.lit(0))).otherwise(0)
+    return (drawn.join(limits, F.col("row")["source"].eqNullSafe(F.col("source")))
+            .select("row", F.explode(F.array_repeat(F.lit(0), epochs))).select("row.*"))
