@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from voteleague.operators.fit import fitted_with_error, line_fit
-from voteleague.operators.grid import zero_filled
+from voteleague.operators.grid import axis_pairs, heavy_keys, zero_filled
 from voteleague.operators.ranking import best_row, number_rows, number_rows_spread
 
 
@@ -87,3 +87,13 @@ def test_perfect_fit_and_two_points(spark):
     rows = {(r["g"], r["x"]): r for r in fitted_with_error(df.join(fit, ["g"]), "x").collect()}
     assert rows[(1, 2.0)]["fitted"] == pytest.approx(5.0) and rows[(1, 2.0)]["fit_se"] == 0.0
     assert rows[(2, 2.0)]["fitted"] == pytest.approx(4.0) and rows[(2, 2.0)]["fit_se"] is None
+
+
+def test_only_heavy_keys_are_cut_into_pieces(spark):
+    rows = spark.createDataFrame([(1, i) for i in range(300)] + [(2, 1), (2, 2), (3, 0)], "k int, a int")
+    cols = spark.createDataFrame([(1, i) for i in range(40)] + [(2, 5), (4, 0)], "k int, b int")
+    assert [tuple(r) for r in heavy_keys(rows, cols, ["k"], cells=500).collect()] == [(1, 24)]
+    assert heavy_keys(rows, cols, ["k"]).isEmpty()
+    want = sorted(tuple(r) for r in rows.join(cols, "k").collect())
+    for cells in (1, 500, 1 << 20):
+        assert sorted(tuple(r) for r in axis_pairs(rows, cols, ["k"], cells).collect()) == want

@@ -7,30 +7,42 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Copies of the column axis; each row-axis member meets one copy, chosen by
-# hash, so one season's grid is built by this many tasks instead of one.
-GRID_SPREAD = 16
+# A key with more cells than this is cut into pieces of about so many.
+CELLS_PER_PIECE = 1 << 20
+
+
+def heavy_keys(rows: DataFrame, cols: DataFrame, on: Sequence[str],
+               cells: int = CELLS_PER_PIECE) -> DataFrame:
+    """The keys whose grid has more than ``cells`` cells, with their number of ``_pieces``."""
+    sizes = (rows.groupBy(*on).agg(F.count(F.lit(1)).cast("double").alias("_rows"))
+             .join(cols.groupBy(*on).agg(F.count(F.lit(1)).alias("_cols")), list(on)))
+    pieces = F.least(F.ceil(F.col("_rows") * F.col("_cols") / cells), F.col("_rows"))
+    return sizes.select(*on, pieces.cast("int").alias("_pieces")).where("_pieces > 1")
 
 
 def axis_pairs(rows: DataFrame, cols: DataFrame, on: Sequence[str] = ("season",),
-               spread: int = GRID_SPREAD) -> DataFrame:
+               cells: int = CELLS_PER_PIECE) -> DataFrame:
     """Every row-axis member with every column-axis member sharing the ``on`` keys.
 
     The pairs are the grid's cells, so this is an equi-join on ``on`` whose
-    output is the grid itself. The column axis is copied ``spread`` times and
-    the row axis split by hash, so a season with a huge axis is spread over
-    many tasks.
+    output is the grid itself. Both axes are counted per key first. A heavy
+    key's row axis is cut into pieces by hash, and its column axis copied once
+    per piece, so the number of tasks for a key follows its size; all other
+    keys are joined as they are.
     """
     row_cols = [c for c in rows.columns if c not in on]
-    salted_rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*row_cols), F.lit(spread)))
-    salted_cols = cols.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
-    return salted_rows.join(salted_cols, [*on, "_salt"]).drop("_salt")
+    heavy = heavy_keys(rows, cols, on, cells)
+    piece = F.coalesce(F.pmod(F.xxhash64(*row_cols), F.col("_pieces")), F.lit(0))
+    pieces = F.sequence(F.lit(0), F.coalesce(F.col("_pieces"), F.lit(1)) - 1)
+    cut_rows = rows.join(heavy, list(on), "left").withColumn("_piece", piece.cast("int")).drop("_pieces")
+    copied = cols.join(heavy, list(on), "left").withColumn("_piece", F.explode(pieces)).drop("_pieces")
+    return cut_rows.join(copied, [*on, "_piece"]).drop("_piece")
 
 
 def zero_filled(cells: DataFrame, rows: DataFrame, cols: DataFrame, value: str,
-                on: Sequence[str] = ("season",), spread: int = GRID_SPREAD) -> DataFrame:
+                on: Sequence[str] = ("season",)) -> DataFrame:
     """The full grid of ``rows`` x ``cols`` with ``value`` from ``cells`` or 0."""
-    grid = axis_pairs(rows, cols, on, spread)
+    grid = axis_pairs(rows, cols, on)
     keys = list(dict.fromkeys([*on, *rows.columns, *cols.columns]))
     out = grid.join(cells, keys, "left")
     return out.withColumn(value, F.coalesce(F.col(value), F.lit(0).cast("bigint")))

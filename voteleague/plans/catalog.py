@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from voteleague.plans import (
     enrichment,
     genres,
+    leagues,
     outcomes,
     overview,
     positions,
@@ -114,4 +115,6 @@ REPORTS: dict[str, Report] = {r.name: r for r in [
     Report("comment_collocations", text.comment_collocations),
     Report("genre_similarity", similarity.genre_similarity, similarity.GENRE_SIMILARITY_SQL),
     Report("taste_similarity", similarity.taste_similarity, similarity.TASTE_SIMILARITY_SQL),
+    Report("also_liked_tracks", similarity.also_liked_tracks, similarity.ALSO_LIKED_TRACKS_SQL, per_season=False),
+    Report("season_leagues", leagues.season_leagues, leagues.SEASON_LEAGUES_SQL, per_season=False),
 ]}

@@ -1,9 +1,9 @@
-"""Similarity between competitors: shared genres and shared taste.
+"""Similarity between competitors and between tracks: shared genres, taste and voters.
 
-Both are sparse products: members meet only through a shared genre or a
-shared voted track, so pairs are formed per shared key, then summed per
-pair. A key shared by very many members is spread over several tasks by
-hashing one side and copying the other (see :func:`axis_pairs`).
+All are sparse products: members meet only through a shared genre, a shared
+voted track or a shared voter, so pairs are formed per shared key, then
+summed per pair. A key shared by very many members is spread over several
+tasks by its measured size (see :func:`axis_pairs`).
 """
 
 from __future__ import annotations
@@ -94,6 +94,32 @@ def taste_similarity(lg: League) -> DataFrame:
                       (F.col("dot") / (F.col("na") * F.col("nb"))).alias("cosine"))
 
 
+def also_liked_tracks(lg: League, k: int = 10) -> DataFrame:
+    """For each track, the ``k`` others most often liked by the same voters, over all seasons.
+
+    A voter likes a track in a season where the sum of their points on it, in
+    all rounds, is above 0. ``together`` counts the (season, voter) pairs that
+    like both tracks and ``likes`` those that like ``track_uri``. Ties go to
+    the smaller track.
+
+    Each pair of tracks is counted once, and then read from either side. What
+    a voter with very many likes adds is spread over tasks, and each task sends
+    on at most ``k`` partners of a very popular track.
+    """
+    # The likes feed both sides of the pairs and their sizes: written once.
+    checkpoint_root(lg.votes.sparkSession)
+    likes = (lg.votes.groupBy("season", "voter_id", "track_uri").agg(F.sum("points").alias("points"))
+             .where("points > 0").drop("points").checkpoint())
+    pairs = (axis_pairs(likes.withColumnRenamed("track_uri", "a"),
+                        likes.withColumnRenamed("track_uri", "b"), on=("season", "voter_id"))
+             .where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("together")).checkpoint())
+    sided = (pairs.select(F.col("a").alias("track_uri"), F.col("b").alias("also_liked"), "together")
+             .unionByName(pairs.select(F.col("b").alias("track_uri"), F.col("a").alias("also_liked"), "together")))
+    best = top_rows(sided, ["track_uri"], [F.desc("together"), F.asc("also_liked")], k)
+    totals = likes.groupBy("track_uri").agg(F.count(F.lit(1)).alias("likes"))
+    return best.join(totals, "track_uri").select("track_uri", "rank", "also_liked", "together", "likes")
+
+
 # DuckDB statements stating what each report returns.
 
 GENRE_SIMILARITY_SQL = f"""
@@ -132,3 +158,16 @@ SELECT p.season, p.a, p.b, p.common, p.dot / (na.n * nb.n) AS cosine
 FROM pairs p JOIN norms na ON na.season = p.season AND na.voter_id = p.a
 JOIN norms nb ON nb.season = p.season AND nb.voter_id = p.b
 """
+
+ALSO_LIKED_TRACKS_SQL = """
+WITH likes AS (
+  SELECT season, voter_id, track_uri FROM votes GROUP BY ALL HAVING sum(points) > 0),
+pairs AS (
+  SELECT x.track_uri, y.track_uri AS also_liked, count(*) AS together
+  FROM likes x JOIN likes y ON y.season = x.season AND y.voter_id = x.voter_id AND y.track_uri <> x.track_uri
+  GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY track_uri ORDER BY together DESC, also_liked) AS rank FROM pairs)
+SELECT track_uri, rank, also_liked, together, (SELECT count(*) FROM likes l WHERE l.track_uri = r.track_uri) AS likes
+FROM ranked r WHERE rank <= 10
+"""
