@@ -8,21 +8,13 @@ shared checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voteleague.plans import (
-    enrichment,
-    genres,
-    outcomes,
-    overview,
-    positions,
-    rankings,
-    roster,
-    similarity,
-    text,
-    voting,
-)
+from voteleague.plans import enrichment, voting
+from voteleague.plans.catalog import REPORTS
 from voteleague.plans.refresh import refresh_reports
 from voteleague.session import work_dir
 from voteleague.sources import quality
@@ -47,244 +39,77 @@ def _league(spark: SparkSession, root: str) -> League:
     return League.read(spark, root)
 
 
-def leaderboard(spark: SparkSession, root: str) -> DataFrame:
-    return rankings.leaderboard(_league(spark, root))
-
-
-def leaderboard_by_round(spark: SparkSession, root: str) -> DataFrame:
-    return rankings.leaderboard_by_round(_league(spark, root))
-
-
-def song_popularity(spark: SparkSession, root: str) -> DataFrame:
-    return rankings.song_popularity(_league(spark, root))
-
-
-def song_unpopularity(spark: SparkSession, root: str) -> DataFrame:
-    return rankings.song_unpopularity(_league(spark, root))
-
-
-def artist_popularity(spark: SparkSession, root: str) -> DataFrame:
-    return rankings.artist_popularity(_league(spark, root))
-
-
-def artist_unpopularity(spark: SparkSession, root: str) -> DataFrame:
-    return rankings.artist_unpopularity(_league(spark, root))
-
-
-def unvoted_songs(spark: SparkSession, root: str) -> DataFrame:
-    return rankings.unvoted_songs(_league(spark, root))
-
-
-def competitor_names(spark: SparkSession, root: str) -> DataFrame:
-    return rankings.competitor_names(_league(spark, root))
-
-
-def round_scores(spark: SparkSession, root: str) -> DataFrame:
-    return outcomes.round_scores(_league(spark, root))
-
-
-def round_winners(spark: SparkSession, root: str) -> DataFrame:
-    return outcomes.round_winners(_league(spark, root))
-
-
-def round_losers(spark: SparkSession, root: str) -> DataFrame:
-    return outcomes.round_losers(_league(spark, root))
-
-
-def round_standings(spark: SparkSession, root: str) -> DataFrame:
-    return outcomes.round_standings(_league(spark, root))
-
-
-def winner_upvotes(spark: SparkSession, root: str) -> DataFrame:
-    return outcomes.winner_upvotes(_league(spark, root))
-
-
-def winner_downvotes(spark: SparkSession, root: str) -> DataFrame:
-    return outcomes.winner_downvotes(_league(spark, root))
-
-
-def loser_upvotes(spark: SparkSession, root: str) -> DataFrame:
-    return outcomes.loser_upvotes(_league(spark, root))
-
-
-def comment_only_votes(spark: SparkSession, root: str) -> DataFrame:
-    return outcomes.comment_only_votes(_league(spark, root))
-
-
-def cumulative_standings(spark: SparkSession, root: str) -> DataFrame:
-    return outcomes.cumulative_standings(_league(spark, root))
-
-
-def point_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    return voting.point_breakdown(_league(spark, root))
-
-
-def point_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return voting.point_matrix(_league(spark, root))
-
-
-def point_matrix_scaled(spark: SparkSession, root: str) -> DataFrame:
-    return voting.point_matrix_scaled(_league(spark, root))
-
-
-def voter_submitter_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return voting.voter_submitter_matrix(_league(spark, root))
-
-
-def votes_given(spark: SparkSession, root: str) -> DataFrame:
-    return voting.votes_given(_league(spark, root))
-
-
-def vote_reciprocity(spark: SparkSession, root: str) -> DataFrame:
-    return voting.vote_reciprocity(_league(spark, root))
-
-
-def voter_round_budgets(spark: SparkSession, root: str) -> DataFrame:
-    return voting.voter_round_budgets(_league(spark, root))
-
-
-def voter_participation(spark: SparkSession, root: str) -> DataFrame:
-    return voting.voter_participation(_league(spark, root))
-
-
-def self_votes(spark: SparkSession, root: str) -> DataFrame:
-    return voting.self_votes(_league(spark, root))
-
-
-def position_votes(spark: SparkSession, root: str) -> DataFrame:
-    return positions.position_votes(_league(spark, root))
-
-
-def position_trend(spark: SparkSession, root: str) -> DataFrame:
-    return positions.position_trend(_league(spark, root))
-
-
-def position_trend_band(spark: SparkSession, root: str) -> DataFrame:
-    return positions.position_trend_band(_league(spark, root))
-
-
-def cross_season_position_votes(spark: SparkSession, root: str) -> DataFrame:
-    return positions.cross_season_position_votes(_league(spark, root))
-
-
-def cross_season_trend(spark: SparkSession, root: str) -> DataFrame:
-    return positions.cross_season_trend(_league(spark, root))
-
-
-def submitted_genres(spark: SparkSession, root: str) -> DataFrame:
-    return genres.submitted_genres(_league(spark, root))
-
-
-def voted_genres(spark: SparkSession, root: str) -> DataFrame:
-    return genres.voted_genres(_league(spark, root))
-
-
-def genre_popularity(spark: SparkSession, root: str) -> DataFrame:
-    return genres.genre_popularity(_league(spark, root))
-
-
-def genre_unpopularity(spark: SparkSession, root: str) -> DataFrame:
-    return genres.genre_unpopularity(_league(spark, root))
-
-
-def submitter_genre_sets(spark: SparkSession, root: str) -> DataFrame:
-    return genres.submitter_genre_sets(_league(spark, root))
-
-
-def genre_affinity(spark: SparkSession, root: str) -> DataFrame:
-    return genres.genre_affinity(_league(spark, root))
-
-
-def enrich_votes_with_tags(spark: SparkSession, root: str) -> DataFrame:
-    return enrichment.enrich_votes_with_tags(_league(spark, root))
-
-
-def enrichment_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return enrichment.enrichment_coverage(_league(spark, root))
-
-
-def league_overview(spark: SparkSession, root: str) -> DataFrame:
-    return overview.league_overview(_league(spark, root))
-
-
-def daily_vote_activity(spark: SparkSession, root: str) -> DataFrame:
-    return overview.daily_vote_activity(_league(spark, root))
-
-
-def theme_performance(spark: SparkSession, root: str) -> DataFrame:
-    return overview.theme_performance(_league(spark, root))
-
-
-def global_track_popularity(spark: SparkSession, root: str) -> DataFrame:
-    return overview.global_track_popularity(_league(spark, root))
-
-
-def round_turnout(spark: SparkSession, root: str) -> DataFrame:
-    return overview.round_turnout(_league(spark, root))
-
-
-def late_submissions(spark: SparkSession, root: str) -> DataFrame:
-    return overview.late_submissions(_league(spark, root))
-
-
-def resubmitted_tracks(spark: SparkSession, root: str) -> DataFrame:
-    return overview.resubmitted_tracks(_league(spark, root))
-
-
-def track_length_by_round(spark: SparkSession, root: str) -> DataFrame:
-    return overview.track_length_by_round(_league(spark, root))
-
-
-def approx_distinct_tracks(spark: SparkSession, root: str) -> DataFrame:
-    return overview.approx_distinct_tracks(_league(spark, root))
-
-
-def approx_points_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return overview.approx_points_quantiles(_league(spark, root))
-
-
-def vote_comment_words(spark: SparkSession, root: str) -> DataFrame:
-    return text.vote_comment_words(_league(spark, root))
-
-
-def submission_comment_words(spark: SparkSession, root: str) -> DataFrame:
-    return text.submission_comment_words(_league(spark, root))
-
-
-def comment_term_weights(spark: SparkSession, root: str) -> DataFrame:
-    return text.comment_term_weights(_league(spark, root))
-
-
-def submission_term_weights(spark: SparkSession, root: str) -> DataFrame:
-    return text.submission_term_weights(_league(spark, root))
-
-
-def comment_collocations(spark: SparkSession, root: str) -> DataFrame:
-    return text.comment_collocations(_league(spark, root))
-
-
-def genre_similarity(spark: SparkSession, root: str) -> DataFrame:
-    return similarity.genre_similarity(_league(spark, root))
-
-
-def taste_similarity(spark: SparkSession, root: str) -> DataFrame:
-    return similarity.taste_similarity(_league(spark, root))
-
-
-def competitor_season_summary(spark: SparkSession, root: str) -> DataFrame:
-    return roster.competitor_season_summary(_league(spark, root))
-
-
-def cross_season_competitor_history(spark: SparkSession, root: str) -> DataFrame:
-    return roster.cross_season_competitor_history(_league(spark, root))
-
-
-def competitor_name_variants(spark: SparkSession, root: str) -> DataFrame:
-    return roster.competitor_name_variants(_league(spark, root).competitors)
-
-
-def namesake_names(spark: SparkSession, root: str) -> DataFrame:
-    return roster.namesake_names(_league(spark, root).competitors)
+def _report(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    """The job that builds one report over the tables under a folder."""
+    def run(spark: SparkSession, root: str) -> DataFrame:
+        return REPORTS[name].build(_league(spark, root))
+
+    run.__name__ = run.__qualname__ = name
+    return run
+
+
+leaderboard = _report("leaderboard")
+leaderboard_by_round = _report("leaderboard_by_round")
+song_popularity = _report("song_popularity")
+song_unpopularity = _report("song_unpopularity")
+artist_popularity = _report("artist_popularity")
+artist_unpopularity = _report("artist_unpopularity")
+unvoted_songs = _report("unvoted_songs")
+competitor_names = _report("competitor_names")
+round_scores = _report("round_scores")
+round_winners = _report("round_winners")
+round_losers = _report("round_losers")
+round_standings = _report("round_standings")
+winner_upvotes = _report("winner_upvotes")
+winner_downvotes = _report("winner_downvotes")
+loser_upvotes = _report("loser_upvotes")
+comment_only_votes = _report("comment_only_votes")
+cumulative_standings = _report("cumulative_standings")
+point_breakdown = _report("point_breakdown")
+point_matrix = _report("point_matrix")
+point_matrix_scaled = _report("point_matrix_scaled")
+voter_submitter_matrix = _report("voter_submitter_matrix")
+votes_given = _report("votes_given")
+vote_reciprocity = _report("vote_reciprocity")
+voter_round_budgets = _report("voter_round_budgets")
+voter_participation = _report("voter_participation")
+self_votes = _report("self_votes")
+position_votes = _report("position_votes")
+position_trend = _report("position_trend")
+position_trend_band = _report("position_trend_band")
+cross_season_position_votes = _report("cross_season_position_votes")
+cross_season_trend = _report("cross_season_trend")
+submitted_genres = _report("submitted_genres")
+voted_genres = _report("voted_genres")
+genre_popularity = _report("genre_popularity")
+genre_unpopularity = _report("genre_unpopularity")
+submitter_genre_sets = _report("submitter_genre_sets")
+genre_affinity = _report("genre_affinity")
+enrich_votes_with_tags = _report("enrich_votes_with_tags")
+enrichment_coverage = _report("enrichment_coverage")
+league_overview = _report("league_overview")
+daily_vote_activity = _report("daily_vote_activity")
+theme_performance = _report("theme_performance")
+global_track_popularity = _report("global_track_popularity")
+round_turnout = _report("round_turnout")
+late_submissions = _report("late_submissions")
+resubmitted_tracks = _report("resubmitted_tracks")
+track_length_by_round = _report("track_length_by_round")
+approx_distinct_tracks = _report("approx_distinct_tracks")
+approx_points_quantiles = _report("approx_points_quantiles")
+vote_comment_words = _report("vote_comment_words")
+submission_comment_words = _report("submission_comment_words")
+comment_term_weights = _report("comment_term_weights")
+submission_term_weights = _report("submission_term_weights")
+comment_collocations = _report("comment_collocations")
+genre_similarity = _report("genre_similarity")
+taste_similarity = _report("taste_similarity")
+competitor_season_summary = _report("competitor_season_summary")
+cross_season_competitor_history = _report("cross_season_competitor_history")
+competitor_name_variants = _report("competitor_name_variants")
+namesake_names = _report("namesake_names")
+also_liked_tracks = _report("also_liked_tracks")
+season_leagues = _report("season_leagues")
 
 
 # Jobs that store tables. Each run writes under a new folder of the

@@ -9,12 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voteleague.functions import song_label
 from voteleague.operators.fit import fitted_with_error, line_fit
-from voteleague.operators.grid import axis_pairs
 from voteleague.operators.ranking import number_rows, number_rows_spread
 from voteleague.operators.votes import BY_TRACK, vote_totals
 from voteleague.session import checkpoint_root
@@ -112,16 +111,22 @@ def position_trend_band(lg: League, resamples: int = BOOTSTRAP_RESAMPLES,
         F.when(F.col("sxx") > 0, F.col("slope")).otherwise(flat_slope).alias("bs"),
         F.when(F.col("sxx") > 0, F.col("intercept")).otherwise(flat_intercept).alias("bi"))
     positions = pv.join(eligible.select("season"), ["season"]).select("season", "position")
-    curves = axis_pairs(positions, boot).withColumn(
-        "y", F.col("bi") + F.col("bs") * F.col("position").cast("double"))
-    band = curves.groupBy("season", "position").agg(
-        F.percentile("y", F.array(F.lit(0.025), F.lit(0.975))).alias("_q"))
-    exact = fitted_with_error(positions.join(fit, ["season"]), "position")
-    out = exact.join(band, ["season", "position"])
-    return out.select(
+    # A season's lines lie in one array, so every position finds its percentiles in its own row.
+    lines = boot.groupBy("season").agg(F.collect_list(F.struct("bi", "bs")).alias("lines"))
+    x = F.col("position").cast("double")
+    exact = (fitted_with_error(positions.join(fit, ["season"]), "position").join(lines, ["season"])
+             .withColumn("ys", F.array_sort(F.transform("lines", lambda line: line["bi"] + line["bs"] * x))))
+    return exact.select(
         "season", "position", "fitted",
-        F.least(F.col("_q")[0], F.col("fitted")).alias("lower"),
-        F.greatest(F.col("_q")[1], F.col("fitted")).alias("upper"))
+        F.least(_percentile("ys", 0.025), F.col("fitted")).alias("lower"),
+        F.greatest(_percentile("ys", 0.975), F.col("fitted")).alias("upper"))
+
+
+def _percentile(ordered: str, share: float) -> Column:
+    """The percentile of a sorted array, interpolated between its two nearest values."""
+    place = F.lit(share) * (F.size(ordered) - 1)
+    below = F.get(ordered, F.floor(place).cast("int"))
+    return below + (place - F.floor(place)) * (F.get(ordered, F.ceil(place).cast("int")) - below)
 
 
 # DuckDB statements stating what each report returns.

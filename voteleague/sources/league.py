@@ -24,8 +24,11 @@ def read_table(spark: SparkSession, root: str, name: str,
 
     ``seasons`` is a collection of season numbers or a boolean Column over
     ``season``; either reaches the scan as a partition or row-group filter.
+    Submissions stored with their enrichment come with it.
     """
     schema = ALL_TABLES[name]
+    if name == "submissions" and _is_enriched(spark, root):
+        schema = ENRICHED_SUBMISSIONS
     df = spark.read.schema(schema).parquet(table_path(root, name))
     df = df.select(*schema.fieldNames())
     if seasons is not None and "season" in schema.fieldNames():
@@ -33,6 +36,11 @@ def read_table(spark: SparkSession, root: str, name: str,
     return df
 
 
+def _is_enriched(spark: SparkSession, root: str) -> bool:
+    stored = spark.read.parquet(table_path(root, "submissions")).columns
+    return set(ENRICHED_SUBMISSIONS.fieldNames()) <= set(stored)
+
+
 def season_filter(seasons: Iterable[int] | Column) -> Column:
     if isinstance(seasons, Column):
         return seasons
