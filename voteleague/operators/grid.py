@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A key with more cells than this is cut into pieces of about so many.
-CELLS_PER_PIECE = 1 << 20
+CELLS_PER_PIECE = 1 << 16
 
 
 def heavy_keys(rows: DataFrame, cols: DataFrame, on: Sequence[str],

@@ -115,7 +115,7 @@ def position_trend_band(lg: League, resamples: int = BOOTSTRAP_RESAMPLES,
     lines = boot.groupBy("season").agg(F.collect_list(F.struct("bi", "bs")).alias("lines"))
     x = F.col("position").cast("double")
     exact = (fitted_with_error(positions.join(fit, ["season"]), "position").join(lines, ["season"])
-             .withColumn("ys", F.array_sort(F.transform("lines", lambda line: line["bi"] + line["bs"] * x))))
+             .withColumn("ys", F.sort_array(F.transform("lines", lambda line: line["bi"] + line["bs"] * x))))
     return exact.select(
         "season", "position", "fitted",
         F.least(_percentile("ys", 0.025), F.col("fitted")).alias("lower"),
