@@ -1,6 +1,7 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -31,28 +32,51 @@ def test_quality_rules_reject_junk_and_keep_prose(spark):
 
 
 def chances_of_good(documents, kinds):
-    """Of a clean document, then of one of each kind of junk (share of documents, rules broken)."""
-    patterns = np.array([[-1 if rule in broken else 1 for rule in range(6)] for _, broken in [(0, ()), *kinds]])
+    """Of a clean document, then of one of each sort of document (share of all, rules voting bad).
+
+    Rules 2k and 2k + 1 are about the same kind of junk.
+    """
+    rows = np.array([[-1 if rule in broken else 1 for rule in range(6)] for _, broken in [(0, ()), *kinds]])
     shares = [share for share, _ in kinds]
-    weights = documents * np.array([1 - sum(shares), *shares])
-    return quality_rules.fit_votes(patterns, weights).good(patterns)
+    counts = documents * np.array([1 - sum(shares), *shares])
+    good = np.ones(len(rows))
+    for pair in (rows[:, :2], rows[:, 2:4], rows[:, 4:]):
+        place = (pair[:, 0] + 1) * 3 + pair[:, 1] + 1
+        good *= quality_rules.fit_votes(np.bincount(place, counts, 9))[place]
+    return good
+
 
+SIZES = pytest.mark.parametrize("documents", [1_000, 100_000, 10_000_000])
 
-@pytest.mark.parametrize("documents", [1_000, 100_000, 10_000_000])
-@pytest.mark.parametrize("kinds", [[(0.076, [0]), (0.05, [2])], [(0.33, [0]), (0.02, [2])],
-                                   [(0.07, [0]), (0.05, [2]), (0.03, [4])]])
+
+@SIZES
+@pytest.mark.parametrize("kinds", [[(0.076, [0, 1]), (0.05, [2, 3])], [(0.33, [0, 1]), (0.02, [2, 3])],
+                                   [(0.07, [0, 1]), (0.05, [2, 3]), (0.03, [4, 5])]])
 def test_separate_kinds_of_junk_leave_clean_documents_good(documents, kinds):
     clean, *junk = chances_of_good(documents, kinds)
     assert clean > 0.9 and max(junk) < 0.5
 
 
-@pytest.mark.parametrize("common", [[0], [0, 2, 4]])
+@pytest.mark.parametrize("common", [[0, 1], [0, 1, 2, 3, 4, 5]])
 def test_rare_junk_is_rejected_at_every_table_size(common):
-    rare = [chances_of_good(documents, [(0.076, common), (0.001, [4])])[2]
+    rare = [chances_of_good(documents, [(0.076, common), (0.001, [4, 5])])[2]
             for documents in (1_000, 10_000, 100_000, 10_000_000)]
     assert max(rare) < 0.5 and max(rare) - min(rare) < 0.01
 
 
+@SIZES
+@pytest.mark.parametrize("share", [0.02, 0.05, 0.3, 0.6])
+def test_a_rule_that_misfires_alone_is_not_believed(documents, share):
+    alone, junk, together = chances_of_good(documents, [(share, [0]), (0.05, [2, 3]), (0.03, [0, 1])])[1:]
+    assert alone > 0.5 and junk < 0.5 and together < 0.5
+
+
+def test_counts_behind_the_second_rules():
+    counts = quality_rules.text_counts(pa.array(["A #a AB! Ünicode? $ ab ab ab", None, "incomprehensibilities x"]))
+    got = [[int(v) for v in counts[c]] for c in ("n_symbol_words", "n_mark_words", "n_upper_words", "n_odd_words", "n_echoes")]
+    assert got == [[2, 0, 0], [2, 0, 0], [2, 0, 0], [2, 0, 2], [1, 0, 0]]
+
+
 def test_quality_counts(spark):
     line = "a b c d e f g h"
     row = quality_rules.quality_verdicts(documents(spark, [f"{line}\n{line}\n \n é# x"])).first()

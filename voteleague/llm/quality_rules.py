@@ -1,17 +1,20 @@
 """Quality filtering by rules that vote, weighted by their estimated accuracy.
 
 Every rule looks at one property of a text and votes good, votes bad or
-abstains. Nobody labels anything: expectation-maximisation over the counts of
-vote patterns estimates how often each rule's bad votes are right, given what
-the other rules say, and a document's probability of being good decides.
+abstains. Each kind of junk has two rules that measure it in different ways.
+Nobody labels anything: expectation-maximisation over the counts of vote
+patterns estimates how common each kind is and how often each rule errs. Where
+both rules tend to agree, their bad votes are believed; a rule that often
+votes bad alone is found to misfire, and its lone votes count for little. A
+document's probability of being free of every kind of junk decides.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import reduce
 from itertools import product
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +31,8 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words",
-          "n_stutters", "n_upper", "n_letters", "n_marks"]
+          "n_stutters", "n_echoes", "n_upper", "n_letters", "n_marks", "n_symbol_words",
+          "n_upper_words", "n_mark_words", "n_odd_words"]
 COUNTS_TYPE = "struct<" + ",".join(f"{c}:bigint" for c in COUNTS) + ">"
 
 
@@ -75,6 +79,18 @@ def text_counts(column: pa.Array) -> dict[str, np.ndarray]:
                             ("n_marks", _MARK)):
             out[name][at] = per_text(table[data])
 
+        def words_with(flags: np.ndarray) -> np.ndarray:
+            sums = np.concatenate([[0], np.cumsum(flags)])
+            return sums[bounds[1:]] - sums[bounds[:-1]]
+
+        symbols = np.concatenate([[0], np.cumsum(_SYMBOL[data], dtype=np.int64)])
+        length = np.diff(in_words)
+        out["n_symbol_words"][at] = words_with(symbols[ends] > symbols[starts])
+        out["n_mark_words"][at] = words_with(_MARK[data[ends - 1]])
+        second = np.minimum(starts + 1, ends - 1)
+        out["n_upper_words"][at] = words_with(_UPPER[data[starts]] & _UPPER[data[second]])
+        out["n_odd_words"][at] = words_with((length < 2) | (length > 16))
+
         hashes = PrefixHash(BYTE_VALUES[data])
         each = hashes.of(starts, ends)
         words = PrefixHash(each)
@@ -91,6 +107,7 @@ def text_counts(column: pa.Array) -> dict[str, np.ndarray]:
                     out["n_repeat_words"][first + i] = np.count_nonzero(np.cumsum(covered)[:-1])
             if b > a:
                 out["n_stutters"][first + i] = np.count_nonzero(each[a + 1:b] == each[a:b - 1])
+                out["n_echoes"][first + i] = np.count_nonzero(each[a + 2:b] == each[a:max(a, b - 2)])
                 inner = breaks[break_bounds[i]:break_bounds[i + 1]]
                 begin = np.concatenate([[offsets[i]], inner + 1])
                 stop = np.concatenate([inner, [offsets[i + 1]]])
@@ -116,8 +133,8 @@ def with_counts(docs: DataFrame, text: str = "text", name: str = "counts") -> Da
     return docs.mapInArrow(run, f"{schema}, `{name}` {COUNTS_TYPE}")
 
 
-def rule_votes(counts: Column) -> dict[str, Column]:
-    """Each rule's vote on a text: 1 good, -1 bad, 0 abstains."""
+def rule_votes(counts: Column) -> dict[str, tuple[Column, Column]]:
+    """For each kind of junk the votes of its two rules on a text: 1 good, -1 bad, 0 abstains."""
     words = F.greatest(counts["n_words"], F.lit(1))
     letters = F.greatest(counts["n_letters"], F.lit(1))
     lines = F.greatest(counts["n_lines"], F.lit(1))
@@ -125,16 +142,19 @@ def rule_votes(counts: Column) -> dict[str, Column]:
     def votes(value: Column, good_upto: float, bad_from: float) -> Column:
         return F.when(value >= bad_from, -1).when(value <= good_upto, 1).otherwise(0)
 
+    def per_word(count: str, good_upto: float, bad_from: float) -> Column:
+        return votes(counts[count] / words, good_upto, bad_from)
+
     mean = counts["word_chars"] / words
     return {
-        "few_symbols": votes(counts["n_symbols"] / words, 0.02, 0.1),
-        "few_exclamations": votes(counts["n_marks"] / words, 0.05, 0.4),
-        "few_capitals": votes(counts["n_upper"] / letters, 0.2, 0.5),
-        "lines_differ": votes(F.when(counts["n_dup_lines"] > 2, counts["n_dup_lines"] / lines)
-                              .otherwise(0.0), 0.2, 0.5),
-        "words_change": votes(counts["n_stutters"] / words, 0.05, 0.3),
-        "word_length": F.when((mean < 2.5) | (mean > 14), -1)
-                        .when(mean.between(3.5, 10), 1).otherwise(0),
+        "symbols": (per_word("n_symbols", 0.02, 0.1), per_word("n_symbol_words", 0.02, 0.08)),
+        "exclamations": (per_word("n_marks", 0.05, 0.4), per_word("n_mark_words", 0.05, 0.2)),
+        "capitals": (votes(counts["n_upper"] / letters, 0.2, 0.5), per_word("n_upper_words", 0.1, 0.4)),
+        "repeated lines": (votes(F.when(counts["n_dup_lines"] > 2, counts["n_dup_lines"] / lines)
+                                 .otherwise(0.0), 0.2, 0.5), per_word("n_repeat_words", 0.02, 0.15)),
+        "stuttering": (per_word("n_stutters", 0.05, 0.3), per_word("n_echoes", 0.05, 0.3)),
+        "odd words": (F.when((mean < 2.5) | (mean > 14), -1).when(mean.between(3.5, 10), 1).otherwise(0),
+                      per_word("n_odd_words", 0.15, 0.4)),
     }
 
 
@@ -144,94 +164,67 @@ def base_failed(counts: Column) -> Column:
             | (100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * counts["n_words"]))
 
 
-@dataclass(frozen=True)
-class VoteModel:
-    """How far each rule's bad votes can be trusted.
-
-    ``odds[rule]`` are the odds that the rule is right when it votes bad;
-    ``ratios[rule][other][vote + 1]`` is what another rule's vote multiplies them by.
-    """
-
-    odds: np.ndarray
-    ratios: np.ndarray
-
-    def good(self, patterns: np.ndarray) -> np.ndarray:
-        """Probability that all rules voting bad are wrong, for each row of votes."""
-        good = np.ones(len(patterns))
-        for rule, (odds, ratios) in enumerate(zip(self.odds, self.ratios, strict=True)):
-            wrong = 1 / (1 + odds * _picked(ratios, patterns))
-            good *= np.where(patterns[:, rule] == -1, wrong, 1.0)
-        return good
-
-    def good_column(self, votes: list[Column]) -> Column:
-        """The same as a Spark expression: a look-up among all possible rows of votes."""
-        table = self.good(np.array(list(product((-1, 0, 1), repeat=len(votes)))))
-        place = reduce(lambda a, b: a * 3 + b + 1, votes, F.lit(0))
-        return F.element_at(F.array(*[F.lit(float(g)) for g in table]), place + 1)
-
+# All rows of votes that the two rules of a kind can give, and their places in a table.
+PATTERNS = np.array(list(product((-1, 0, 1), repeat=2)))
+# Belief before any data: how common a kind of junk is, and how a rule votes
+# (bad, abstains, good) on junk of its kind and on all other texts.
+JUNK_SHARE = 0.01
+ON_JUNK = np.array([0.8, 0.1, 0.1])
+ON_OTHERS = np.array([0.01, 0.14, 0.85])
+# How much belief counts against data, each as a share of the documents it is
+# about: that rules recognise junk of their kind is nearly taken as given, how
+# often they misfire is not. No share depends on the size of the table.
+FIRM, LOOSE = 9.0, 0.01
 
-def _picked(ratios: np.ndarray, patterns: np.ndarray) -> np.ndarray:
-    return ratios[np.arange(patterns.shape[1]), patterns + 1].prod(axis=1)
 
+def fit_votes(weights: np.ndarray, steps: int = 200) -> np.ndarray:
+    """The probability that a document is free of one kind of junk, for each of PATTERNS.
 
-# Belief before any data: how often a bad vote is right, how often a good
-# document gets a bad vote, and how often it gets an abstention or a good vote.
-RIGHT = 0.8
-FALSE_ALARMS = 0.01
-FINE = np.array([0.0, 0.14, 0.86])
-
-
-def fit_votes(patterns: np.ndarray, weights: np.ndarray, steps: int = 100) -> VoteModel:
-    """Expectation-maximisation over vote patterns and how many documents have each.
-
-    Documents that no rule votes bad on are good and show how good documents
-    look. Every rule is then judged by itself, on the documents it votes bad on:
-    some are bad, in a way of their own, and the others look good to the other
-    rules. So kinds of junk that break different rules do not disturb each other.
-
-    The belief about a rule counts as much as all documents it votes bad on, so
-    neither the rule's rarity nor the size of the table decides about its votes.
+    ``weights`` says how many documents have each pattern. By
+    expectation-maximisation, a text is junk of this kind or not, and each rule
+    errs on its own given that. So a rule that votes bad alone on many documents
+    is taken to misfire there, unless the other rule often joins it.
     """
-    votes = (patterns[:, :, None] == np.array([-1, 0, 1])).astype(float)
-    fine = weights * (patterns >= 0).all(axis=1)
-    usual = (np.tensordot(fine, votes, 1) + FINE) / (fine.sum() + 1) * (1 - FALSE_ALARMS)
-    usual[:, 0] = FALSE_ALARMS
-    all_odds, all_ratios = [], []
-    for rule in range(patterns.shape[1]):
-        hit = patterns[:, rule] == -1
-        total = weights[hit].sum()
-        belief = max(1.0, total)
-        bad = weights[hit]
-        for _ in range(steps):
-            right = (bad.sum() + belief * RIGHT) / (total + belief)
-            odds = right / (1 - right)
-            seen = (np.tensordot(bad, votes[hit], 1) + belief * usual) / (bad.sum() + belief)
-            ratios = seen / usual
-            ratios[rule] = 1
-            bad = weights[hit] * (1 - 1 / (1 + odds * _picked(ratios, patterns[hit])))
-        all_odds.append(odds)
-        all_ratios.append(ratios)
-    return VoteModel(np.array(all_odds), np.array(all_ratios))
-
-
-def learn_votes(counted: DataFrame, counts: str = "counts") -> VoteModel:
-    """Estimate the rules over every document that passes the base rules.
-
-    Only the counts of vote patterns reach the driver: at most 3 to the number
-    of rules, whatever the corpus.
+    votes = (PATTERNS[:, :, None] == np.array([-1, 0, 1])).astype(float)
+    shares = weights / max(1.0, weights.sum())
+    share, on_junk, on_others = JUNK_SHARE, np.array([ON_JUNK] * 2), np.array([ON_OTHERS] * 2)
+    for _ in range(steps):
+        junk = share * (votes * on_junk).sum(axis=2).prod(axis=1)
+        others = (1 - share) * (votes * on_others).sum(axis=2).prod(axis=1)
+        bad = shares * junk / (junk + others)
+        fine = shares - bad
+        share = (bad.sum() + LOOSE * JUNK_SHARE) / (shares.sum() + LOOSE)
+        firm = FIRM * bad.sum() + 1e-9
+        on_junk = (np.tensordot(bad, votes, 1) + firm * ON_JUNK) / (bad.sum() + firm)
+        on_others = (np.tensordot(fine, votes, 1) + LOOSE * ON_OTHERS) / (fine.sum() + LOOSE)
+    return others / (junk + others)
+
+
+def learn_votes(counted: DataFrame, counts: str = "counts") -> dict[str, np.ndarray]:
+    """Fit each kind's rules over every document that passes the base rules.
+
+    Only the counts of vote patterns reach the driver, nine for each kind,
+    whatever the corpus.
     """
-    rules = rule_votes(F.col(counts))
-    names = [f"v{i}" for i in range(len(rules))]
-    rows = (counted.where(~base_failed(F.col(counts)))
-            .select(*[v.alias(n) for n, v in zip(names, rules.values(), strict=True)])
-            .groupBy(*names).count().orderBy(*names).collect())
-    patterns = np.array([[r[n] for n in names] for r in rows], dtype=int).reshape(-1, len(names))
-    return fit_votes(patterns, np.array([r["count"] for r in rows], dtype=float))
+    kinds = rule_votes(F.col(counts))
+    places = F.array(*[F.struct(F.lit(i).alias("kind"), _place(pair).alias("place"))
+                       for i, pair in enumerate(kinds.values())])
+    rows = counted.where(~base_failed(F.col(counts))).select(F.inline(places)).groupBy("kind", "place").count().collect()
+    weights = np.zeros((len(kinds), len(PATTERNS)))
+    for kind, place, count in rows:
+        weights[kind, place] = count
+    return {name: fit_votes(w) for name, w in zip(kinds, weights, strict=True)}
 
 
-def judge(counted: DataFrame, model: VoteModel, counts: str = "counts") -> tuple[Column, Column]:
+def _place(pair: tuple[Column, Column]) -> Column:
+    """Where the two votes stand among PATTERNS."""
+    return (pair[0] + 1) * 3 + pair[1] + 1
+
+
+def judge(counted: DataFrame, model: dict[str, np.ndarray], counts: str = "counts") -> tuple[Column, Column]:
     """(probability of good, kept) for rows with a counts column."""
-    good = model.good_column(list(rule_votes(F.col(counts)).values()))
+    good = reduce(mul, [F.element_at(F.array(*[F.lit(float(p)) for p in model[kind]]), _place(pair) + 1)
+                        for kind, pair in rule_votes(F.col(counts)).items()])
     return good, ~base_failed(F.col(counts)) & (good >= 0.5)
 
 
@@ -250,7 +243,10 @@ def quality_verdicts(docs: DataFrame, id_column: str = "doc_id", text: str = "te
 
 
 def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that the rules keep, with all their columns unchanged."""
+    """The rows of ``docs`` that the rules keep, with all their columns unchanged.
+
+    Null and empty texts go; repeated rows stay or go together.
+    """
     counts = stored(with_counts(docs.select(F.col(text).alias("text"))).select("counts"),
                     "quality-counts")
     model = learn_votes(counts)
