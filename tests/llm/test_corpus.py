@@ -193,6 +193,19 @@ def test_vector_search_matches_brute_force(spark):
     assert sorted(map(tuple, got.collect())) == want
 
 
+def test_queries_skip_rings_out_of_reach():
+    rng = np.random.default_rng(6)
+    pivot, others = rng.normal(size=3), rng.normal(size=(600, 3))
+    away = np.sort(np.linalg.norm(others - pivot, axis=1)).reshape(20, 30)  # 20 rings
+    queries, radius = rng.normal(size=(50, 3)), rng.uniform(0.05, 0.5, 50)
+    apart = np.linalg.norm(queries - pivot, axis=1)
+    found = vector_search.rings_in_reach(apart[:, None], radius, away[:, 0], away[:, -1])
+    ring = np.searchsorted(away[:, -1], np.linalg.norm(others - pivot, axis=1))
+    close = np.linalg.norm(queries[:, None] - others, axis=2) <= radius[:, None]
+    assert all(found[q, ring[v]] for q, v in zip(*np.nonzero(close), strict=True))
+    assert 0 < found.mean() < 0.6
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     labels = spark.createDataFrame([], "doc_id long, quality int")
