@@ -193,6 +193,16 @@ def test_vector_search_matches_brute_force(spark):
     assert sorted(map(tuple, got.collect())) == want
 
 
+@pytest.mark.parametrize("dims", [1, 3])
+def test_vector_search_with_negative_scores_only_nearby(spark, dims):
+    vectors = np.random.default_rng(7).integers(-50, 50, (60, dims))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, v array<long>")
+    scores = vectors @ vectors.T
+    want = [(q, r + 1, i, scores[q, i]) for q in range(60)
+            for r, i in enumerate([i for i in np.lexsort((np.arange(60), -scores[q])) if i != q][:5])]
+    assert sorted(map(tuple, vector_search.top_inner_products(frame, every=1).collect())) == want
+
+
 def test_queries_skip_rings_out_of_reach():
     rng = np.random.default_rng(6)
     pivot, others = rng.normal(size=3), rng.normal(size=(600, 3))

@@ -166,7 +166,7 @@ def top_inner_products(rows: DataFrame, every: int, k: int = 5, seed: int = 0) -
                 ids = ids[mine]
                 vectors = np.frombuffer(shelf["vectors"], np.int64).reshape(-1, dims)[mine]
                 found = search(shelf, ids, vectors, np.full(len(ids), -np.inf))
-                least = np.array([b.least for b in found])
+                least = np.array([b.least for b in found], dtype=float)
                 for at in range(0, len(ids), QUERY_GROUP):
                     part = slice(at, at + QUERY_GROUP)
                     yield pa.RecordBatch.from_arrays(
