@@ -204,7 +204,8 @@ def best_in_windows(shelves: DataFrame, cells: Cells, queries: DataFrame, same_l
 
     def look(queries: DataFrame, again: bool) -> DataFrame:
         asked = queries.select("vec_id", "label", "v", "lows", "highs", "least").mapInArrow(visits(again), visit_type)
-        return stock.join(asked, "cell").drop("cell").mapInArrow(scored, FOUND_TYPE)
+        # Spark would take what is asked to be as small as the queries, and broadcast it.
+        return stock.join(asked.hint("merge"), "cell").drop("cell").mapInArrow(scored, FOUND_TYPE)
 
     def ranked(found: DataFrame) -> DataFrame:
         return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -202,7 +202,8 @@ def top_inner_products(rows: DataFrame, every: int, k: int = 5, seed: int = 0) -
 
     queries = stored(index.mapInArrow(first_look, QUERY_TYPE), "queries").mapInArrow(
         visits, "ring int, q_ids binary, q_vectors binary, q_least binary")
-    found = (index.drop("nearest", "farthest").join(queries, "ring").drop("ring")
+    # Spark would take the queries to be as small as what they are made from, and broadcast them.
+    found = (index.drop("nearest", "farthest").join(queries.hint("merge"), "ring").drop("ring")
              .mapInArrow(all_shelves, "query_id bigint, vec_id bigint, score bigint"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
