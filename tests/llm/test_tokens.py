@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 from voteleague.llm.tokens import encoder, tokenizer_json
 
 PARTS = ["a", "Word", " ", " ", "\n", "\t", "'s", ",", ".", "é", "́", "\xa0", "\x1c", "12",
-         "<|endoftext|>", "<|startoftext|>", "ß", "　", "日"]
+         "<|endoftext|>", "<|startoftext|>", "ß", "ΟΔΟΣ", "İ", "ǅ", "Über", "e\u0301", "\xad", "　", "日"]
 
 
 @pytest.mark.parametrize("name, keeps_white", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])

@@ -19,7 +19,8 @@ from tokenizers import Tokenizer
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # A word before plain punctuation, such punctuation before white space, or else
 # all up to the next white space: each ends where the tokenizers end a token too.
-STOPS = f"(?=[,.;:!?{WHITE}]|$)"
+# The last letter must stay a letter: some others turn into a letter and a mark, which joins the punctuation.
+STOPS = rf"(?<=[A-Za-z\u00c0-\u012f\u0131-\u02af\u0370-\u052f])(?=[,.;:!?{WHITE}]|$)"
 SOLID = rf"[^\W\d_]+{STOPS}|[,.;:!?]+(?=[{WHITE}]|$)|[^{WHITE}]+"
 # Byte-level tokenizers keep white space and attach one blank to what follows.
 KEEPING = re.compile(f" ?(?:{SOLID})|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
@@ -27,12 +28,14 @@ DROPPING = re.compile(SOLID)
 
 # A blank between white space belongs to one token with what stands before it.
 INNER_BLANK = re.compile(f" [{WHITE}](?<=[{WHITE}] [{WHITE}])")
-PLAIN_WORD = re.compile(" [A-Za-z]+").fullmatch
-# How byte-level tokenizers write a blank.
-BYTE_BLANK = "\u0120"
+
+# Tokenizers spell bytes as characters: those that Latin-1 can print stand for
+# themselves, all others in turn for the characters from 256 on.
+PRINTED = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+SPELLING = {byte: 256 + i for i, byte in enumerate(sorted(set(range(256)) - PRINTED))}
 
 REMEMBERED_CHARS = 40
-REMEMBERED_STRINGS = 600_000
+REMEMBERED_STRINGS = 1_000_000
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -75,11 +78,18 @@ def encoder(definition: str, keeps_white: bool) -> Callable[[str | None], bytes]
     blank = " " if keeps_white else ""
 
     merge = tokenizer.model.tokenize
+    normal = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+    spelled_blank = blank.translate(SPELLING)
+    lower = normal("A") == "a"
 
     def from_tokenizer(chunk: str) -> bytes:
-        if keeps_white and PLAIN_WORD(chunk):
-            # One token before merging, so the merges alone give the ids in a third of the time.
-            ids = [token.id for token in merge(BYTE_BLANK + chunk[1:])]
+        """A word of letters is one token before merging, so the merges alone give its ids, much quicker."""
+        word = chunk[1:] if keeps_white and chunk[0] == " " else chunk
+        if word.isascii() and word.isalpha():
+            spelled = (spelled_blank if word is not chunk else "") + (word.lower() if lower else word)
+            ids = [token.id for token in merge(spelled)]
+        elif (word := normal(chunk)).removeprefix(blank).isalpha():
+            ids = [token.id for token in merge(word.encode().decode("latin-1").translate(SPELLING))]
         else:
             ids = tokenizer.encode_batch_fast([chunk], add_special_tokens=False)[0].ids
         return pack(f"<{len(ids)}I", *ids)
@@ -89,7 +99,10 @@ def encoder(definition: str, keeps_white: bool) -> Callable[[str | None], bytes]
     def by_chunks(text: str) -> bytes:
         return b"".join([chunk_ids[c] for c in chunks(text)])
 
-    after_blank = _Remembered(lambda string: by_chunks(blank + string))
+    def from_blank(string: str) -> bytes:
+        return from_tokenizer(blank + string) if string.isalpha() else by_chunks(blank + string)
+
+    after_blank = _Remembered(from_blank)
 
     def between(text: str) -> bytes:
         if keeps_white and INNER_BLANK.search(text):
