@@ -5,7 +5,7 @@ import itertools
 import random
 
 from voteleague import League
-from voteleague.plans.similarity import genre_similarity
+from voteleague.plans.similarity import genre_similarity, genre_similarity_lsh
 from voteleague.sources.schemas import ENRICHED_SUBMISSIONS
 
 GENRES = ["rock", "pop", "jazz", "folk", "soul", "funk"]
@@ -51,3 +51,27 @@ def test_neighbours_with_many_identical_sets(spark):
     assert got == brute_force(sets)
     per_member = [len(list(g)) for _, g in itertools.groupby(got, key=lambda r: (r[0], r[1]))]
     assert max(per_member) == 5
+
+
+def submitters(spark, sets):
+    """One made-up submission per member, tagged with all their genres, given twice."""
+    when = dt.datetime(2024, 1, 1)
+    rows = [(f"t{who}", "T", None, "A", who, when, None, "r", True, season, [], sorted(genres), None)
+            for (season, who), genres in sets.items()]
+    return League.of(submissions=spark.createDataFrame(rows * 2, ENRICHED_SUBMISSIONS))
+
+
+def test_most_neighbours_are_found_where_all_share_a_genre(spark):
+    rng = random.Random(7)
+    tastes = [rng.sample(range(300), 25) for _ in range(60)]
+    sets = {(1, f"s{i:04d}"): {"pop", *(f"g{g}" for g in rng.sample(rng.choice(tastes), 12))} for i in range(900)}
+    sets |= {(2, f"s{i:02d}"): {"pop", f"g{i % 7}", f"g{i % 5}"} for i in range(30)}
+    sets |= {(3, f"s{i:03d}"): {"pop"} for i in range(200)}
+    want = set(brute_force(sets))
+    found = {(r.season, r.a, r.b, r.shared, round(r.jaccard, 9))
+             for r in genre_similarity_lsh(submitters(spark, sets)).collect()}
+    for season in (1, 2, 3):
+        exact = {r for r in want if r[0] == season}
+        assert len(found & exact) >= (0.9 if season == 1 else 1) * len(exact), season
+    shared = {(s, a, b): len(sets[s, a] & sets[s, b]) for s, a, b, _, _ in found}
+    assert all(shared[r[:3]] == r[3] for r in found) and len(found) <= 5 * len(sets)

@@ -108,6 +108,7 @@ competitor_season_summary = _report("competitor_season_summary")
 cross_season_competitor_history = _report("cross_season_competitor_history")
 competitor_name_variants = _report("competitor_name_variants")
 namesake_names = _report("namesake_names")
+genre_similarity_lsh = _report("genre_similarity_lsh")
 also_liked_tracks = _report("also_liked_tracks")
 season_leagues = _report("season_leagues")
 

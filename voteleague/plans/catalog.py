@@ -114,6 +114,7 @@ REPORTS: dict[str, Report] = {r.name: r for r in [
            text.SUBMISSION_TERM_WEIGHTS_SQL),
     Report("comment_collocations", text.comment_collocations),
     Report("genre_similarity", similarity.genre_similarity, similarity.GENRE_SIMILARITY_SQL),
+    Report("genre_similarity_lsh", similarity.genre_similarity_lsh),
     Report("taste_similarity", similarity.taste_similarity, similarity.TASTE_SIMILARITY_SQL),
     Report("also_liked_tracks", similarity.also_liked_tracks, similarity.ALSO_LIKED_TRACKS_SQL, per_season=False),
     Report("season_leagues", leagues.season_leagues, leagues.SEASON_LEAGUES_SQL, per_season=False),

@@ -8,11 +8,11 @@ tasks by its measured size (see :func:`axis_pairs`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voteleague.operators.grid import axis_pairs
-from voteleague.operators.ranking import top_rows
+from voteleague.operators.ranking import number_rows_spread, top_rows
 from voteleague.operators.votes import BY_ROUND
 from voteleague.plans.enrichment import ENRICHED_SQL_CTE as _ENRICHED
 from voteleague.plans.genres import submission_genres
@@ -34,12 +34,7 @@ def genre_similarity(lg: League, k: int = NEIGHBOURS) -> DataFrame:
     its own, which are at Jaccard 1); a member's neighbours are that list
     without itself. No member ever meets more than ``k + 1`` rows.
     """
-    # Each member's genres feed several branches below: written once.
-    checkpoint_root(lg.submissions.sparkSession)
-    members = submission_genres(lg, "season", "submitter_id").distinct().checkpoint()
-    sets = members.groupBy("season", "submitter_id").agg(
-        F.array_sort(F.collect_list("genre")).alias("gset"))
-    sets = sets.withColumn("size", F.size("gset")).checkpoint()
+    sets = _genre_sets(lg)
     distinct_sets = sets.select("season", "gset", "size").distinct()
     by_genre = distinct_sets.select("season", "gset", F.explode("gset").alias("genre"))
     left = by_genre.select("season", "genre", F.col("gset").alias("s"))
@@ -52,6 +47,24 @@ def genre_similarity(lg: League, k: int = NEIGHBOURS) -> DataFrame:
     between = (shared.join(size_s, ["season", "s"]).join(size_t, ["season", "t"])
                .withColumn("jaccard",
                            F.col("shared") / (F.col("ns") + F.col("nt") - F.col("shared"))))
+    return _nearest_members(sets, between, k)
+
+
+def _genre_sets(lg: League) -> DataFrame:
+    """(season, submitter_id, gset, size): each submitter's distinct genres, sorted."""
+    # Each member's genres feed several branches: written once.
+    checkpoint_root(lg.submissions.sparkSession)
+    members = submission_genres(lg, "season", "submitter_id").distinct().checkpoint()
+    sets = members.groupBy("season", "submitter_id").agg(
+        F.array_sort(F.collect_list("genre")).alias("gset"))
+    return sets.withColumn("size", F.size("gset")).checkpoint()
+
+
+def _nearest_members(sets: DataFrame, between: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest others of every member, given how alike different sets are.
+
+    ``between`` has (season, s, t, shared, jaccard) for sets s and t.
+    """
     first = top_rows(sets, ["season", "gset"], [F.asc("submitter_id")], k + 1, name="_r")
     others = (between.join(first.where(F.col("_r") <= k)
                            .select("season", F.col("gset").alias("t"),
@@ -68,6 +81,44 @@ def genre_similarity(lg: League, k: int = NEIGHBOURS) -> DataFrame:
     return best.select("season", "a", "b", "shared", F.col("jaccard").cast("double"))
 
 
+def genre_similarity_lsh(lg: League, k: int = NEIGHBOURS, orders: int = 12, depth: int = 6,
+                         reach: int = 32) -> DataFrame:
+    """Like :func:`genre_similarity`, for seasons where nearly everyone shares a genre.
+
+    The distinct sets of a season are put in several orders, each by ``depth``
+    MinHash values: the more alike two sets are, the more of these they share,
+    and the closer they come to stand. Each set is compared with the sets up to
+    at least ``reach`` places away in every order, so the work grows with the
+    number of sets, however many of them hold the same genre. Equal sets need no
+    search, and seasons with at most ``reach`` different sets are compared in
+    full. Similarities are exact; a few of the nearest others may be missed.
+    """
+    sets = _genre_sets(lg)
+
+    def smallest_hash(seed: int) -> Column:
+        return F.array_min(F.transform("gset", lambda genre: F.xxhash64(F.lit(seed), genre)))
+
+    def hashes(order: int) -> Column:
+        return F.array(*[smallest_hash(order * depth + i) for i in range(depth)])
+
+    placed = number_rows_spread(
+        sets.select("season", "gset").distinct().select(
+            "season", "gset", F.posexplode(F.array(*[hashes(i) for i in range(orders)])).alias("order", "hashes")),
+        ["season", "order"], [F.asc("hashes"), F.asc("gset")], name="place")
+    blocks = placed.select("season", "order", "gset", F.floor((F.col("place") - 1) / reach).alias("block"))
+    # A block meets itself and both its neighbours.
+    around = F.explode(F.array(F.col("block") - 1, F.col("block"), F.col("block") + 1))
+    pairs = (blocks.select("season", "order", "block", F.col("gset").alias("s"))
+             .join(blocks.select("season", "order", around.alias("block"), F.col("gset").alias("t")),
+                   ["season", "order", "block"]).where(F.col("s") != F.col("t"))
+             .withColumn("shared", F.size(F.array_intersect("s", "t")).cast("bigint")).where("shared > 0")
+             .withColumn("jaccard", F.col("shared") / (F.size("s") + F.size("t") - F.col("shared"))))
+    # Enough of each order: of equally near sets any could hold the smaller ids.
+    near = top_rows(pairs, ["season", "order", "s"], [F.desc("jaccard"), F.asc("t")], 4 * k, name="_n")
+    between = near.select("season", "s", "t", "shared", "jaccard").distinct()
+    return _nearest_members(sets, between, k)
+
+
 def taste_similarity(lg: League) -> DataFrame:
     """Cosine similarity of voter ids over the points they gave each (round, track).
 
