@@ -35,7 +35,10 @@ PRINTED = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 SPELLING = {byte: 256 + i for i, byte in enumerate(sorted(set(range(256)) - PRINTED))}
 
 REMEMBERED_CHARS = 40
-REMEMBERED_STRINGS = 1_000_000
+# Strings between blanks that are remembered, and pieces of those that had to be cut
+# further. Workers keep both between tasks, some 200 bytes for each.
+REMEMBERED_STRINGS = 700_000
+REMEMBERED_PIECES = 200_000
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -47,13 +50,13 @@ def tokenizer_json(name: str, folder: str | None = None) -> str:
 class _Remembered(dict):
     """What a function returns for short strings, worked out once each."""
 
-    def __init__(self, function: Callable[[str], bytes]):
-        self.function = function
+    def __init__(self, function: Callable[[str], bytes], most: int):
+        self.function, self.most = function, most
 
     def __missing__(self, string: str) -> bytes:
         found = self.function(string)
         if len(string) <= REMEMBERED_CHARS:
-            if len(self) >= REMEMBERED_STRINGS:
+            if len(self) >= self.most:
                 self.clear()
             self[string] = found
         return found
@@ -94,7 +97,7 @@ def encoder(definition: str, keeps_white: bool) -> Callable[[str | None], bytes]
             ids = tokenizer.encode_batch_fast([chunk], add_special_tokens=False)[0].ids
         return pack(f"<{len(ids)}I", *ids)
 
-    chunk_ids = _Remembered(from_tokenizer)
+    chunk_ids = _Remembered(from_tokenizer, REMEMBERED_PIECES)
 
     def by_chunks(text: str) -> bytes:
         return b"".join([chunk_ids[c] for c in chunks(text)])
@@ -102,7 +105,7 @@ def encoder(definition: str, keeps_white: bool) -> Callable[[str | None], bytes]
     def from_blank(string: str) -> bytes:
         return from_tokenizer(blank + string) if string.isalpha() else by_chunks(blank + string)
 
-    after_blank = _Remembered(from_blank)
+    after_blank = _Remembered(from_blank, REMEMBERED_STRINGS)
 
     def between(text: str) -> bytes:
         if keeps_white and INNER_BLANK.search(text):
