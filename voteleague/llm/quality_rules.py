@@ -65,11 +65,11 @@ def text_counts(column: pa.Array) -> dict[str, np.ndarray]:
         starts, ends, bounds = split_words(data, offsets)
 
         def per_text(flags: np.ndarray) -> np.ndarray:
-            sums = np.zeros(len(data) + 1, dtype=np.int64)
+            sums = np.zeros(len(data) + 1, dtype=np.int32)
             np.cumsum(flags, out=sums[1:])
             return sums[offsets[1:]] - sums[offsets[:-1]]
 
-        characters = np.zeros(len(data) + 1, dtype=np.int64)
+        characters = np.zeros(len(data) + 1, dtype=np.int32)
         np.cumsum(_CHARACTER[data], out=characters[1:])
         in_words = np.concatenate([[0], np.cumsum(characters[ends] - characters[starts])])
         at = slice(first, end)
@@ -83,7 +83,8 @@ def text_counts(column: pa.Array) -> dict[str, np.ndarray]:
             sums = np.concatenate([[0], np.cumsum(flags)])
             return sums[bounds[1:]] - sums[bounds[:-1]]
 
-        symbols = np.concatenate([[0], np.cumsum(_SYMBOL[data], dtype=np.int64)])
+        symbols = np.zeros(len(data) + 1, dtype=np.int32)
+        np.cumsum(_SYMBOL[data], out=symbols[1:])
         length = np.diff(in_words)
         out["n_symbol_words"][at] = words_with(symbols[ends] > symbols[starts])
         out["n_mark_words"][at] = words_with(_MARK[data[ends - 1]])

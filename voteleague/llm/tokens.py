@@ -37,8 +37,8 @@ SPELLING = {byte: 256 + i for i, byte in enumerate(sorted(set(range(256)) - PRIN
 REMEMBERED_CHARS = 40
 # Strings between blanks that are remembered, and pieces of those that had to be cut
 # further. Workers keep both between tasks, some 200 bytes for each.
-REMEMBERED_STRINGS = 700_000
-REMEMBERED_PIECES = 200_000
+REMEMBERED_STRINGS = 600_000
+REMEMBERED_PIECES = 150_000
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
