@@ -111,6 +111,9 @@ namesake_names = _report("namesake_names")
 genre_similarity_lsh = _report("genre_similarity_lsh")
 also_liked_tracks = _report("also_liked_tracks")
 season_leagues = _report("season_leagues")
+competitor_lookback = _report("competitor_lookback")
+competitor_ratings = _report("competitor_ratings")
+song_catalogue = _report("song_catalogue")
 
 
 # Jobs that store tables. Each run writes under a new folder of the
@@ -133,6 +136,11 @@ def enrich_submissions(spark: SparkSession, root: str) -> DataFrame:
     return _with_stored_enrichment(spark, root).submissions
 
 
+def vote_scope_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Store the enriched submissions, then set reports beside themselves with votes matched by round."""
+    return REPORTS["vote_scope_comparison"].build(_with_stored_enrichment(spark, root))
+
+
 def _with_stored_enrichment(spark: SparkSession, root: str) -> League:
     lg = _league(spark, root)
     path = f"{work_dir(spark, 'enriched')}/submissions.parquet"

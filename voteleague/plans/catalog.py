@@ -15,12 +15,16 @@ from voteleague.plans import (
     enrichment,
     genres,
     leagues,
+    lookback,
     outcomes,
     overview,
     positions,
     rankings,
+    ratings,
     roster,
+    scopes,
     similarity,
+    songs,
     text,
     voting,
 )
@@ -118,4 +122,8 @@ REPORTS: dict[str, Report] = {r.name: r for r in [
     Report("taste_similarity", similarity.taste_similarity, similarity.TASTE_SIMILARITY_SQL),
     Report("also_liked_tracks", similarity.also_liked_tracks, similarity.ALSO_LIKED_TRACKS_SQL, per_season=False),
     Report("season_leagues", leagues.season_leagues, leagues.SEASON_LEAGUES_SQL, per_season=False),
+    Report("competitor_lookback", lookback.competitor_lookback, lookback.COMPETITOR_LOOKBACK_SQL),
+    Report("competitor_ratings", ratings.competitor_ratings, per_season=False),
+    Report("song_catalogue", songs.song_catalogue, songs.SONG_CATALOGUE_SQL, per_season=False),
+    Report("vote_scope_comparison", scopes.vote_scope_comparison, scopes.VOTE_SCOPE_COMPARISON_SQL),
 ]}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from voteleague.functions import genre_list, song_label
 from voteleague.operators.ranking import number_rows_spread, top_rows
-from voteleague.operators.votes import BY_ROUND, BY_TRACK, roster, vote_totals
+from voteleague.operators.votes import BY_ROUND, roster, scope_keys, vote_totals
 from voteleague.plans.enrichment import ENRICHED_SQL_CTE as _TAGS_CTE
 from voteleague.plans.enrichment import enriched_submissions
 from voteleague.sources.league import League
@@ -43,17 +43,19 @@ def submitted_genres(lg: League, min_count: int = 1, name: str | None = None) ->
     return counts.where(F.col("cnt") >= min_count).select("season", "submitter", "genre", "cnt")
 
 
-def voted_genres(lg: League, min_count: int = 2, name: str | None = None) -> DataFrame:
+def voted_genres(lg: League, min_count: int = 2, name: str | None = None,
+                 vote_scope: str = "track") -> DataFrame:
     """How often each genre occurs on the tracks each voter name has a vote row for.
 
     Votes match submissions by track alone, whatever the points, so every
-    submission of the track counts. ``name`` keeps one person's rows.
+    submission of the track counts; with ``vote_scope="round"`` only the one of
+    the vote's own round does. ``name`` keeps one person's rows.
     """
-    per_track = (submission_genres(lg, "season", "track_uri")
-                 .groupBy("season", "track_uri", "genre").agg(F.count(F.lit(1)).alias("g")))
-    per_voter = lg.votes.groupBy("season", "track_uri", "voter_id").agg(
-        F.count(F.lit(1)).alias("n"))
-    by_id = (per_voter.join(per_track, list(BY_TRACK))
+    keys = scope_keys(vote_scope)
+    per_track = (submission_genres(lg, *keys)
+                 .groupBy(*keys, "genre").agg(F.count(F.lit(1)).alias("g")))
+    per_voter = lg.votes.groupBy(*keys, "voter_id").agg(F.count(F.lit(1)).alias("n"))
+    by_id = (per_voter.join(per_track, list(keys))
              .groupBy("season", "voter_id", "genre").agg(F.sum(F.col("n") * F.col("g")).alias("c")))
     people = roster(lg.competitors, "voter_id", "voter")
     if name is not None:
@@ -63,34 +65,35 @@ def voted_genres(lg: League, min_count: int = 2, name: str | None = None) -> Dat
     return counts.where(F.col("cnt") >= min_count).select("season", "voter", "genre", "cnt")
 
 
-def _genre_picks(lg: League) -> DataFrame:
+def genre_picks(lg: League, vote_scope: str = "track") -> DataFrame:
     """Genre contributions of rostered submissions, weighted by their track's vote rows."""
-    rows = vote_totals(lg.votes, BY_TRACK).select(*BY_TRACK, "rows")
+    keys = scope_keys(vote_scope)
+    rows = vote_totals(lg.votes, keys).select(*keys, "rows")
     copies = (lg.competitors.groupBy("season", F.col("competitor_id").alias("submitter_id"))
               .agg(F.count(F.lit(1)).alias("copies")))
     subs = (enriched_submissions(lg)
-            .select("season", "track_uri", "submitter_id", song_label().alias("song"),
+            .select(*keys, "submitter_id", song_label().alias("song"),
                     F.explode(genre_list()).alias("genre"))
             .where(F.col("genre").isNotNull()))
-    joined = subs.join(copies, ["season", "submitter_id"]).join(rows, list(BY_TRACK))
+    joined = subs.join(copies, ["season", "submitter_id"]).join(rows, list(keys))
     return joined.groupBy("season", "genre").agg(
         F.sum(F.col("copies") * F.col("rows")).alias("picked"),
         F.min("song").alias("example_song"))
 
 
-def genre_popularity(lg: League, k: int = TOP_K) -> DataFrame:
+def genre_popularity(lg: League, k: int = TOP_K, vote_scope: str = "track") -> DataFrame:
     """Top ``k`` genres per season, each occurrence weighted by its track's vote rows.
 
     Votes match by track alone; unvoted tracks add nothing. ``example_song``
     is the smallest song contributing to the genre.
     """
-    ranked = top_rows(_genre_picks(lg), ["season"], [F.desc("picked"), F.asc("genre")], k)
+    ranked = top_rows(genre_picks(lg, vote_scope), ["season"], [F.desc("picked"), F.asc("genre")], k)
     return ranked.select("season", "rank", "genre", "example_song", "picked")
 
 
-def genre_unpopularity(lg: League, k: int = TOP_K) -> DataFrame:
+def genre_unpopularity(lg: League, k: int = TOP_K, vote_scope: str = "track") -> DataFrame:
     """Bottom ``k`` voted genres per season, weighted as in :func:`genre_popularity`."""
-    ranked = top_rows(_genre_picks(lg), ["season"], [F.asc("picked"), F.asc("genre")], k)
+    ranked = top_rows(genre_picks(lg, vote_scope), ["season"], [F.asc("picked"), F.asc("genre")], k)
     return ranked.select("season", "rank", "genre", "example_song", "picked")
 
 
@@ -133,13 +136,13 @@ def genre_affinity(lg: League) -> DataFrame:
 
 # DuckDB statements stating what each report returns; they enrich first.
 
-_GENRES_CTE = _TAGS_CTE + """,
+GENRES_CTE = _TAGS_CTE + """,
 occurrences AS (
   SELECT e.*, unnest(e.artist_genres || e.track_tags) AS genre FROM enriched e)
 """
 
 SUBMITTED_GENRES_SQL = f"""
-WITH {_GENRES_CTE}
+WITH {GENRES_CTE}
 SELECT c.season, c.name AS submitter, o.genre, count(*) AS cnt
 FROM occurrences o JOIN competitors c ON c.season = o.season AND c.competitor_id = o.submitter_id
 WHERE o.genre IS NOT NULL
@@ -147,7 +150,7 @@ GROUP BY ALL HAVING count(*) >= 1
 """
 
 VOTED_GENRES_SQL = f"""
-WITH {_GENRES_CTE}
+WITH {GENRES_CTE}
 SELECT c.season, c.name AS voter, o.genre, count(*) AS cnt
 FROM votes v
 JOIN competitors c ON c.season = v.season AND c.competitor_id = v.voter_id
@@ -157,7 +160,7 @@ GROUP BY ALL HAVING count(*) >= 2
 """
 
 _PICKS = f"""
-WITH {_GENRES_CTE},
+WITH {GENRES_CTE},
 picks AS (
   SELECT o.season, o.genre, count(*) AS picked,
          min(concat(o.artists, ' - ', o.title)) AS example_song
@@ -183,7 +186,7 @@ WHERE rank <= 50
 """
 
 SUBMITTER_GENRE_SETS_SQL = f"""
-WITH {_GENRES_CTE},
+WITH {GENRES_CTE},
 sets AS (
   SELECT c.season, c.name AS submitter,
          coalesce(list_sort(list_distinct(list(o.genre))), []) AS genres

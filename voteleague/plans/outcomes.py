@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from voteleague.functions import song_label
 from voteleague.operators.grid import axis_pairs
 from voteleague.operators.ranking import best_row, number_rows_spread
-from voteleague.operators.votes import BY_ROUND, roster, roster_names, vote_totals
+from voteleague.operators.votes import BY_ROUND, roster, roster_names, scope_keys, vote_totals
 from voteleague.sources.league import League
 
 
@@ -62,16 +62,22 @@ def _names(lg: League, name: str | None) -> DataFrame:
     return names if name is None else names.where(F.col("name") == F.lit(name))
 
 
-def _votes_on_tracks(lg: League, picks: DataFrame, keep, name: str | None = None) -> DataFrame:
+def _votes_on_tracks(lg: League, picks: DataFrame, keep, name: str | None, vote_scope: str) -> DataFrame:
     """Per roster name: how many kept votes hit a picked track, and their point sum.
 
-    Votes match picks by (season, track_uri) in any round; a track picked
-    twice counts twice. Every non-NULL roster name gets a row, ``(0, NULL)``
+    Votes match picks by (season, track_uri) in any round, or with
+    ``vote_scope="round"`` in rounds of the name the track was picked for; a
+    track picked twice counts twice. Every non-NULL roster name gets a row, ``(0, NULL)``
     without a match.
     """
-    per_voter = vote_totals(lg.votes, ["season", "track_uri", "voter_id"], where=keep)
-    hits = (picks.select("season", "track_uri")
-            .join(per_voter, ["season", "track_uri"])
+    per_voter = vote_totals(lg.votes, [*scope_keys(vote_scope), "voter_id"], where=keep)
+    keys = ["season", "track_uri"]
+    if vote_scope == "round":
+        keys.append("round")
+        rounds = lg.rounds.select("season", "round_id", F.col("name").alias("round"))
+        per_voter = per_voter.join(rounds, ["season", "round_id"])
+    hits = (picks.select(*keys)
+            .join(per_voter, keys)
             .join(roster(lg.competitors, "voter_id"), ["season", "voter_id"])
             .groupBy("season", "name")
             .agg(F.sum("rows").alias("times"), F.sum("points").alias("votes")))
@@ -80,19 +86,19 @@ def _votes_on_tracks(lg: League, picks: DataFrame, keep, name: str | None = None
                     "votes"))
 
 
-def winner_upvotes(lg: League, name: str | None = None) -> DataFrame:
+def winner_upvotes(lg: League, name: str | None = None, vote_scope: str = "track") -> DataFrame:
     """How often, and with how many points, each person upvoted round winners."""
-    return _votes_on_tracks(lg, round_winners(lg), F.col("points") > 0, name)
+    return _votes_on_tracks(lg, round_winners(lg), F.col("points") > 0, name, vote_scope)
 
 
-def winner_downvotes(lg: League, name: str | None = None) -> DataFrame:
+def winner_downvotes(lg: League, name: str | None = None, vote_scope: str = "track") -> DataFrame:
     """How often, and with how many points, each person downvoted round winners."""
-    return _votes_on_tracks(lg, round_winners(lg), F.col("points") < 0, name)
+    return _votes_on_tracks(lg, round_winners(lg), F.col("points") < 0, name, vote_scope)
 
 
-def loser_upvotes(lg: League, name: str | None = None) -> DataFrame:
+def loser_upvotes(lg: League, name: str | None = None, vote_scope: str = "track") -> DataFrame:
     """How often, and with how many points, each person upvoted round losers."""
-    return _votes_on_tracks(lg, round_losers(lg), F.col("points") > 0, name)
+    return _votes_on_tracks(lg, round_losers(lg), F.col("points") > 0, name, vote_scope)
 
 
 def comment_only_votes(lg: League, name: str | None = None) -> DataFrame:
@@ -145,7 +151,7 @@ def cumulative_standings(lg: League) -> DataFrame:
 
 
 # DuckDB statements stating what each report returns.
-_ROUND_SCORES_CTE = """
+ROUND_SCORES_CTE = """
 round_scores AS (
   SELECT r.season, r.name AS round, concat(s.artists, ' - ', s.title) AS song, s.track_uri,
          CAST(sum(v.points) AS BIGINT) AS score
@@ -166,12 +172,12 @@ losers AS (
 names AS (SELECT DISTINCT season, name FROM competitors WHERE name IS NOT NULL)
 """
 
-ROUND_SCORES_SQL = f"WITH {_ROUND_SCORES_CTE} SELECT * FROM round_scores"
-ROUND_WINNERS_SQL = f"WITH {_ROUND_SCORES_CTE} SELECT * FROM winners"
-ROUND_LOSERS_SQL = f"WITH {_ROUND_SCORES_CTE} SELECT * FROM losers"
+ROUND_SCORES_SQL = f"WITH {ROUND_SCORES_CTE} SELECT * FROM round_scores"
+ROUND_WINNERS_SQL = f"WITH {ROUND_SCORES_CTE} SELECT * FROM winners"
+ROUND_LOSERS_SQL = f"WITH {ROUND_SCORES_CTE} SELECT * FROM losers"
 
 ROUND_STANDINGS_SQL = f"""
-WITH {_ROUND_SCORES_CTE}
+WITH {ROUND_SCORES_CTE}
 SELECT season, round,
        CAST(row_number() OVER (PARTITION BY season, round
             ORDER BY score DESC NULLS LAST, track_uri, song) AS INTEGER) AS place,
@@ -184,7 +190,7 @@ FROM round_scores
 
 def _votes_on_sql(picks: str, condition: str) -> str:
     return f"""
-WITH {_ROUND_SCORES_CTE},
+WITH {ROUND_SCORES_CTE},
 hits AS (
   SELECT c.season, c.name, count(*) AS times, CAST(sum(v.points) AS BIGINT) AS votes
   FROM {picks} p
@@ -202,7 +208,7 @@ WINNER_DOWNVOTES_SQL = _votes_on_sql("winners", "v.points < 0")
 LOSER_UPVOTES_SQL = _votes_on_sql("losers", "v.points > 0")
 
 COMMENT_ONLY_VOTES_SQL = f"""
-WITH {_ROUND_SCORES_CTE},
+WITH {ROUND_SCORES_CTE},
 kept AS (
   SELECT cv.season, cv.name, v.comment
   FROM votes v

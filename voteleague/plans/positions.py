@@ -15,25 +15,27 @@ from pyspark.sql import functions as F
 from voteleague.functions import song_label
 from voteleague.operators.fit import fitted_with_error, line_fit
 from voteleague.operators.ranking import number_rows, number_rows_spread
-from voteleague.operators.votes import BY_TRACK, vote_totals
+from voteleague.operators.votes import scope_keys, vote_totals
 from voteleague.session import checkpoint_root
 from voteleague.sources.league import League, season_filter
 
 BOOTSTRAP_RESAMPLES = 1000
 
 
-def position_votes(lg: League) -> DataFrame:
+def position_votes(lg: League, vote_scope: str = "track") -> DataFrame:
     """Total points per playlist position in each season.
 
-    Votes match submissions by track in any round of the season. Groups of
+    Votes match submissions by track in any round of the season, or with
+    ``vote_scope="round"`` in their own round only. Groups of
     (round name, label, URI) are numbered within the round name by URI, then
     label; ``votes`` sums the group scores at each position.
     """
-    totals = vote_totals(lg.votes, BY_TRACK)
+    keys = list(scope_keys(vote_scope))
+    totals = vote_totals(lg.votes, keys)
     rounds = lg.rounds.select("season", "round_id", F.col("name").alias("round"))
     subs = lg.submissions.select("season", "round_id", "track_uri",
                                  song_label(sep=" ").alias("label"))
-    groups = (subs.join(rounds, ["season", "round_id"]).join(totals, list(BY_TRACK))
+    groups = (subs.join(rounds, ["season", "round_id"]).join(totals, keys)
               .groupBy("season", "round", "label", "track_uri")
               .agg(F.sum("points").alias("score")))
     numbered = number_rows_spread(groups, ["season", "round"],

@@ -28,6 +28,12 @@ def _submissions_with_votes(lg: League, vote_scope: str) -> DataFrame:
             .join(totals, keys))
 
 
+def points_by_name(lg: League, vote_scope: str = "track") -> DataFrame:
+    """The rows of :func:`leaderboard` without their ranks."""
+    joined = _submissions_with_votes(lg, vote_scope)
+    return joined.groupBy("season", "name").agg(F.sum("points").alias("points"))
+
+
 def leaderboard(lg: League, vote_scope: str = "track") -> DataFrame:
     """Total points received per competitor name in each season, ranked.
 
@@ -36,9 +42,7 @@ def leaderboard(lg: League, vote_scope: str = "track") -> DataFrame:
     submission of its own round. Names are compared exactly, so namesakes
     merge. Submitters whose tracks got no vote row are absent.
     """
-    joined = _submissions_with_votes(lg, vote_scope)
-    agg = joined.groupBy("season", "name").agg(F.sum("points").alias("points"))
-    ranked = number_rows_spread(agg, ["season"],
+    ranked = number_rows_spread(points_by_name(lg, vote_scope), ["season"],
                                 [F.desc_nulls_last("points"), F.asc_nulls_last("name")])
     return ranked.select("season", "rank", "name", "points")
 
@@ -97,27 +101,33 @@ def artist_unpopularity(lg: League, k: int = TOP_K) -> DataFrame:
     return ranked.select("season", "rank", "artist", "picked")
 
 
-def unvoted_songs(lg: League, k: int = TOP_K) -> DataFrame:
-    """Up to ``k`` submissions per season with no vote row carrying points.
+def unvoted_submissions(lg: League, vote_scope: str = "track") -> DataFrame:
+    """How many unvoted rows each (season, song, name, round) has, as ``copies``.
 
-    Votes match by track alone. A submission with no vote row appears once,
-    and once more for every vote row of its track with NULL points; a vote of
-    zero points counts as a vote, so such a song is not listed.
+    A submission with no vote row counts once, and once for every vote row of
+    its track with NULL points; a vote of zero points counts as a vote.
     """
-    totals = vote_totals(lg.votes, ["season", "track_uri"])
+    keys = list(scope_keys(vote_scope))
+    totals = vote_totals(lg.votes, keys)
     rounds = lg.rounds.select("season", "round_id", F.col("name").alias("round"))
     subs = lg.submissions.select("season", "round_id", "track_uri", "submitter_id",
                                  song_label().alias("song"))
     joined = (subs.join(roster(lg.competitors, "submitter_id"), ["season", "submitter_id"])
               .join(rounds, ["season", "round_id"])
-              .join(totals, ["season", "track_uri"], "left"))
+              .join(totals, keys, "left"))
     copies = F.when(F.col("rows").isNull(), F.lit(1)).otherwise(F.col("rows") - F.col("scored"))
-    unvoted = joined.withColumn("_copies", copies).where(F.col("_copies") > 0)
-    # Only the first k rows of a season can be listed, so each distinct row is
-    # capped at k copies before it is repeated.
-    rows = unvoted.groupBy("season", "song", "name", "round").agg(
-        F.least(F.sum("_copies"), F.lit(k)).alias("_copies"))
-    listed = rows.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+    return (joined.withColumn("copies", copies).where("copies > 0")
+            .groupBy("season", "song", "name", "round").agg(F.sum("copies").alias("copies")))
+
+
+def unvoted_songs(lg: League, k: int = TOP_K, vote_scope: str = "track") -> DataFrame:
+    """Up to ``k`` submissions per season with no vote row carrying points.
+
+    Rows repeat as :func:`unvoted_submissions` counts them.
+    """
+    # Only the first k rows of a season can be listed, so no row needs more than k copies.
+    copies = F.least(F.col("copies"), F.lit(k)).cast("int")
+    listed = unvoted_submissions(lg, vote_scope).withColumn("_i", F.explode(F.sequence(F.lit(1), copies)))
     ranked = top_rows(listed, ["season"], [F.asc_nulls_last("song"), F.asc_nulls_last("name"),
                                            F.asc_nulls_last("round")], k)
     return ranked.select("season", "rank", "song", "name", "round")
