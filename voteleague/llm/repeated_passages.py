@@ -19,6 +19,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,8 @@ CHECK_VALUES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64
 SORTED_TOGETHER = 200
 # Its windows are compared in groups of so many neighbours, ever fewer.
 GROUP_SIZES = (64, 16, 4, 1)
+# The 8-byte arrays over texts cover about this many bytes at a time.
+TASK_BYTES = 1 << 20
 _POSITION = np.uint64(2**31 - 1)
 
 
@@ -181,6 +184,17 @@ def _binary_parts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def _parts_by_key(keys: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Cut rows sorted by key into parts of about TASK_BYTES that never split a key."""
+    ends = np.append(np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(keys))
+    total = np.cumsum(sizes)[ends - 1]
+    first, done, i = 0, 0, 0
+    while i < len(ends):
+        i = max(i + 1, int(np.searchsorted(total, done + TASK_BYTES, side="right")))
+        yield first, int(ends[i - 1])
+        first, done = int(ends[i - 1]), total[i - 1]
+
+
 SPANS_TYPE = "r1 bigint, r2 bigint, low bigint, high bigint"
 SPANS = ["r1", "r2", "low", "high"]
 
@@ -188,7 +202,12 @@ SPANS = ["r1", "r2", "low", "high"]
 def _sorted_repeats(length: int):
     """Task function: settle partly recurring stretches, which arrive sorted by key."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def settle(table: pa.Table) -> pa.RecordBatch:
+        def settle(table: pa.Table) -> Iterator[pa.RecordBatch]:
+            sizes = pc.binary_length(table["bytes"]).to_numpy().astype(np.int64)
+            for first, end in _parts_by_key(table["key"].to_numpy(), sizes):
+                yield settle_part(table.slice(first, end - first))
+
+        def settle_part(table: pa.Table) -> pa.RecordBatch:
             data, offsets = _binary_parts(table["bytes"].combine_chunks())
             get = {c: table[c].to_numpy() for c in ("r1", "r2", "start", "anchor", "key", "copies")}
             suffixes = Suffixes(data, offsets, offsets[:-1] + get["anchor"] - get["start"])
@@ -205,11 +224,11 @@ def _sorted_repeats(length: int):
             keys = batch.column("key").to_numpy()
             cut = int(np.searchsorted(keys, keys[-1]))
             if cut or (waiting and waiting[-1].column("key")[-1].as_py() != keys[0]):
-                yield settle(pa.Table.from_batches([*waiting, batch.slice(0, cut)]))
+                yield from settle(pa.Table.from_batches([*waiting, batch.slice(0, cut)]))
                 waiting = []
             waiting.append(batch.slice(cut))
         if waiting:
-            yield settle(pa.Table.from_batches(waiting))
+            yield from settle(pa.Table.from_batches(waiting))
 
     return run
 
@@ -218,8 +237,7 @@ def _packed(docs: DataFrame, text: str, name: str) -> DataFrame:
     """Add r1, r2 (what names a text in joins) to ``docs`` and compress the text into ``name``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [(t.as_py() or "").encode() for t in batch.column(text)]
-            packed = [len(t).to_bytes(8, "little") + pa.compress(t, codec="zstd", asbytes=True) for t in texts]
+            packed = [_pack((t.as_py() or "").encode()) for t in batch.column(text)]
             rest = batch.drop_columns([text])
             yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(packed, pa.binary())],
                                              [*rest.schema.names, name])
@@ -228,6 +246,10 @@ def _packed(docs: DataFrame, text: str, name: str) -> DataFrame:
     return docs.mapInArrow(run, f"{kept}, `{name}` binary")
 
 
+def _pack(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
 def _unpack(packed: bytes) -> bytes:
     size = int.from_bytes(packed[:8], "little")
     return pa.decompress(packed[8:], size, codec="zstd", asbytes=True) if size else b""
@@ -247,7 +269,7 @@ def repeated_spans(docs: DataFrame, length: int, id_column: str = "doc_id",
     """
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end, data, offsets in text_chunks(batch.column("text")):
+            for first, end, data, offsets in text_chunks(batch.column("text"), TASK_BYTES):
                 found = anchored_stretches(data, offsets, length)
                 rows = pa.array(found.pop("text"))
                 names = [batch.column(c).slice(first, end - first).take(rows) for c in ("r1", "r2")]
@@ -255,17 +277,25 @@ def repeated_spans(docs: DataFrame, length: int, id_column: str = "doc_id",
                                                  ["r1", "r2", *found])
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["r1", "r2", "start", "anchor", "key", "copies", "kinds", "bytes"]
         for batch in batches:
-            rows = []
-            for r1, r2, packed, places in zip(*(batch.column(c).to_pylist() for c in
-                                                ("r1", "r2", "packed", "places")), strict=True):
-                data = _unpack(packed)
-                rows += [(r1, r2, p["start"], p["anchor"], p["key"], p["copies"], p["kinds"],
-                          data[p["start"]:p["start"] + p["number"] - 1 + length]) for p in places]
-            if rows:
-                columns = [pa.array(list(c)) for c in zip(*rows, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, names)
+            doc = pc.list_parent_indices(batch.column("places"))
+            found = pa.RecordBatch.from_struct_array(batch.column("places").flatten())
+            low = found.column("start").to_numpy()
+            high = low + found.column("number").to_numpy() - 1 + length
+            names = [batch.column(c).take(doc) for c in ("r1", "r2")]
+            kept = ["start", "anchor", "key", "copies", "kinds"]
+            whole = pa.RecordBatch.from_arrays([*names, *(found.column(c) for c in kept)], ["r1", "r2", *kept])
+            pieces, size, first, opened, data = [], 0, 0, None, b""
+            for i, (d, a, b) in enumerate(zip(doc.to_pylist(), low.tolist(), high.tolist(), strict=True), 1):
+                if d != opened:
+                    opened, data = d, _unpack(batch.column("packed")[d].as_py())
+                pieces.append(data[a:b])
+                size += b - a
+                if size >= TASK_BYTES or i == len(doc):
+                    part = whole.slice(first, i - first)
+                    yield pa.RecordBatch.from_arrays([*part.columns, pa.array(pieces, pa.binary())],
+                                                     [*part.schema.names, "bytes"])
+                    pieces, size, first = [], 0, i
 
     named = _named(docs, id_column, text)
     runs = stored(named.mapInArrow(stretches, "r1 bigint, r2 bigint, start bigint, number bigint, "
@@ -394,9 +424,8 @@ def removal_digests(docs: DataFrame, length: int = 400) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for packed, spans in zip(batch.column("packed").to_pylist(),
-                                     batch.column("spans").to_pylist(), strict=True):
-                left, size, cuts = _kept(packed, spans)
+            for packed, spans in zip(batch.column("packed"), batch.column("spans"), strict=True):
+                left, size, cuts = _kept(packed.as_py(), spans.as_py())
                 rows.append((size, size - len(left), len(cuts), sha256(left).hexdigest()))
             columns = list(zip(*rows, strict=True)) if rows else [()] * 4
             yield pa.RecordBatch.from_arrays(
@@ -425,9 +454,8 @@ def without_repeats(docs: DataFrame, length: int = 400, id_column: str = "doc_id
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, keep = [], []
-            for packed, spans in zip(batch.column(names[2]).to_pylist(),
-                                     batch.column(names[3]).to_pylist(), strict=True):
-                left, size, _ = _kept(packed, spans)
+            for packed, spans in zip(batch.column(names[2]), batch.column(names[3]), strict=True):
+                left, size, _ = _kept(packed.as_py(), spans.as_py())
                 texts.append(left.decode("utf-8", errors="ignore"))
                 keep.append(not size or bool(texts[-1].strip()))
             new = pa.array(texts, pa.string())
