@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 
 # Texts are handled in chunks of about this many bytes, so that the 8-byte
 # arrays over them stay small; one longer text makes a chunk of its own.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
