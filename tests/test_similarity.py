@@ -1,12 +1,14 @@
 """Genre neighbours against a plain-Python version on made-up submitters."""
 
+import collections
 import datetime as dt
 import itertools
 import random
 
 from voteleague import League
+from voteleague.plans import similarity
 from voteleague.plans.similarity import genre_similarity, genre_similarity_lsh
-from voteleague.sources.schemas import ENRICHED_SUBMISSIONS
+from voteleague.sources.schemas import ENRICHED_SUBMISSIONS, VOTES
 
 GENRES = ["rock", "pop", "jazz", "folk", "soul", "funk"]
 
@@ -75,3 +77,24 @@ def test_most_neighbours_are_found_where_all_share_a_genre(spark):
         assert len(found & exact) >= (0.9 if season == 1 else 1) * len(exact), season
     shared = {(s, a, b): len(sets[s, a] & sets[s, b]) for s, a, b, _, _ in found}
     assert all(shared[r[:3]] == r[3] for r in found) and len(found) <= 5 * len(sets)
+
+
+def test_partners_are_counted_across_lists_of_likes(spark, monkeypatch):
+    """Made-up votes; each voter's likes are cut into several lists."""
+    monkeypatch.setattr(similarity, "LIKES_PER_LIST", 3)
+    rng = random.Random(3)
+    when = dt.datetime(2024, 1, 1)
+    likes = {(season, f"v{v}", f"t{t:02d}") for season in (1, 2) for v in range(30)
+             for t in rng.sample(range(40), rng.randint(1, 12))}
+    votes = spark.createDataFrame([(t, v, when, 2, None, "r", s) for s, v, t in sorted(likes)], VOTES)
+    by_voter = collections.defaultdict(list)
+    for season, voter, track in likes:
+        by_voter[season, voter].append(track)
+    together = collections.Counter(p for tracks in by_voter.values() for p in itertools.permutations(tracks, 2))
+    total = collections.Counter(track for _, _, track in likes)
+    want = []
+    for track in total:
+        partners = sorted((-n, b) for (a, b), n in together.items() if a == track)[:10]
+        want += [(track, i + 1, b, -n, total[track]) for i, (n, b) in enumerate(partners)]
+    got = similarity.also_liked_tracks(League.of(votes=votes))
+    assert sorted(tuple(r) for r in got.collect()) == sorted(want)
