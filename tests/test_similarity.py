@@ -98,3 +98,12 @@ def test_partners_are_counted_across_lists_of_likes(spark, monkeypatch):
         want += [(track, i + 1, b, -n, total[track]) for i, (n, b) in enumerate(partners)]
     got = similarity.also_liked_tracks(League.of(votes=votes))
     assert sorted(tuple(r) for r in got.collect()) == sorted(want)
+
+
+def test_sets_in_different_blocks_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "SETS_PER_BLOCK", 9)
+    rng = random.Random(5)
+    sets = {(season, f"s{i:02d}"): {f"g{g}" for g in rng.sample(range(12), rng.randint(1, 5))}
+            for season in (1, 2) for i in range(60)}
+    got = genre_similarity(submitters(spark, sets))
+    assert sorted((r.season, r.a, r.b, r.shared, round(r.jaccard, 9)) for r in got.collect()) == brute_force(sets)

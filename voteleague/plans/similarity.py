@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ from voteleague.session import checkpoint_root
 from voteleague.sources.league import League
 
 NEIGHBOURS = 5
+# Two blocks of so many genre sets are compared at a time.
+SETS_PER_BLOCK = 4096
 # A voter's likes travel in lists of at most so many.
 LIKES_PER_LIST = 1024
 
@@ -34,53 +37,101 @@ def genre_similarity(lg: League, k: int = NEIGHBOURS) -> DataFrame:
     A set holds the distinct genres of all the submitter's submissions.
     Candidates share at least one genre; ties go to the smaller id.
 
-    Submitters with the same set are collapsed first, so pairs are formed
-    between distinct sets only. Each set then keeps its ``k + 1`` best
-    candidates (the first ``k`` members of every other set, and ``k + 1`` of
-    its own, which are at Jaccard 1); a member's neighbours are that list
-    without itself. No member ever meets more than ``k + 1`` rows.
+    Submitters with the same set are collapsed first. The different sets of a
+    season are dealt into blocks, and each pair of blocks is compared as one
+    matrix product, which passes on only the ``k`` nearest of every set. A task
+    holds two blocks at a time, however large the season is.
     """
     sets = _genre_sets(lg)
-    distinct_sets = sets.select("season", "gset", "size").distinct()
-    by_genre = distinct_sets.select("season", "gset", F.explode("gset").alias("genre"))
-    left = by_genre.select("season", "genre", F.col("gset").alias("s"))
-    right = by_genre.select("season", "genre", F.col("gset").alias("t"))
-    shared = (axis_pairs(left, right, on=("season", "genre"))
-              .where(F.col("s") != F.col("t"))
-              .groupBy("season", "s", "t").agg(F.count(F.lit(1)).alias("shared")))
-    size_s = distinct_sets.select("season", F.col("gset").alias("s"), F.col("size").alias("ns"))
-    size_t = distinct_sets.select("season", F.col("gset").alias("t"), F.col("size").alias("nt"))
-    between = (shared.join(size_s, ["season", "s"]).join(size_t, ["season", "t"])
-               .withColumn("jaccard",
-                           F.col("shared") / (F.col("ns") + F.col("nt") - F.col("shared"))))
+    different = _different_sets(sets)
+    blocks = different.groupBy("season").agg(F.ceil(F.count(F.lit(1)) / SETS_PER_BLOCK).cast("int").alias("blocks"))
+    dealt = different.join(blocks, "season").withColumn("block", F.pmod(F.hash("leader"), "blocks"))
+    # A block meets itself and every other block once.
+    low, high = F.least("block", "other"), F.greatest("block", "other")
+    met = (dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+           .select("season", low.alias("low"), high.alias("high"), "block", "leader", "genres"))
+    between = met.groupBy("season", "low", "high").applyInPandas(
+        _nearest_sets(k), "season int, s string, t string, shared bigint, jaccard double")
     return _nearest_members(sets, between, k)
 
 
+def _nearest_sets(k: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """For two blocks of sets, the ``k`` of the other block most like each set, the smaller leader on ties."""
+    def nearest(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("leader", ignore_index=True)
+        sizes = rows["genres"].str.len().to_numpy()
+        names, genre = np.unique(np.concatenate(rows["genres"].to_numpy()), return_inverse=True)
+        owner = np.repeat(np.arange(len(rows)), sizes)
+        block, leader = rows["block"].to_numpy(), rows["leader"].to_numpy()
+        low, high = (np.flatnonzero(block == rows[side].iat[0]) for side in ("low", "high"))
+        found = []
+        for mine, others in [(low, high)] if len(low) == len(rows) else [(low, high), (high, low)]:
+            for start in range(0, len(mine), 1024):
+                some = mine[start:start + 1024]
+                shared = np.zeros((len(some), len(others)), np.float32)
+                for first in range(0, len(names), 1024):
+                    held = np.zeros((len(rows), min(1024, len(names) - first)), np.float32)
+                    here = (genre >= first) & (genre < first + 1024)
+                    held[owner[here], genre[here] - first] = 1
+                    shared += held[some] @ held[others].T
+                alike = shared / (sizes[some][:, None] + sizes[others] - shared.astype(np.float64))
+                alike[some[:, None] == others] = 0
+                line = np.arange(len(some))
+                for _ in range(min(k, len(others))):
+                    best = alike.argmax(axis=1)
+                    kept = alike[line, best] > 0
+                    found.append(pd.DataFrame({
+                        "s": leader[some[kept]], "t": leader[others[best[kept]]],
+                        "shared": shared[line, best][kept].astype(np.int64), "jaccard": alike[line, best][kept]}))
+                    alike[line, best] = 0
+        out = pd.concat(found, ignore_index=True)
+        out.insert(0, "season", rows["season"].iat[0])
+        return out
+
+    return nearest
+
+
 def _genre_sets(lg: League) -> DataFrame:
-    """(season, submitter_id, gset, size): each submitter's distinct genres, sorted."""
+    """(season, submitter_id, leader, genres): each submitter's distinct genres, as sorted numbers.
+
+    ``leader`` is the smallest submitter id of the season with the same set and stands for it.
+    """
     # Each member's genres feed several branches: written once.
     checkpoint_root(lg.submissions.sparkSession)
-    members = submission_genres(lg, "season", "submitter_id").distinct().checkpoint()
-    sets = members.groupBy("season", "submitter_id").agg(
-        F.array_sort(F.collect_list("genre")).alias("gset"))
-    return sets.withColumn("size", F.size("gset")).checkpoint()
+    members = (submission_genres(lg, "season", "submitter_id").where("season IS NOT NULL")
+               .distinct().checkpoint())
+    numbers = number_rows_spread(members.select("genre").distinct(), [], [F.asc("genre")], name="number")
+    sets = (members.join(numbers, "genre").groupBy("season", "submitter_id")
+            .agg(F.array_sort(F.collect_list("number")).alias("genres")))
+    leaders = sets.groupBy("season", "genres").agg(F.min("submitter_id").alias("leader"))
+    return sets.join(leaders, ["season", "genres"]).select("season", "submitter_id", "leader", "genres").checkpoint()
+
+
+def _different_sets(sets: DataFrame) -> DataFrame:
+    return sets.where("submitter_id = leader").select("season", "leader", "genres")
 
 
 def _nearest_members(sets: DataFrame, between: DataFrame, k: int) -> DataFrame:
     """The ``k`` nearest others of every member, given how alike different sets are.
 
-    ``between`` has (season, s, t, shared, jaccard) for sets s and t.
+    ``between`` has (season, s, t, shared, jaccard) for the leaders s and t of
+    two sets: at least the ``k`` nearest t of every s, the smaller first on ties.
+    Each set keeps its ``k + 1`` best candidates (the first ``k`` members of
+    other sets, and ``k + 1`` of its own, which are at Jaccard 1); a member's
+    neighbours are that list without itself.
     """
-    first = top_rows(sets, ["season", "gset"], [F.asc("submitter_id")], k + 1, name="_r")
+    between = top_rows(between, ["season", "s"], [F.desc("jaccard"), F.asc("t")], k, name="_t")
+    first = top_rows(sets.select("season", "leader", "submitter_id", F.size("genres").cast("bigint").alias("size")),
+                     ["season", "leader"], [F.asc("submitter_id")], k + 1, name="_r")
     others = (between.join(first.where(F.col("_r") <= k)
-                           .select("season", F.col("gset").alias("t"),
+                           .select("season", F.col("leader").alias("t"),
                                    F.col("submitter_id").alias("b")), ["season", "t"])
               .select("season", "s", "b", "shared", "jaccard"))
-    own = first.select("season", F.col("gset").alias("s"), F.col("submitter_id").alias("b"),
-                       F.col("size").cast("bigint").alias("shared"), F.lit(1.0).alias("jaccard"))
+    own = first.select("season", F.col("leader").alias("s"), F.col("submitter_id").alias("b"),
+                       F.col("size").alias("shared"), F.lit(1.0).alias("jaccard"))
     candidates = top_rows(others.unionByName(own), ["season", "s"],
                           [F.desc("jaccard"), F.asc("b")], k + 1, name="_c")
-    paired = (sets.select("season", F.col("gset").alias("s"), F.col("submitter_id").alias("a"))
+    paired = (sets.select("season", F.col("leader").alias("s"), F.col("submitter_id").alias("a"))
               .join(candidates, ["season", "s"])
               .where(F.col("a") != F.col("b")))
     best = top_rows(paired, ["season", "a"], [F.desc("jaccard"), F.asc("b")], k)
@@ -102,23 +153,24 @@ def genre_similarity_lsh(lg: League, k: int = NEIGHBOURS, orders: int = 12, dept
     sets = _genre_sets(lg)
 
     def smallest_hash(seed: int) -> Column:
-        return F.array_min(F.transform("gset", lambda genre: F.xxhash64(F.lit(seed), genre)))
+        return F.array_min(F.transform("genres", lambda genre: F.xxhash64(F.lit(seed), genre)))
 
     def hashes(order: int) -> Column:
         return F.array(*[smallest_hash(order * depth + i) for i in range(depth)])
 
     placed = number_rows_spread(
-        sets.select("season", "gset").distinct().select(
-            "season", "gset", F.posexplode(F.array(*[hashes(i) for i in range(orders)])).alias("order", "hashes")),
-        ["season", "order"], [F.asc("hashes"), F.asc("gset")], name="place")
-    blocks = placed.select("season", "order", "gset", F.floor((F.col("place") - 1) / reach).alias("block"))
+        _different_sets(sets).select("season", "leader", "genres", F.posexplode(
+            F.array(*[hashes(i) for i in range(orders)])).alias("order", "hashes")),
+        ["season", "order"], [F.asc("hashes"), F.asc("leader")], name="place")
+    blocks = placed.select("season", "order", "leader", "genres", F.floor((F.col("place") - 1) / reach).alias("block"))
     # A block meets itself and both its neighbours.
     around = F.explode(F.array(F.col("block") - 1, F.col("block"), F.col("block") + 1))
-    pairs = (blocks.select("season", "order", "block", F.col("gset").alias("s"))
-             .join(blocks.select("season", "order", around.alias("block"), F.col("gset").alias("t")),
-                   ["season", "order", "block"]).where(F.col("s") != F.col("t"))
-             .withColumn("shared", F.size(F.array_intersect("s", "t")).cast("bigint")).where("shared > 0")
-             .withColumn("jaccard", F.col("shared") / (F.size("s") + F.size("t") - F.col("shared"))))
+    pairs = (blocks.select("season", "order", "block", F.col("leader").alias("s"), F.col("genres").alias("gs"))
+             .join(blocks.select("season", "order", around.alias("block"), F.col("leader").alias("t"),
+                                 F.col("genres").alias("gt")), ["season", "order", "block"])
+             .where(F.col("s") != F.col("t"))
+             .withColumn("shared", F.size(F.array_intersect("gs", "gt")).cast("bigint")).where("shared > 0")
+             .withColumn("jaccard", F.col("shared") / (F.size("gs") + F.size("gt") - F.col("shared"))))
     # Enough of each order: of equally near sets any could hold the smaller ids.
     near = top_rows(pairs, ["season", "order", "s"], [F.desc("jaccard"), F.asc("t")], 4 * k, name="_n")
     between = near.select("season", "s", "t", "shared", "jaccard").distinct()
