@@ -84,3 +84,13 @@ def test_bootstrap_band_close_to_numpy_bootstrap(lg):
             assert abs(got["upper"] - hi) <= 0.6 * r["fit_se"] + 1e-9
             checked += 1
     assert checked > 0
+
+
+def test_band_makes_no_rows_of_single_draws(lg):
+    assert "explode" not in positions.position_trend_band(lg)._jdf.queryExecution().toString()
+
+
+def test_draws_are_hashed_as_in_sql(spark):
+    row = spark.range(1).select(F.xxhash64(F.lit(-7), F.lit(123456))).first()
+    first = positions._hashed(np.array([-7]), np.array([42], np.uint64))
+    assert positions._hashed(np.array([123456]), first).view(np.int64)[0] == row[0]

@@ -7,19 +7,23 @@ few rounds reach score low.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voteleague.functions import song_label
 from voteleague.operators.fit import fitted_with_error, line_fit
-from voteleague.operators.ranking import number_rows, number_rows_spread
+from voteleague.operators.ranking import number_rows_spread
 from voteleague.operators.votes import scope_keys, vote_totals
 from voteleague.session import checkpoint_root
 from voteleague.sources.league import League, season_filter
 
 BOOTSTRAP_RESAMPLES = 1000
+# Resampled values are worked out so many at a time.
+VALUES_AT_ONCE = 1 << 20
 
 
 def position_votes(lg: League, vote_scope: str = "track") -> DataFrame:
@@ -84,51 +88,63 @@ def position_trend_band(lg: League, resamples: int = BOOTSTRAP_RESAMPLES,
     same points. A resample whose positions are all equal takes the
     minimum-norm least-squares solution, as a pseudo-inverse fit does. The
     band is the 2.5th and 97.5th percentile of the resampled fitted values.
+
+    A season's totals, one row per position, are resampled in the task that
+    holds them; neither draws nor resampled lines are shuffled or broadcast.
     """
-    # One row per (season, position), read by every branch below: written
-    # once to the checkpoint folder instead of being recomputed per branch.
+    # Read for the fit and for the band: written once.
     checkpoint_root(lg.votes.sparkSession)
     pv = position_votes(lg).checkpoint(eager=True)
-    points = pv.where(F.col("votes").isNotNull())
-    fit = line_fit(points, ["season"], "position", "votes")
-    eligible = fit.where((F.col("n") >= 3) & (F.col("sxx") > 0)).select("season", "n")
-    # A season's n points are resampled 1000 times anyway, so numbering them
-    # in one task per season adds nothing to the largest task.
-    indexed = number_rows(points.join(eligible.select("season"), ["season"]),
-                          ["season"], [F.asc("position")], name="i")
-    draws = (eligible
-             .withColumn("b", F.explode(F.sequence(F.lit(0), F.lit(resamples - 1))))
-             .withColumn("j", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))))
-             .withColumn("i", (F.pmod(F.xxhash64("season", "b", "j", F.lit(seed)),
-                                      F.col("n")) + 1).cast("int")))
-    sample = draws.join(indexed, ["season", "i"]).select("season", "b", "position", "votes")
-    boot = line_fit(sample, ["season", "b"], "position", "votes")
-    # With every drawn position equal to c the pseudo-inverse solution is the
-    # shortest (intercept, slope) with intercept + slope * c = mean votes.
-    c = F.col("avgx")
-    flat_slope = F.col("avgy") * c / (F.lit(1.0) + c * c)
-    flat_intercept = F.col("avgy") / (F.lit(1.0) + c * c)
-    boot = boot.select(
-        "season", "b",
-        F.when(F.col("sxx") > 0, F.col("slope")).otherwise(flat_slope).alias("bs"),
-        F.when(F.col("sxx") > 0, F.col("intercept")).otherwise(flat_intercept).alias("bi"))
-    positions = pv.join(eligible.select("season"), ["season"]).select("season", "position")
-    # A season's lines lie in one array, so every position finds its percentiles in its own row.
-    lines = boot.groupBy("season").agg(F.collect_list(F.struct("bi", "bs")).alias("lines"))
-    x = F.col("position").cast("double")
-    exact = (fitted_with_error(positions.join(fit, ["season"]), "position").join(lines, ["season"])
-             .withColumn("ys", F.sort_array(F.transform("lines", lambda line: line["bi"] + line["bs"] * x))))
-    return exact.select(
-        "season", "position", "fitted",
-        F.least(_percentile("ys", 0.025), F.col("fitted")).alias("lower"),
-        F.greatest(_percentile("ys", 0.975), F.col("fitted")).alias("upper"))
-
-
-def _percentile(ordered: str, share: float) -> Column:
-    """The percentile of a sorted array, interpolated between its two nearest values."""
-    place = F.lit(share) * (F.size(ordered) - 1)
-    below = F.get(ordered, F.floor(place).cast("int"))
-    return below + (place - F.floor(place)) * (F.get(ordered, F.ceil(place).cast("int")) - below)
+    fit = line_fit(pv, ["season"], "position", "votes").where((F.col("n") >= 3) & (F.col("sxx") > 0))
+    fitted = fitted_with_error(pv.join(fit, ["season"]), "position")
+    return fitted.select("season", "position", F.col("votes").cast("double"), "fitted").groupBy("season").applyInPandas(
+        _resampled_band(resamples, seed), "season int, position int, fitted double, lower double, upper double")
+
+
+def _hashed(values: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """The 64-bit xxHash of 32-bit integers, as the SQL function ``xxhash64`` gives it."""
+    p1, p2, p3, p5 = (np.uint64(p) for p in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
+                                             0x27D4EB2F165667C5))
+    h = (seeds + (p5 + np.uint64(4))) ^ (values.astype(np.uint64) & np.uint64(0xFFFFFFFF)) * p1
+    h = (h << np.uint64(23) | h >> np.uint64(41)) * p2 + p3
+    h = (h ^ h >> np.uint64(33)) * p2
+    h = (h ^ h >> np.uint64(29)) * p3
+    return h ^ h >> np.uint64(32)
+
+
+def _resampled_band(resamples: int, seed: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    def band(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("position", ignore_index=True)
+        points = rows[rows["votes"].notna()]
+        x, y = points["position"].to_numpy(np.float64), points["votes"].to_numpy()
+        season = _hashed(rows["season"].to_numpy()[:1], np.array([42], np.uint64))
+        draws = np.arange(1, len(x) + 1)
+        intercepts, slopes = np.empty(resamples), np.empty(resamples)
+        at_once = max(1, VALUES_AT_ONCE // len(x))
+        for start in range(0, resamples, at_once):
+            some = slice(start, min(start + at_once, resamples))
+            drawn = _hashed(np.array([seed]), _hashed(draws, _hashed(np.arange(start, some.stop), season)[:, None]))
+            drawn = drawn.view(np.int64) % len(x)
+            xs, ys = x[drawn], y[drawn]
+            mean_x, mean_y = xs.mean(axis=1), ys.mean(axis=1)
+            xs -= mean_x[:, None]
+            sxx, sxy = (xs * xs).sum(axis=1), (xs * ys).sum(axis=1)
+            # With every drawn position equal to c the pseudo-inverse solution is the
+            # shortest (intercept, slope) with intercept + slope * c = mean votes.
+            flat = sxx == 0
+            slopes[some] = np.where(flat, mean_y * mean_x / (1 + mean_x * mean_x), sxy / np.where(flat, 1, sxx))
+            intercepts[some] = np.where(flat, mean_y / (1 + mean_x * mean_x), mean_y - slopes[some] * mean_x)
+        places = rows["position"].to_numpy(np.float64)
+        bounds = np.empty((2, len(places)))
+        at_once = max(1, VALUES_AT_ONCE // resamples)
+        for start in range(0, len(places), at_once):
+            some = slice(start, start + at_once)
+            bounds[:, some] = np.percentile(intercepts + slopes * places[some, None], [2.5, 97.5], axis=1)
+        fitted = rows["fitted"].to_numpy()
+        return rows[["season", "position", "fitted"]].assign(
+            lower=np.minimum(bounds[0], fitted), upper=np.maximum(bounds[1], fitted))
+
+    return band
 
 
 # DuckDB statements stating what each report returns.
