@@ -63,6 +63,21 @@ def test_ingest_drops_repeats_across_batches_and_restarts(spark, votes):
     assert got.exceptAll(want).count() == 0
 
 
+def test_ingest_reads_only_the_stored_seasons_that_arrive(spark, votes):
+    base = tempfile.mkdtemp(prefix="ingest-")
+    seasons = [r.season for r in votes.select("season").distinct().orderBy("season").collect() if r.season is not None]
+    arriving = votes.where(F.col("season") == seasons[0])
+    # Made up for the test: a stored season whose file cannot be read.
+    os.makedirs(f"{base}/store/season=999999")
+    with open(f"{base}/store/season=999999/part-0.parquet", "w") as file:
+        file.write("not a table")
+    for _ in range(2):
+        _drop_files(arriving, os.path.join(base, "src", "votes.parquet"), 1)
+        _run(start_vote_ingest(spark, os.path.join(base, "src"), f"{base}/store", f"{base}/ck"))
+    stored = spark.read.parquet(f"{base}/store/season={seasons[0]}")
+    assert stored.count() == arriving.distinct().count()
+
+
 def test_live_totals_equal_batch_reports(spark, votes):
     root = os.path.join(data_root(), "odd")
     lg = League.read(spark, root)
