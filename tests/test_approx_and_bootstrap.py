@@ -92,5 +92,6 @@ def test_band_makes_no_rows_of_single_draws(lg):
 
 def test_draws_are_hashed_as_in_sql(spark):
     row = spark.range(1).select(F.xxhash64(F.lit(-7), F.lit(123456))).first()
-    first = positions._hashed(np.array([-7]), np.array([42], np.uint64))
-    assert positions._hashed(np.array([123456]), first).view(np.int64)[0] == row[0]
+    hashed = positions._integer_hash()
+    first = hashed(np.array([-7]), np.array([42], np.uint64))
+    assert hashed(np.array([123456]), first).view(np.int64)[0] == row[0]

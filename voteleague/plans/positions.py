@@ -101,29 +101,35 @@ def position_trend_band(lg: League, resamples: int = BOOTSTRAP_RESAMPLES,
         _resampled_band(resamples, seed), "season int, position int, fitted double, lower double, upper double")
 
 
-def _hashed(values: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """The 64-bit xxHash of 32-bit integers, as the SQL function ``xxhash64`` gives it."""
-    p1, p2, p3, p5 = (np.uint64(p) for p in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
-                                             0x27D4EB2F165667C5))
-    h = (seeds + (p5 + np.uint64(4))) ^ (values.astype(np.uint64) & np.uint64(0xFFFFFFFF)) * p1
-    h = (h << np.uint64(23) | h >> np.uint64(41)) * p2 + p3
-    h = (h ^ h >> np.uint64(33)) * p2
-    h = (h ^ h >> np.uint64(29)) * p3
-    return h ^ h >> np.uint64(32)
+def _integer_hash() -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that travels with the task, so workers need not have this package."""
+    def hashed(values: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+        """The 64-bit xxHash of 32-bit integers, as the SQL function ``xxhash64`` gives it."""
+        p1, p2, p3, p5 = (np.uint64(p) for p in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
+                                                 0x27D4EB2F165667C5))
+        h = (seeds + (p5 + np.uint64(4))) ^ (values.astype(np.uint64) & np.uint64(0xFFFFFFFF)) * p1
+        h = (h << np.uint64(23) | h >> np.uint64(41)) * p2 + p3
+        h = (h ^ h >> np.uint64(33)) * p2
+        h = (h ^ h >> np.uint64(29)) * p3
+        return h ^ h >> np.uint64(32)
+
+    return hashed
 
 
 def _resampled_band(resamples: int, seed: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    hashed = _integer_hash()
+
     def band(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("position", ignore_index=True)
         points = rows[rows["votes"].notna()]
         x, y = points["position"].to_numpy(np.float64), points["votes"].to_numpy()
-        season = _hashed(rows["season"].to_numpy()[:1], np.array([42], np.uint64))
+        season = hashed(rows["season"].to_numpy()[:1], np.array([42], np.uint64))
         draws = np.arange(1, len(x) + 1)
         intercepts, slopes = np.empty(resamples), np.empty(resamples)
         at_once = max(1, VALUES_AT_ONCE // len(x))
         for start in range(0, resamples, at_once):
             some = slice(start, min(start + at_once, resamples))
-            drawn = _hashed(np.array([seed]), _hashed(draws, _hashed(np.arange(start, some.stop), season)[:, None]))
+            drawn = hashed(np.array([seed]), hashed(draws, hashed(np.arange(start, some.stop), season)[:, None]))
             drawn = drawn.view(np.int64) % len(x)
             xs, ys = x[drawn], y[drawn]
             mean_x, mean_y = xs.mean(axis=1), ys.mean(axis=1)
