@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from tests.conftest import data_root
 from voteleague.plans.roster import competitor_directory
-from voteleague.sources import quality
+from voteleague.sources import quality, store
 from voteleague.sources.directory import merge_directory, write_directory
 from voteleague.sources.exports import read_export_archives, read_export_csv
 from voteleague.sources.league import League, read_table
@@ -230,3 +230,16 @@ def test_fetch_with_a_compound_key(spark):
     assert sorted((r["artists"], r["title"], r["tags"]) for r in got.collect()) == [
         ("A", "x", ["Ax"]), ("B", "y", ["By"])]
     assert successful(got).columns == ["artists", "title", "tags"]
+
+
+def test_small_seasons_are_dealt_over_the_tasks_and_large_ones_cut(spark, monkeypatch):
+    rows = spark.range(600).select(F.col("id"), (F.col("id") % 60).cast("int").alias("season"))
+    tasks = (store.by_season(rows).withColumn("task", F.spark_partition_id())
+             .groupBy("season").agg(F.collect_set("task").alias("tasks")).collect())
+    assert all(len(r.tasks) == 1 for r in tasks)
+    assert len({r.tasks[0] for r in tasks}) > 4
+    monkeypatch.setattr(store, "ROWS_PER_TASK", 100)
+    one = rows.withColumn("season", F.when(F.col("id") < 500, 1).otherwise(F.col("season")))
+    dealt = store.by_season(one)
+    assert dealt.where("season = 1").select(F.spark_partition_id()).distinct().count() > 1
+    assert dealt.exceptAll(one).isEmpty() and dealt.count() == 600
