@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
+from tests.league_rows import golden_league
 from voteleague import League
 from voteleague.plans import text, voting
 from voteleague.plans.refresh import refresh_reports
@@ -95,6 +96,19 @@ def test_wide_grid_matches_long_grid(spark):
             assert row[name] == long[(row["voter"], name)]
 
 
+def test_wide_grid_needs_only_pairs_joined_by_a_vote(spark, monkeypatch):
+    def every_pair(*_args, **_kwargs):
+        raise AssertionError("every voter was paired with every submitter")
+
+    monkeypatch.setattr(voting, "zero_filled", every_pair)
+    rows = {r["voter"]: r.asDict() for r in voting.voter_submitter_matrix_wide(golden_league(spark), 1).collect()}
+    assert rows == {
+        "Ada": {"season": 1, "voter": "Ada", "Ada": 0, "Bo": -1, "Cy": 3},
+        "Bo": {"season": 1, "voter": "Bo", "Ada": 3, "Bo": 0, "Cy": 2},
+        "Cy": {"season": 1, "voter": "Cy", "Ada": 2, "Bo": 1, "Cy": 0},
+    }
+
+
 def test_refresh_writes_every_report_and_replaces_only_loaded_seasons(spark):
     root = os.path.join(data_root(), "sf0.001")
     out = tempfile.mkdtemp(prefix="reports-")
