@@ -148,3 +148,17 @@ def test_arriving_submissions_get_their_lookups(spark):
     got = {r.track_uri: (r.artist_genres, r.track_tags, r.track_length_seconds)
            for r in spark.read.parquet(f"{base}/out").collect()}
     assert got == {"t1": (["rock"], ["indie", "pop"], 62), "t2": (None, None, None)}
+
+
+def test_a_season_gets_one_file_from_a_batch_of_submissions(spark):
+    base = tempfile.mkdtemp(prefix="enrich-files-")
+    source = os.path.join(base, "src", "submissions.parquet")
+    when = dt.datetime(2024, 1, 1)
+    rows = [(f"t{i}", "x", None, "A", "c1", when, None, "r", True, season) for i in range(40) for season in (1, 2, 3)]
+    _drop_files(spark.createDataFrame(rows, SUBMISSIONS), source, 4)
+    lookups = League.of(tracks=spark.createDataFrame([], TRACKS), artists=spark.createDataFrame([], ARTISTS),
+                        tags=spark.createDataFrame([], TAGS))
+    _run(start_submission_enrichment(spark, f"{base}/src", lookups, f"{base}/out", f"{base}/ck"))
+    written = spark.read.parquet(f"{base}/out")
+    assert written.count() == len(rows)
+    assert len(written.inputFiles()) == 3

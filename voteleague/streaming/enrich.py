@@ -6,7 +6,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from voteleague.plans.enrichment import TAGS_KEPT, track_facts
-from voteleague.sources.league import League
+from voteleague.sources.league import League, read_table
+from voteleague.sources.store import by_season, season_pieces
 from voteleague.streaming.sources import stream_table
 
 
@@ -18,8 +19,10 @@ def start_submission_enrichment(spark: SparkSession, source_root: str, lg: Leagu
     Artist genres and length come from the track lookups. An arriving
     submission's tags come from its own (artists, title) pair: the other
     submissions of its track may not have arrived yet, so the batch rule of
-    choosing one pair per track does not apply here.
+    choosing one pair per track does not apply here. Each batch is clustered by
+    season before it is written, so a season gets few files from it.
     """
+    pieces = season_pieces(read_table(spark, source_root, "submissions"))
     subs = stream_table(spark, source_root, "submissions", max_files_per_trigger)
     facts = track_facts(lg.tracks, lg.artists)
     per_pair = lg.tags.groupBy("artists", "title").agg(
@@ -29,7 +32,7 @@ def start_submission_enrichment(spark: SparkSession, source_root: str, lg: Leagu
     enriched = (subs.join(facts, ["track_uri"], "left")
                 .join(tags, ["artists", "title"], "left")
                 .select(*subs.columns, "artist_genres", "track_tags", "track_length_seconds"))
-    writer = (enriched.writeStream.outputMode("append").format("parquet")
+    writer = (by_season(enriched, pieces).writeStream.outputMode("append").format("parquet")
               .partitionBy("season").option("path", out)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
