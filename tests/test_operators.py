@@ -1,5 +1,9 @@
 """Building blocks against brute-force versions on small generated rows."""
 
+import contextlib
+import io
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -47,6 +51,24 @@ def test_zero_filled_grid_is_full_product_per_season(spark):
     assert got == [(1, "a", 1, 3), (1, "a", 2, 0), (1, "b", 1, 0), (1, "b", 2, 1), (2, "c", 1, 4)]
 
 
+def test_zero_filled_grid_is_not_shuffled(spark):
+    names = spark.range(40).selectExpr("cast(id % 1 AS int) AS season", "concat('n', id) AS name")
+    points = spark.range(3000).selectExpr("cast(id % 1 AS int) AS season", "cast(id AS int) AS points")
+    cells = names.join(points, "season").where("points % 40 = cast(substr(name, 2) AS int)").withColumn("cnt", F.lit(7))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        grid = zero_filled(cells, names, points, "cnt")
+        with contextlib.redirect_stdout(io.StringIO()) as plan:
+            grid.explain()
+        assert "Exchange hashpartitioning(season" in plan.getvalue()
+        assert not re.search(r"hashpartitioning\(season#\w+, name#\w+, points#", plan.getvalue())
+        row = grid.agg(F.count("*"), F.count_distinct("name", "points"), F.sum("cnt")).first()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert tuple(row) == (120_000, 120_000, 21_000)
+
+
 def test_line_fit_matches_numpy(spark):
     rng = np.random.default_rng(3)
     xs = np.arange(1, 13, dtype=float)
