@@ -40,6 +40,18 @@ def test_readers_see_one_version_in_all_tables(spark, tmp_path):
     assert_same(spark_rows(league.read().votes), spark_rows(early.votes))
 
 
+def test_files_of_a_load_do_not_grow_with_its_seasons(spark, tmp_path):
+    columns = {"season": F.col("id").cast("int"), "points": F.lit(1), "created": F.lit(0).cast("timestamp")}
+    tables = {name: spark.range(300).select(*[
+        columns.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema])
+        for name, schema in EXPORT_TABLES.items()}
+    league = VersionedLeague(spark, str(tmp_path))
+    league.load(tables)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(list((tmp_path / "loads").rglob("*.parquet/**/part-*.parquet"))) <= 4 * tasks
+    assert league.history().where("rows = 1").count() == 4 * 300
+
+
 def test_refreshed_rankings_equal_fresh_ones(spark, tmp_path):
     lg = League.read(spark, os.path.join(data_root(), "sf0.001"))
     stored, fresh = str(tmp_path / "stored"), str(tmp_path / "fresh")

@@ -65,7 +65,9 @@ class VersionedLeague:
 
         def write(name: str) -> DataFrame:
             rows = tables[name].select(*EXPORT_TABLES[name].fieldNames())
-            by_season(rows).write.partitionBy("season").parquet(table_path(folder, name))
+            # Versions say where a season lies, so it needs no folder of its own; sorted
+            # by season, a file's blocks hold few seasons, and readers skip the others.
+            by_season(rows).sortWithinPartitions("season").write.parquet(table_path(folder, name))
             stored = self.spark.read.schema(rows.schema).parquet(table_path(folder, name))
             return stored.select(F.lit(name).alias("table_name"), "season").distinct()
 
