@@ -50,3 +50,11 @@ def test_season_filter_reaches_the_scan(spark):
     lg = League.read(spark, os.path.join(data_root(), "sf0.001"), seasons=[1, 2])
     plan = plan_text(lg.votes)
     assert re.search(r"PushedFilters: \[[^\]]*In\(season", plan)
+
+
+@pytest.mark.parametrize("name", ["genre_affinity", "voted_genres"])
+def test_genres_travel_with_votes_as_lists(lg, name):
+    """Counting genres per voter must not shuffle a row for every vote and genre."""
+    plan = plan_text(REPORTS[name].build(lg))
+    assert re.search(r"hashpartitioning\(season#\w+, voter_id#\w+, \d+\)", plan)
+    assert not re.search(r"hashpartitioning\(season#\w+, voter_id#\w+, genre#", plan)

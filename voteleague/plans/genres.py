@@ -8,6 +8,8 @@ gathers a list of lists.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +45,19 @@ def submitted_genres(lg: League, min_count: int = 1, name: str | None = None) ->
     return counts.where(F.col("cnt") >= min_count).select("season", "submitter", "genre", "cnt")
 
 
+def _genres_by_voter(votes: DataFrame, occurrences: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each vote row with each genre among the matching ``occurrences``, and how many ``times`` it occurs.
+
+    A vote takes its genres as one list to the task that holds its voter, so
+    counting them per voter shuffles a row for each vote, not for each genre.
+    """
+    lists = (occurrences.groupBy(*keys, "genre").agg(F.count(F.lit(1)).alias("times"))
+             .groupBy(*keys).agg(F.collect_list(F.struct("genre", "times")).alias("genres")))
+    rest = [c for c in votes.columns if c not in keys or c == "season"]
+    return (votes.join(lists, list(keys)).select(*rest, "genres").repartition("season", "voter_id")
+            .select(*rest, F.inline("genres")))
+
+
 def voted_genres(lg: League, min_count: int = 2, name: str | None = None,
                  vote_scope: str = "track") -> DataFrame:
     """How often each genre occurs on the tracks each voter name has a vote row for.
@@ -52,11 +67,8 @@ def voted_genres(lg: League, min_count: int = 2, name: str | None = None,
     the vote's own round does. ``name`` keeps one person's rows.
     """
     keys = scope_keys(vote_scope)
-    per_track = (submission_genres(lg, *keys)
-                 .groupBy(*keys, "genre").agg(F.count(F.lit(1)).alias("g")))
-    per_voter = lg.votes.groupBy(*keys, "voter_id").agg(F.count(F.lit(1)).alias("n"))
-    by_id = (per_voter.join(per_track, list(keys))
-             .groupBy("season", "voter_id", "genre").agg(F.sum(F.col("n") * F.col("g")).alias("c")))
+    by_id = (_genres_by_voter(lg.votes.select(*keys, "voter_id"), submission_genres(lg, *keys), keys)
+             .groupBy("season", "voter_id", "genre").agg(F.sum("times").alias("c")))
     people = roster(lg.competitors, "voter_id", "voter")
     if name is not None:
         people = people.where(F.col("voter") == F.lit(name))
@@ -122,15 +134,13 @@ def genre_affinity(lg: League) -> DataFrame:
 
     A vote gives its points once to every distinct genre of the submission.
     """
-    per_voter = vote_totals(lg.votes, [*BY_ROUND, "voter_id"])
-    per_sub = (enriched_submissions(lg)
-               .select(*BY_ROUND, F.explode(F.array_distinct(genre_list())).alias("genre"))
-               .where(F.col("genre").isNotNull())
-               .groupBy(*BY_ROUND, "genre").agg(F.count(F.lit(1)).alias("m")))
-    joined = per_voter.join(per_sub, list(BY_ROUND))
-    out = joined.groupBy("season", "voter_id", "genre").agg(
-        F.coalesce(F.sum(F.col("points") * F.col("m")), F.lit(0)).cast("bigint").alias("points"),
-        F.sum(F.col("rows") * F.col("m")).alias("votes"))
+    occurrences = (enriched_submissions(lg)
+                   .select(*BY_ROUND, F.explode(F.array_distinct(genre_list())).alias("genre"))
+                   .where(F.col("genre").isNotNull()))
+    voted = _genres_by_voter(lg.votes.select(*BY_ROUND, "voter_id", "points"), occurrences, BY_ROUND)
+    out = voted.groupBy("season", "voter_id", "genre").agg(
+        F.coalesce(F.sum(F.col("points") * F.col("times")), F.lit(0)).cast("bigint").alias("points"),
+        F.sum("times").alias("votes"))
     return out.select("season", "voter_id", "genre", "points", "votes")
 
 
