@@ -58,3 +58,9 @@ def test_genres_travel_with_votes_as_lists(lg, name):
     plan = plan_text(REPORTS[name].build(lg))
     assert re.search(r"hashpartitioning\(season#\w+, voter_id#\w+, \d+\)", plan)
     assert not re.search(r"hashpartitioning\(season#\w+, voter_id#\w+, genre#", plan)
+
+
+def test_taste_similarity_reads_the_votes_once(lg):
+    """What it lists comes from the stored vectors; each use of them must not sum up the votes again."""
+    files = REPORTS["taste_similarity"].build(lg).inputFiles()
+    assert files and not any("votes.parquet" in f for f in files)

@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voteleague.operators.grid import CELLS_PER_PIECE, axis_pairs
@@ -21,7 +21,7 @@ from voteleague.operators.ranking import number_rows_spread, top_rows
 from voteleague.operators.votes import BY_ROUND
 from voteleague.plans.enrichment import ENRICHED_SQL_CTE as _ENRICHED
 from voteleague.plans.genres import submission_genres
-from voteleague.session import checkpoint_root
+from voteleague.session import checkpoint_root, written_once
 from voteleague.sources.league import League
 
 NEIGHBOURS = 5
@@ -185,23 +185,23 @@ def taste_similarity(lg: League) -> DataFrame:
     non-NULL points. Pairs a < b are listed when they share a coordinate
     where both sums are non-zero; ``common`` counts such coordinates.
     """
-    vectors = (lg.votes.where(F.col("points").isNotNull())
-               .groupBy(*BY_ROUND, "voter_id").agg(F.sum("points").alias("v")))
-    norms = vectors.groupBy("season", "voter_id").agg(
-        F.sqrt(F.sum(F.col("v") * F.col("v")).cast("double")).alias("norm"))
-    nonzero = vectors.where(F.col("v") != 0)
-    left = nonzero.select(*BY_ROUND, F.col("voter_id").alias("a"), F.col("v").alias("va"))
-    right = nonzero.select(*BY_ROUND, F.col("voter_id").alias("b"), F.col("v").alias("vb"))
+    # Dealt by voter, the votes are summed up and give each voter's norm in the same task.
+    mine = Window.partitionBy("season", "voter_id")
+    vectors = (lg.votes.where(F.col("points").isNotNull()).select(*BY_ROUND, "voter_id", "points")
+               .repartition("season", "voter_id")
+               .groupBy(*BY_ROUND, "voter_id").agg(F.sum("points").alias("v"))
+               .withColumn("squares", F.sum(F.col("v") * F.col("v")).over(mine)).where(F.col("v") != 0))
+    vectors = written_once(vectors, "taste-vectors")
+    left = vectors.select(*BY_ROUND, *[F.col(c).alias(n) for c, n in (("voter_id", "a"), ("v", "va"), ("squares", "na"))])
+    right = vectors.select(*BY_ROUND, *[F.col(c).alias(n) for c, n in (("voter_id", "b"), ("v", "vb"), ("squares", "nb"))])
     pairs = (axis_pairs(left, right, on=BY_ROUND)
              .where(F.col("a") < F.col("b"))
              .groupBy("season", "a", "b").agg(
                  F.count(F.lit(1)).alias("common"),
-                 F.sum(F.col("va") * F.col("vb")).alias("dot")))
-    na = norms.select("season", F.col("voter_id").alias("a"), F.col("norm").alias("na"))
-    nb = norms.select("season", F.col("voter_id").alias("b"), F.col("norm").alias("nb"))
-    out = pairs.join(na, ["season", "a"]).join(nb, ["season", "b"])
-    return out.select("season", "a", "b", "common",
-                      (F.col("dot") / (F.col("na") * F.col("nb"))).alias("cosine"))
+                 F.sum(F.col("va") * F.col("vb")).alias("dot"),
+                 F.max("na").alias("na"), F.max("nb").alias("nb")))
+    norms = F.sqrt(F.col("na").cast("double")) * F.sqrt(F.col("nb").cast("double"))
+    return pairs.select("season", "a", "b", "common", (F.col("dot") / norms).alias("cosine"))
 
 
 def also_liked_tracks(lg: League, k: int = 10) -> DataFrame:
