@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voteleague.operators.votes import BY_ROUND, vote_totals
+from voteleague.operators.votes import BY_ROUND
 from voteleague.plans.enrichment import ENRICHED_SQL_CTE
 from voteleague.plans.genres import submission_genres
 from voteleague.sources.league import League
@@ -18,7 +18,7 @@ def competitor_lookback(lg: League) -> DataFrame:
     points are left out. Only sums and counts above 0 qualify, and ties go to the
     smaller text. A person without any keeps a row of NULLs.
     """
-    given = (vote_totals(lg.votes.where("points is not null"), [*BY_ROUND, "voter_id"])
+    given = (lg.votes.where("points is not null").select(*BY_ROUND, "voter_id", "points")
              .join(lg.submissions.groupBy(*BY_ROUND, "submitter_id").agg(F.count(F.lit(1)).alias("copies")),
                    list(BY_ROUND))
              .where("voter_id <> submitter_id")
