@@ -5,6 +5,7 @@ import pytest
 
 from tests.league_rows import golden_league
 from voteleague import League
+from voteleague.plans import ratings
 from voteleague.plans.ratings import competitor_ratings
 from voteleague.plans.scopes import vote_scope_comparison
 from voteleague.plans.songs import song_catalogue
@@ -51,6 +52,18 @@ def test_ratings_solve_the_least_squares_problem(spark):
     assert max(gaps.values()) - min(gaps.values()) < 1e-7
 
 
+def test_rating_steps_shuffle_no_ids(spark, monkeypatch):
+    seen, step = [], ratings._with_change
+
+    def watched(people, cells, pull):
+        seen.append({kind for _, kind in cells.dtypes})
+        return step(people, cells, pull)
+
+    monkeypatch.setattr(ratings, "_with_change", watched)
+    rated(spark, {(1, "r", f"t{i}", f"p{i}"): i for i in range(4)})
+    assert seen and not any("string" in kinds for kinds in seen)
+
+
 def test_ratings_of_no_entries(spark):
     lg = League.of(submissions=spark.createDataFrame([], SUBMISSION), votes=spark.createDataFrame([], VOTE))
     assert competitor_ratings(lg).count() == 0

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voteleague.operators.votes import BY_ROUND, vote_totals
-from voteleague.session import checkpoint_root
+from voteleague.session import checkpoint_root, written_once
 from voteleague.sources.league import League
 
 ROUND = ["season", "round_id"]
@@ -38,18 +38,22 @@ def competitor_ratings(lg: League, pull: float = 10.0, accuracy: float = 1e-9) -
              .join(vote_totals(lg.votes, BY_ROUND).select(*BY_ROUND, "points"), list(BY_ROUND), "left")
              .groupBy(*ROUND, "submitter_id")
              .agg(F.count(F.lit(1)).alias("entries"), F.coalesce(F.sum("points"), F.lit(0)).alias("points")))
-    cells = cells.checkpoint()
+    cells = written_once(cells, "entries")
+    # Every step shuffles the entries, so they carry numbers instead of long ids.
     rounds = cells.groupBy(*ROUND).agg(F.sum("entries").alias("size"),
                                        (F.sum("points") / F.sum("entries")).alias("mean"))
+    rounds = written_once(rounds.withColumn("round", F.monotonically_increasing_id()), "rated-rounds")
+    people = cells.groupBy("submitter_id").agg(F.count_distinct("season").alias("seasons"))
+    people = written_once(people.withColumn("person", F.monotonically_increasing_id()), "rated-people")
     surplus = F.col("points") - F.col("entries") * F.col("mean")
-    cells = cells.join(rounds, ROUND).withColumn("surplus", surplus).checkpoint()
+    cells = (cells.join(rounds, ROUND).join(people, "submitter_id")
+             .select("round", "person", "entries", "points", "size", surplus.alias("surplus")).checkpoint())
     mean = cells.agg(F.sum("points") / F.sum("entries")).first()[0]
 
     weight = F.col("entries") + F.lit(float(pull))
-    people = cells.groupBy("submitter_id").agg(
-        F.sum("entries").alias("entries"), F.count_distinct("season").alias("seasons"),
-        F.lit(0.0).alias("strength"), F.sum("surplus").alias("left"))
-    people = people.withColumn("way", F.col("left") / weight).checkpoint()
+    sums = cells.groupBy("person").agg(
+        F.sum("entries").alias("entries"), F.lit(0.0).alias("strength"), F.sum("surplus").alias("left"))
+    people = people.join(sums, "person").withColumn("way", F.col("left") / weight).checkpoint()
 
     def remainder(df: DataFrame) -> tuple[float, float]:
         row = df.agg(F.sum(F.col("left") * F.col("left") / weight), F.max(F.abs("left"))).first()
@@ -68,9 +72,9 @@ def competitor_ratings(lg: League, pull: float = 10.0, accuracy: float = 1e-9) -
 
 def _with_change(people: DataFrame, cells: DataFrame, pull: float) -> DataFrame:
     """Add how much each equation's left side changes when strengths move by ``way``."""
-    levels = (cells.join(people.select("submitter_id", "way"), "submitter_id").groupBy(*ROUND)
+    levels = (cells.join(people.select("person", "way"), "person").groupBy("round")
               .agg((F.sum(F.col("entries") * F.col("way")) / F.max("size")).alias("level")))
-    moved = (cells.select(*ROUND, "submitter_id", F.col("entries").alias("n")).join(levels, ROUND)
-             .groupBy("submitter_id").agg(F.sum(F.col("n") * F.col("level")).alias("levels")))
+    moved = (cells.select("round", "person", F.col("entries").alias("n")).join(levels, "round")
+             .groupBy("person").agg(F.sum(F.col("n") * F.col("level")).alias("levels")))
     change = (F.col("entries") + F.lit(float(pull))) * F.col("way") - F.col("levels")
-    return people.join(moved, "submitter_id").withColumn("change", change).drop("levels")
+    return people.join(moved, "person").withColumn("change", change).drop("levels")
