@@ -5,6 +5,7 @@ import pytest
 
 from tests.league_rows import golden_league
 from voteleague import League
+from voteleague.operators.votes import BY_ROUND, BY_TRACK, vote_totals
 from voteleague.plans import ratings
 from voteleague.plans.ratings import competitor_ratings
 from voteleague.plans.scopes import vote_scope_comparison
@@ -64,6 +65,13 @@ def test_rating_steps_shuffle_no_ids(spark, monkeypatch):
     assert seen and not any("string" in kinds for kinds in seen)
 
 
+def test_vote_totals_add_up_from_finer_totals(spark):
+    rows = [(1, "r1", "t", 2), (1, "r1", "t", None), (1, "r2", "t", 3), (1, "r2", "u", None)]
+    votes = spark.createDataFrame(rows, VOTE)
+    finer = vote_totals(vote_totals(votes, BY_ROUND), BY_TRACK)
+    assert sorted(map(tuple, finer.collect())) == [(1, "t", 5, 2, 3), (1, "u", None, 0, 1)]
+
+
 def test_ratings_of_no_entries(spark):
     lg = League.of(submissions=spark.createDataFrame([], SUBMISSION), votes=spark.createDataFrame([], VOTE))
     assert competitor_ratings(lg).count() == 0
