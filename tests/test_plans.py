@@ -64,3 +64,8 @@ def test_taste_similarity_reads_the_votes_once(lg):
     """What it lists comes from the stored vectors; each use of them must not sum up the votes again."""
     files = REPORTS["taste_similarity"].build(lg).inputFiles()
     assert files and not any("votes.parquet" in f for f in files)
+
+
+def test_lookback_joins_votes_without_grouping_them_first(lg):
+    plan = plan_text(REPORTS["competitor_lookback"].build(lg))
+    assert not re.search(r"hashpartitioning\(season#\w+, round_id#\w+, track_uri#\w+, voter_id#", plan)
