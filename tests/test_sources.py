@@ -243,3 +243,13 @@ def test_small_seasons_are_dealt_over_the_tasks_and_large_ones_cut(spark, monkey
     dealt = store.by_season(one)
     assert dealt.where("season = 1").select(F.spark_partition_id()).distinct().count() > 1
     assert dealt.exceptAll(one).isEmpty() and dealt.count() == 600
+
+
+def test_a_load_that_empties_no_season_opens_no_stored_files(spark, tmp_path, monkeypatch):
+    def opened(*_):
+        raise AssertionError("the stored seasons were opened")
+
+    monkeypatch.setattr(store, "stored_seasons", opened)
+    people = spark.createDataFrame([("a", "Ann", 1), ("b", "Bo", 2)], "competitor_id string, name string, season int")
+    ingest_exports({"competitors": people}, str(tmp_path / "store"), str(tmp_path / "bad"))
+    assert read_table(spark, str(tmp_path / "store"), "competitors").count() == 2
