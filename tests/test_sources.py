@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tests.conftest import data_root
+from voteleague import jobs
 from voteleague.plans.roster import competitor_directory
 from voteleague.sources import quality, store
 from voteleague.sources.directory import merge_directory, write_directory
@@ -253,3 +254,16 @@ def test_a_load_that_empties_no_season_opens_no_stored_files(spark, tmp_path, mo
     people = spark.createDataFrame([("a", "Ann", 1), ("b", "Bo", 2)], "competitor_id string, name string, season int")
     ingest_exports({"competitors": people}, str(tmp_path / "store"), str(tmp_path / "bad"))
     assert read_table(spark, str(tmp_path / "store"), "competitors").count() == 2
+
+
+def test_clean_rows_of_many_seasons_take_few_files(spark, tmp_path, monkeypatch):
+    ids = ["round_id", "competitor_id", "submitter_id", "voter_id", "track_uri"]
+    rows = spark.range(1, 301).select(F.col("id").cast("int").alias("season"), F.lit(1).alias("points"),
+                                      *[F.lit("x").alias(c) for c in ids])
+    for name in ("competitors", "rounds", "submissions", "votes"):
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    monkeypatch.setattr(jobs, "work_dir", lambda spark, purpose: f"{tmp_path}/{purpose}")
+    assert jobs.quarantine_bad_rows(spark, str(tmp_path)).isEmpty()
+    clean = tmp_path / "quarantine" / "clean" / "votes.parquet"
+    assert spark.read.parquet(str(clean)).count() == 300
+    assert len(list(clean.rglob("part-*"))) < 100

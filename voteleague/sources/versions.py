@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from voteleague.sources.league import League, table_path
 from voteleague.sources.schemas import EXPORT_TABLES
-from voteleague.sources.store import by_season
+from voteleague.sources.store import write_together
 
 PLACES = "table_name string, season int, load string, version int"
 
@@ -65,9 +65,8 @@ class VersionedLeague:
 
         def write(name: str) -> DataFrame:
             rows = tables[name].select(*EXPORT_TABLES[name].fieldNames())
-            # Versions say where a season lies, so it needs no folder of its own; sorted
-            # by season, a file's blocks hold few seasons, and readers skip the others.
-            by_season(rows).sortWithinPartitions("season").write.parquet(table_path(folder, name))
+            # Versions say where a season lies, so it needs no folder of its own.
+            write_together(rows, table_path(folder, name))
             stored = self.spark.read.schema(rows.schema).parquet(table_path(folder, name))
             return stored.select(F.lit(name).alias("table_name"), "season").distinct()
 
