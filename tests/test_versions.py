@@ -62,3 +62,17 @@ def test_refreshed_rankings_equal_fresh_ones(spark, tmp_path):
         refresh_season_sums(final, stored, F.col("season") > 0)
         refresh_season_sums(final, fresh)
         assert_same(spark_rows(all_time_rankings(spark, stored)), spark_rows(all_time_rankings(spark, fresh)))
+
+
+def test_sums_of_many_seasons_take_few_files(spark, tmp_path):
+    seasons = spark.range(1, 301).select(F.col("id").cast("int").alias("season"), F.lit("t").alias("track_uri"))
+    lg = League.of(competitors=seasons.withColumn("competitor_id", F.lit("c")),
+                   submissions=seasons.withColumns({"submitter_id": F.lit("c"), "artists": F.lit("a"), "title": F.lit("b")}),
+                   votes=seasons.withColumn("points", F.lit(2)))
+    path = str(tmp_path / "sums")
+    refresh_season_sums(lg, path)
+    # Season 7 comes back without votes.
+    refresh_season_sums(lg.replace(votes=lg.votes.where("season <> 7")), path, [7])
+    ranked = {(r.kind, r.item, r.points, r.seasons) for r in all_time_rankings(spark, path).collect()}
+    assert ranked == {("competitor", "c", 598, 299), ("song", "a - b", 598, 299)}
+    assert len(list((tmp_path / "sums").rglob("part-*"))) < 100

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voteleague.functions import song_label
 from voteleague.operators.ranking import number_rows_spread
 from voteleague.operators.votes import BY_TRACK, vote_totals
-from voteleague.plans.refresh import replace_report
 from voteleague.sources.league import League, season_filter
 
-SUMS = "kind string, item string, points bigint, season int"
+# Each refresh has a folder of its own. A row without a kind and an item only says
+# that the refresh replaced its season.
+SUMS = "kind string, item string, points bigint, season int, refresh int"
 
 
 def season_sums(lg: League) -> DataFrame:
@@ -36,11 +38,33 @@ def refresh_season_sums(lg: League, path: str, seasons: Iterable[int] | Column |
     """Work out the sums of the given seasons, or of all, and replace those stored for them at ``path``.
 
     The sums of all other seasons stay as they are, and neither those nor the
-    seasons' votes are read.
+    seasons' votes are read. The new sums go to a few files beside the old ones,
+    which count no longer for the seasons replaced but stay on disk.
     """
     chosen = F.lit(True) if seasons is None else season_filter(seasons)
     part = lg if seasons is None else lg.of_seasons(chosen)
-    replace_report(lg.votes.sparkSession, season_sums(part), path, chosen)
+    stored = _stored(lg.votes.sparkSession, path)
+    refresh = (stored.agg(F.max("refresh")).first()[0] or 0) + 1
+    replaced = stored.where(chosen).select("season").distinct()
+    # Only what a refresh that stopped halfway has left is overwritten.
+    (season_sums(part).unionByName(replaced, allowMissingColumns=True)
+     .write.mode("overwrite").parquet(f"{path.rstrip('/')}/refresh={refresh}"))
+
+
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    try:
+        return spark.read.schema(SUMS).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], SUMS)
+
+
+def stored_sums(spark: SparkSession, path: str) -> DataFrame:
+    """Every season's sums from the last refresh that replaced it."""
+    stored = _stored(spark, path)
+    last = stored.groupBy("season").agg(F.max("refresh").alias("refresh"))
+    return stored.where(F.col("kind").isNotNull()).join(last, ["season", "refresh"]).drop("refresh")
 
 
 def all_time_rankings(spark: SparkSession, path: str) -> DataFrame:
@@ -49,7 +73,7 @@ def all_time_rankings(spark: SparkSession, path: str) -> DataFrame:
     Only the stored sums are read, one row per season and item. Ties go to the
     smaller item, and items without points come last.
     """
-    totals = (spark.read.schema(SUMS).parquet(path).groupBy("kind", "item")
+    totals = (stored_sums(spark, path).groupBy("kind", "item")
               .agg(F.sum("points").alias("points"), F.count(F.lit(1)).alias("seasons")))
     ranked = number_rows_spread(totals, ["kind"], [F.desc_nulls_last("points"), F.asc("item")])
     return ranked.select("kind", "rank", "item", "points", "seasons")
